@@ -14,4 +14,12 @@ Layout:
   streaming/  Structured Streaming versions of ingest and online-table upkeep
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Pandas functions run on Python workers; shipping this package's code with
+# them (by value) means workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 WINDOWS = (7, 14, 30, 60, 90)
