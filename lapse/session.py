@@ -35,22 +35,25 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "lap
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    Read from the session (``SparkContext.getCheckpointDir`` or the
-    ``spark.checkpoint.dir`` setting). A local session without one gets a new
-    folder; a cluster session without one is an error, because a machine-local
-    folder would not be visible to executors.
+    Read from the session: the ``spark.checkpoint.dir`` setting, else the
+    folder set with ``SparkContext.setCheckpointDir``. A local session with
+    neither gets a new folder; a cluster session with neither is an error,
+    because a machine-local folder would not be visible to executors.
     """
     sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     current = sc.getCheckpointDir()
+    if configured:
+        if not current:
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
     if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        configured = tempfile.mkdtemp(prefix="lapse-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    folder = tempfile.mkdtemp(prefix="lapse-")
+    sc.setCheckpointDir(folder)
+    return folder
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
