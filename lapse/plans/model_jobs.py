@@ -40,6 +40,11 @@ BASELINE = mdl.BoostingParams()
 _FITTED: dict = {}
 
 
+def forget_fitted_models() -> None:
+    """Drop the per-session fitted models (they are refitted on next use)."""
+    _FITTED.clear()
+
+
 def _memo(spark: SparkSession, data_dir: str, name: str, build):
     key = (spark.sparkContext.applicationId, data_dir, name)
     if key not in _FITTED:

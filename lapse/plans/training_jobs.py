@@ -49,6 +49,11 @@ def build_training_set(raw_events: DataFrame, horizon_days: float = HORIZON_DAYS
 _BUILT: dict = {}
 
 
+def forget_training_data() -> None:
+    """Drop the per-session training sets (they are rebuilt on next use)."""
+    _BUILT.clear()
+
+
 def training_data(spark: SparkSession, data_dir: str):
     """The (checkpointed) training set of ``data_dir``, built once per session."""
     key = (spark.sparkContext.applicationId, data_dir)
