@@ -173,9 +173,25 @@ def lifetime_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- feature tables
 
 
+_TABLES: dict = {}
+
+
+def forget_feature_tables() -> None:
+    """Drop the per-session feature tables (they are rebuilt on next use)."""
+    _TABLES.clear()
+
+
 def feature_table(spark: SparkSession, data_dir: str, preset: Preset = PENULTIMATE_STRICT):
-    """The feature table of ``preset`` (not written) and its global statistics."""
-    return build_user_features(read_table(spark, data_dir, "user_events"), preset)
+    """The feature table of ``preset`` and its global statistics.
+
+    Built once per session and data folder and checkpointed to the shared
+    folder, since several audits and summaries read the same table.
+    """
+    key = (spark.sparkContext.applicationId, data_dir, preset.name)
+    if key not in _TABLES:
+        features, stats = build_user_features(read_table(spark, data_dir, "user_events"), preset)
+        _TABLES[key] = (features.checkpoint(eager=True), stats)
+    return _TABLES[key]
 
 
 def feature_table_summary_of(features: DataFrame, flagged: DataFrame, anchor_rank: int | None, limits) -> DataFrame:
@@ -241,7 +257,6 @@ def future_feature_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     features, _ = feature_table(spark, data_dir, PENULTIMATE_STRICT)
-    features = features.checkpoint(eager=True)
     summary = feature_table_summary_of(features, diagnostics_op(features, *STRICT_LIMITS), 2, STRICT_LIMITS)
     stored = write_table(summary, f"{run_dir(spark, 'feature_table_summary')}/summary", mode="overwrite")
     write_report(stored, f"{run_dir(spark, 'feature_table_summary')}/json")

@@ -27,10 +27,11 @@ from lapse.operators import models as mdl
 from lapse.operators import preprocess as prep
 from lapse.operators import selection as sel
 from lapse.operators import splits as sp
-from lapse.operators.features import LAST_STRICT, build_user_features
+from lapse.operators.features import LAST_STRICT
 from lapse.plans import training_jobs as tj
+from lapse.plans.features_jobs import feature_table
 from lapse.session import run_dir
-from lapse.sources.sinks import read_table, write_report, write_table
+from lapse.sources.sinks import write_report, write_table
 
 KEYS = ["user_id", "as_of_ts"]
 TS_CV_FEATURES = ("avg_amount_7d", "avg_amount_30d", "pct_active_60d", "orders_30d", "avg_order_value")
@@ -112,7 +113,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    features, _ = build_user_features(read_table(spark, data_dir, "user_events"), LAST_STRICT)
+    features, _ = feature_table(spark, data_dir, LAST_STRICT)
     return features
 
 

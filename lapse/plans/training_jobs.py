@@ -23,6 +23,7 @@ from lapse.operators.features import PENULTIMATE_STRICT, build_user_features
 from lapse.operators.labels import HORIZON_DAYS, churn_label
 from lapse.operators.labels import next_purchase as next_purchase_op
 from lapse.operators.skew import hot_key_salts
+from lapse.plans.features_jobs import feature_table
 from lapse.session import run_dir, shared_dir
 from lapse.sources.events import conform_events, scan_events
 from lapse.sources.sinks import read_table, write_report, write_table
@@ -30,10 +31,14 @@ from lapse.sources.sinks import read_table, write_report, write_table
 KEYS = ["user_id", "as_of_ts"]
 
 
-def build_training_set(raw_events: DataFrame, horizon_days: float = HORIZON_DAYS):
-    """Events to (training set, chosen features, labelled feature table)."""
+def build_training_set(raw_events: DataFrame, horizon_days: float = HORIZON_DAYS, features: DataFrame | None = None):
+    """Events to (training set, chosen features, labelled feature table).
+
+    ``features`` is the strict penultimate feature table when already built.
+    """
     shared_dir(raw_events.sparkSession)
-    features, _ = build_user_features(raw_events, PENULTIMATE_STRICT)
+    if features is None:
+        features, _ = build_user_features(raw_events, PENULTIMATE_STRICT)
     features = features.filter(F.col("as_of_ts").isNotNull())
     events = scan_events(raw_events)
     salts = hot_key_salts(conform_events(raw_events).filter(F.col("event_ts").isNotNull()))
@@ -58,7 +63,8 @@ def training_data(spark: SparkSession, data_dir: str):
     """The (checkpointed) training set of ``data_dir``, built once per session."""
     key = (spark.sparkContext.applicationId, data_dir)
     if key not in _BUILT:
-        _BUILT[key] = build_training_set(read_table(spark, data_dir, "user_events"))
+        features, _ = feature_table(spark, data_dir, PENULTIMATE_STRICT)
+        _BUILT[key] = build_training_set(read_table(spark, data_dir, "user_events"), features=features)
     return _BUILT[key]
 
 
