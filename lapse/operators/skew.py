@@ -36,14 +36,17 @@ def hot_key_salts(df: DataFrame, key: str = "user_id", rows_per_salt: int | None
     """
     spark = df.sparkSession
     partitions = shuffle_partitions(spark)
-    keys = df.select(key)
+    counts = df.select(key).groupBy(key).count()
     if rows_per_salt is None:
-        rows_per_salt = max(keys.count() // max(partitions, 1), MIN_ROWS_PER_SALT)
+        # One job: the per-key counts are reused for their own total.
+        total = counts.agg(F.sum("count").alias("_total"))
+        share = F.greatest(F.ceil(F.col("_total") / F.lit(max(partitions, 1))), F.lit(MIN_ROWS_PER_SALT))
+        sized = counts.crossJoin(F.broadcast(total)).withColumn("_per_salt", share)
+    else:
+        sized = counts.withColumn("_per_salt", F.lit(rows_per_salt))
     hot = (
-        keys.groupBy(key)
-        .count()
-        .filter(F.col("count") > rows_per_salt)
-        .select(key, F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(partitions)).cast("int").alias("n_salts"))
+        sized.filter(F.col("count") > F.col("_per_salt"))
+        .select(key, F.least(F.ceil(F.col("count") / F.col("_per_salt")), F.lit(partitions)).cast("int").alias("n_salts"))
         .collect()
     )
     if not hot:
