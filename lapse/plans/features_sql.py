@@ -10,26 +10,26 @@ from lapse import WINDOWS
 
 DAY_US = 86_400_000_000
 
-_EVENTS = """events AS (
+EVENTS_CTE = """events AS (
   SELECT event_id, user_id, event_ts, event_type,
          CASE WHEN is_purchase = 1 THEN 1 ELSE 0 END AS is_purchase,
          CASE WHEN isnan(order_value) THEN NULL ELSE order_value END AS order_value
   FROM (SELECT DISTINCT ON (event_id) * FROM user_events WHERE event_ts IS NOT NULL))"""
 
-_EVENTS_WITH_NULL_TIMES = """all_events AS (
+EVENTS_WITH_NULL_TIMES_CTE = """all_events AS (
   SELECT event_id, user_id, event_ts,
          CASE WHEN is_purchase = 1 THEN 1 ELSE 0 END AS is_purchase,
          CASE WHEN isnan(order_value) THEN NULL ELSE order_value END AS order_value
   FROM (SELECT DISTINCT ON (event_id) * FROM user_events))"""
 
-_PENULTIMATE_ANCHORS = """ranked AS (
+PENULTIMATE_ANCHORS_CTE = """ranked AS (
   SELECT user_id, event_ts, row_number() OVER (PARTITION BY user_id ORDER BY event_ts DESC) AS pos FROM events),
 anchors AS (
   SELECT user_id, coalesce(max(event_ts) FILTER (WHERE pos = 2), max(event_ts)) AS as_of_ts,
          CASE WHEN max(pos) < 2 THEN 1 ELSE 0 END AS fewer_than_n
   FROM ranked WHERE pos <= 2 GROUP BY user_id)"""
 
-_HISTORY = """history AS (
+HISTORY_CTE = """history AS (
   SELECT a.user_id, a.as_of_ts, e.event_id, e.event_ts, e.is_purchase, e.order_value
   FROM anchors a JOIN events e ON a.user_id = e.user_id AND e.event_ts <= a.as_of_ts)"""
 
@@ -40,7 +40,7 @@ def _in_window(w: int, strict: bool) -> str:
     return f"is_purchase = 1 AND {lo} AND {hi}"
 
 
-def _window_aggregates(strict: bool) -> str:
+def window_aggregates_sql(strict: bool) -> str:
     parts = [
         "count(event_ts) AS n_events_total",
         "min(event_ts) FILTER (WHERE is_purchase = 1) AS first_order_ts",
@@ -64,7 +64,7 @@ def _window_list() -> str:
     return ", ".join(f"num_orders_{w}d, sum_amount_{w}d, avg_amount_{w}d, std_amount_{w}d" for w in WINDOWS)
 
 
-SCAN_EVENTS = f"WITH {_EVENTS} SELECT * FROM events"
+SCAN_EVENTS = f"WITH {EVENTS_CTE} SELECT * FROM events"
 
 EVENT_QUALITY_REPORT = f"""
 WITH per_event AS (
@@ -133,36 +133,36 @@ SELECT user_id::BIGINT AS user_id, event_ts, created_ts, orders_30d::DOUBLE AS o
   avg_order_value::DOUBLE AS avg_order_value, {_EPOCH.format(c='last_order_ts')} AS last_order_ts
 FROM feature_snapshots"""
 
-LAST_EVENT_ANCHOR = f"WITH {_EVENTS} SELECT user_id, max(event_ts) AS as_of_ts FROM events GROUP BY user_id"
+LAST_EVENT_ANCHOR = f"WITH {EVENTS_CTE} SELECT user_id, max(event_ts) AS as_of_ts FROM events GROUP BY user_id"
 
-NTH_FROM_LAST_ANCHOR = f"WITH {_EVENTS}, {_PENULTIMATE_ANCHORS} SELECT * FROM anchors"
+NTH_FROM_LAST_ANCHOR = f"WITH {EVENTS_CTE}, {PENULTIMATE_ANCHORS_CTE} SELECT * FROM anchors"
 
 HISTORY_JOIN = f"""
-WITH {_EVENTS}, {_PENULTIMATE_ANCHORS}, {_HISTORY}
+WITH {EVENTS_CTE}, {PENULTIMATE_ANCHORS_CTE}, {HISTORY_CTE}
 SELECT user_id, as_of_ts, event_id, event_ts, is_purchase, order_value,
   (epoch_us(as_of_ts) - epoch_us(event_ts)) / {DAY_US}.0 AS delta_days,
   DATE '1970-01-01' + CAST(epoch_us(event_ts) // {DAY_US} AS INTEGER) AS event_day
 FROM history"""
 
 TRAILING_WINDOWS_STRICT = f"""
-WITH {_EVENTS}, {_PENULTIMATE_ANCHORS}, {_HISTORY},
+WITH {EVENTS_CTE}, {PENULTIMATE_ANCHORS_CTE}, {HISTORY_CTE},
 w AS (SELECT user_id, as_of_ts,
-  {_window_aggregates(True)}
+  {window_aggregates_sql(True)}
   FROM history GROUP BY user_id, as_of_ts)
 SELECT user_id, as_of_ts, n_events_total, first_order_ts, last_order_ts, pct_active_60d, {_window_list()} FROM w"""
 
 TRAILING_WINDOWS_INCLUSIVE = f"""
-WITH {_EVENTS_WITH_NULL_TIMES},
+WITH {EVENTS_WITH_NULL_TIMES_CTE},
 anchors AS (SELECT user_id, max(event_ts) AS as_of_ts FROM all_events WHERE event_ts IS NOT NULL GROUP BY user_id),
 history AS (SELECT a.user_id, a.as_of_ts, e.event_ts, e.is_purchase, e.order_value
             FROM anchors a JOIN all_events e ON a.user_id = e.user_id AND e.event_ts <= a.as_of_ts),
 w AS (SELECT user_id, as_of_ts,
-  {_window_aggregates(False)}
+  {window_aggregates_sql(False)}
   FROM history GROUP BY user_id, as_of_ts)
 SELECT user_id, as_of_ts, n_events_total, last_order_ts, pct_active_60d, {_window_list()} FROM w"""
 
 WINDOW_ACTIVITY = f"""
-WITH {_EVENTS}, {_PENULTIMATE_ANCHORS}, {_HISTORY},
+WITH {EVENTS_CTE}, {PENULTIMATE_ANCHORS_CTE}, {HISTORY_CTE},
 sizes(window_days) AS (VALUES {", ".join(f"({w})" for w in WINDOWS)})
 SELECT h.user_id, h.as_of_ts, s.window_days::INTEGER AS window_days,
   count(DISTINCT epoch_us(event_ts) // {DAY_US}) FILTER (WHERE is_purchase = 1
@@ -172,41 +172,41 @@ SELECT h.user_id, h.as_of_ts, s.window_days::INTEGER AS window_days,
 FROM history h CROSS JOIN sizes s GROUP BY h.user_id, h.as_of_ts, s.window_days"""
 
 GLOBAL_VALUE_STATS = f"""
-WITH {_EVENTS}, {_PENULTIMATE_ANCHORS}, {_HISTORY},
-w AS (SELECT user_id, as_of_ts, {_window_aggregates(True)} FROM history GROUP BY user_id, as_of_ts)
+WITH {EVENTS_CTE}, {PENULTIMATE_ANCHORS_CTE}, {HISTORY_CTE},
+w AS (SELECT user_id, as_of_ts, {window_aggregates_sql(True)} FROM history GROUP BY user_id, as_of_ts)
 SELECT
   (SELECT quantile_cont(order_value, 0.9) FROM history WHERE is_purchase = 1 AND order_value IS NOT NULL) AS q90_amount,
   (SELECT quantile_cont(avg_amount_60d, 0.5) FROM w) AS median_avg_60d,
   (SELECT quantile_cont(coalesce(avg_amount_30d, avg_amount_60d), 0.5) FROM w) AS median_avg_30d_filled"""
 
 LIFETIME_ROLLUP = f"""
-WITH {_EVENTS}
+WITH {EVENTS_CTE}
 SELECT user_id, max(event_ts) AS event_ts, count(*) FILTER (WHERE is_purchase = 1) AS orders_30d,
   avg(order_value) AS avg_order_value, max(event_ts) AS last_order_ts
 FROM events GROUP BY user_id"""
 
-_NEXT_PURCHASE = f"""next_purchase AS (
+NEXT_PURCHASE_CTE = f"""next_purchase AS (
   SELECT r.request_id, r.user_id, r.as_of_ts, min(e.event_ts) AS next_purchase_ts,
     (epoch_us(min(e.event_ts)) - epoch_us(r.as_of_ts)) / {DAY_US}.0 AS days_to_next
   FROM (SELECT * FROM entity_rows WHERE as_of_ts IS NOT NULL) r
   LEFT JOIN events e ON e.user_id = r.user_id AND e.is_purchase = 1 AND e.event_ts > r.as_of_ts
   GROUP BY r.request_id, r.user_id, r.as_of_ts)"""
 
-NEXT_PURCHASE = f"WITH {_EVENTS}, {_NEXT_PURCHASE} SELECT * FROM next_purchase"
+NEXT_PURCHASE = f"WITH {EVENTS_CTE}, {NEXT_PURCHASE_CTE} SELECT * FROM next_purchase"
 
 CHURN_LABEL = f"""
-WITH {_EVENTS}, {_NEXT_PURCHASE}
+WITH {EVENTS_CTE}, {NEXT_PURCHASE_CTE}
 SELECT request_id, user_id, as_of_ts, days_to_next,
   CASE WHEN days_to_next IS NULL OR days_to_next > 30 THEN 1 ELSE 0 END AS label
 FROM next_purchase"""
 
 FEATURES_AT_REQUESTS = f"""
-WITH {_EVENTS},
+WITH {EVENTS_CTE},
 history AS (
   SELECT r.request_id, r.user_id, r.as_of_ts, e.event_ts, e.is_purchase, e.order_value
   FROM (SELECT * FROM entity_rows WHERE as_of_ts IS NOT NULL) r
   LEFT JOIN events e ON e.user_id = r.user_id AND e.event_ts <= r.as_of_ts),
-w AS (SELECT request_id, user_id, as_of_ts, {_window_aggregates(True)}
+w AS (SELECT request_id, user_id, as_of_ts, {window_aggregates_sql(True)}
       FROM history GROUP BY request_id, user_id, as_of_ts)
 SELECT request_id, user_id, as_of_ts, n_events_total, last_order_ts, num_orders_7d, num_orders_30d, num_orders_90d,
   sum_amount_30d, avg_amount_30d, std_amount_30d, pct_active_60d FROM w"""
