@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapse.functions.time import days_between
+from lapse.functions.time import days_between, utc_date
 from lapse.operators.skew import salted_join
 
 HORIZON_DAYS = 30
@@ -19,22 +19,40 @@ def next_purchase(
     ``requests`` has ``user_id``, ``as_of_ts`` and its own ``keys``; each row
     is answered on its own time (several per user are fine). A purchase at
     the exact request time does not count. Both outputs are null with no
-    later purchase. Planned as a (salted) left join on the user with the
-    time condition, then a grouped min with a partial step before the shuffle.
+    later purchase.
+
+    The answer is the earlier of two candidates, so that a request never
+    meets all of its user's purchases:
+
+    * same day: purchases on the request's UTC day after the request time
+      (an equi-join on user and day, salted for hot users);
+    * later days: the first purchase of each later purchase day, from a
+      per-(user, day) minimum table that has at most one row per calendar
+      day and user, whatever the purchase volume.
     """
+    group = list(dict.fromkeys(keys + ["user_id", "as_of_ts"]))
     purchases = events.filter((F.col("is_purchase") == 1) & F.col("event_ts").isNotNull()).select(
-        "event_id", "user_id", F.col("event_ts").alias("purchase_ts")
+        "event_id", "user_id", F.col("event_ts").alias("purchase_ts"), utc_date(F.col("event_ts")).alias("p_day")
     )
-    joined = salted_join(
-        requests.select(*dict.fromkeys(keys + ["user_id", "as_of_ts"])),
+    asked = requests.select(*group).withColumn("r_day", utc_date(F.col("as_of_ts")))
+    same_day = salted_join(
+        asked,
         purchases,
-        lambda a, e: F.col("e.purchase_ts") > F.col("a.as_of_ts"),
+        lambda a, e: (F.col("e.p_day") == F.col("a.r_day")) & (F.col("e.purchase_ts") > F.col("a.as_of_ts")),
         salts,
         how="left",
+    ).groupBy(*group).agg(F.min("purchase_ts").alias("_same_day"))
+    first_per_day = purchases.groupBy("user_id", "p_day").agg(F.min("purchase_ts").alias("day_first"))
+    a, d = asked.alias("a"), first_per_day.alias("d")
+    later = (
+        a.join(d, (F.col("a.user_id") == F.col("d.user_id")) & (F.col("d.p_day") > F.col("a.r_day")), "left")
+        .groupBy(*[F.col(f"a.{c}").alias(c) for c in group])
+        .agg(F.min("d.day_first").alias("_later"))
+    )
+    out = same_day.join(later, group).withColumn("next_purchase_ts", F.least("_same_day", "_later"))
+    return out.select(*group, "next_purchase_ts").withColumn(
+        "days_to_next", days_between(F.col("next_purchase_ts"), F.col("as_of_ts"))
     )
-    group = list(dict.fromkeys(keys + ["user_id", "as_of_ts"]))
-    out = joined.groupBy(*group).agg(F.min("purchase_ts").alias("next_purchase_ts"))
-    return out.withColumn("days_to_next", days_between(F.col("next_purchase_ts"), F.col("as_of_ts")))
 
 
 def churn_label(df: DataFrame, horizon_days: float = HORIZON_DAYS) -> DataFrame:

@@ -155,3 +155,62 @@ f AS (SELECT p.*, k.fold, n // 6 AS t, n - (6 - k.fold) * (n // 6) AS start FROM
 SELECT fold::INTEGER AS fold, user_id, as_of_ts,
   CASE WHEN pos < start THEN 'train' ELSE 'validation' END AS role
 FROM f WHERE pos < start + t"""
+
+_PCTS = ", ".join(f"{i / 100}" for i in range(1, 100))
+
+_SCREENS = f"""{_TRAINING},
+long AS ({" UNION ALL ".join(f"SELECT '{c}' AS column_name, {c}::DOUBLE AS value, label FROM train" for c in FEATURES)}),
+near AS (
+  SELECT column_name FROM long GROUP BY column_name
+  HAVING NOT (count(*) FILTER (WHERE value = 0) / count(*) > 0.9 OR count(value) = 0
+              OR coalesce(stddev_samp(value) < 1e-6, false))),
+kept_long AS (SELECT * FROM long WHERE column_name IN (SELECT column_name FROM near)),
+nd AS (SELECT column_name, count(DISTINCT value) AS nd FROM kept_long GROUP BY column_name),
+cuts AS (
+  SELECT DISTINCT l.column_name, l.value AS cut FROM kept_long l JOIN nd USING (column_name)
+  WHERE nd.nd <= 10 AND l.value IS NOT NULL
+  UNION
+  SELECT column_name, unnest(q) AS cut FROM (
+    SELECT l.column_name, quantile_cont(l.value, [{_PCTS}]) AS q FROM kept_long l JOIN nd USING (column_name)
+    WHERE nd.nd > 10 GROUP BY l.column_name)),
+scored AS (
+  SELECT c.column_name, c.cut,
+    avg(CASE WHEN (CASE WHEN coalesce(l.value, -1) > c.cut THEN 1 ELSE 0 END) = l.label THEN 1.0 ELSE 0.0 END) AS acc_gt,
+    avg(CASE WHEN (CASE WHEN coalesce(l.value, -1) <= c.cut THEN 1 ELSE 0 END) = l.label THEN 1.0 ELSE 0.0 END) AS acc_le
+  FROM cuts c JOIN kept_long l USING (column_name) GROUP BY c.column_name, c.cut),
+rules AS (
+  SELECT column_name, cut, 'gt' AS direction, 0 AS o, acc_gt AS acc FROM scored
+  UNION ALL SELECT column_name, cut, 'le', 1, acc_le FROM scored),
+best AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY acc DESC, cut, o) AS rn FROM rules),
+threshold AS (
+  SELECT column_name, acc AS best_accuracy, cut, direction, CASE WHEN acc >= 0.999 THEN 1 ELSE 0 END AS leak
+  FROM best WHERE rn = 1),
+corr_in AS (SELECT * FROM kept_long WHERE column_name IN (SELECT column_name FROM threshold WHERE leak = 0)),
+correlation AS (
+  SELECT column_name,
+    CASE WHEN stddev_samp(value) = 0 OR stddev_samp(CASE WHEN value IS NOT NULL THEN label END) = 0 THEN NULL
+         ELSE covar_samp(value, label) / (stddev_samp(value) * stddev_samp(CASE WHEN value IS NOT NULL THEN label END))
+    END AS corr
+  FROM corr_in GROUP BY column_name),
+screened AS (
+  SELECT column_name, corr, CASE WHEN coalesce(abs(corr) > 0.8, false) THEN 1 ELSE 0 END AS dropped FROM correlation),
+fill AS (
+  SELECT l.column_name,
+    CASE WHEN l.column_name LIKE 'num\\_%' ESCAPE '\\' OR l.column_name LIKE 'pct\\_%' ESCAPE '\\' THEN 'zero' ELSE 'median' END AS rule,
+    CASE WHEN l.column_name LIKE 'num\\_%' ESCAPE '\\' OR l.column_name LIKE 'pct\\_%' ESCAPE '\\' THEN 0.0
+         ELSE coalesce(quantile_cont(l.value, 0.5), 0.0) END AS fill_value
+  FROM long l WHERE l.column_name IN (SELECT column_name FROM screened WHERE dropped = 0)
+  GROUP BY l.column_name),
+scale AS (
+  SELECT l.column_name, quantile_cont(coalesce(l.value, f.fill_value), 0.5) AS median,
+    quantile_cont(coalesce(l.value, f.fill_value), 0.25) AS q25, quantile_cont(coalesce(l.value, f.fill_value), 0.75) AS q75
+  FROM long l JOIN fill f USING (column_name) GROUP BY l.column_name)"""
+
+THRESHOLD_LEAK_SCREEN = f"WITH {_SCREENS} SELECT * FROM threshold"
+
+CORRELATION_LEAK_SCREEN = f"WITH {_SCREENS} SELECT * FROM screened"
+
+IMPUTE_BY_RULE = f"WITH {_SCREENS} SELECT * FROM fill"
+
+ROBUST_SCALE = f"""WITH {_SCREENS}
+SELECT column_name, median, q25, q75, CASE WHEN q75 - q25 = 0 THEN 1.0 ELSE q75 - q25 END AS iqr FROM scale"""

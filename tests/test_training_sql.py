@@ -34,3 +34,18 @@ def test_job_matches_reference_sql(spark, duck, sf001, name, statement, keys):
     actual = getattr(jobs, name)(spark, sf001)
     expected = duck.execute(statement).df()
     assert_frames_match(actual, expected, keys, rel=1e-9, abs_tol=1e-7)
+
+
+SCREEN_CASES = [
+    ("threshold_leak_screen", sql.THRESHOLD_LEAK_SCREEN),
+    ("correlation_leak_screen", sql.CORRELATION_LEAK_SCREEN),
+    ("impute_by_rule", sql.IMPUTE_BY_RULE),
+    ("robust_scale", sql.ROBUST_SCALE),
+]
+
+
+@pytest.mark.parametrize("name,statement", SCREEN_CASES, ids=[c[0] for c in SCREEN_CASES])
+def test_screen_chain_matches_reference_sql(spark, duck, sf001, name, statement):
+    actual = getattr(jobs, name)(spark, sf001)
+    expected = duck.execute(statement).df()
+    assert_frames_match(actual, expected, ["column_name"], rel=1e-9, abs_tol=1e-7)
