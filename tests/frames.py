@@ -51,9 +51,13 @@ def assert_frames_match(actual, expected: pd.DataFrame, keys: list[str] | None =
     got, exp = _normalise(got), _normalise(expected)
     assert list(got.columns) == list(exp.columns), (list(got.columns), list(exp.columns))
     assert len(got) == len(exp), (len(got), len(exp))
-    sort_by = keys or list(got.columns)
-    got = got.sort_values(sort_by, na_position="first").reset_index(drop=True)
-    exp = exp.sort_values(sort_by, na_position="first").reset_index(drop=True)
+    sort_by = keys or [
+        c for c in got.columns
+        if not any(hasattr(v, "__len__") and not isinstance(v, str) for v in got[c].tolist())
+    ]
+    if len(got) > 1:
+        got = got.sort_values(sort_by, na_position="first").reset_index(drop=True)
+        exp = exp.sort_values(sort_by, na_position="first").reset_index(drop=True)
     bad = []
     for c in got.columns:
         for i, (a, b) in enumerate(zip(got[c].tolist(), exp[c].tolist())):
