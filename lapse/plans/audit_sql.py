@@ -84,3 +84,20 @@ SELECT 'inclusive' AS table_name, count(*) AS n_rows, count(*) FILTER (WHERE las
 FROM ({TRAILING_WINDOWS_INCLUSIVE})
 UNION ALL
 SELECT 'strict', count(*), count(*) FILTER (WHERE last_order_ts > as_of_ts) FROM ({TRAILING_WINDOWS_STRICT})"""
+
+AMOUNT_WIDTH_BUCKET = f"""WITH {_STRICT_TABLE},
+b AS (SELECT min(avg_amount_30d_filled) AS lo, max(avg_amount_30d_filled) AS hi FROM strict_table),
+e AS (SELECT lo, hi, (hi - lo) / 5 AS step FROM b),
+x AS (
+  SELECT t.user_id, t.as_of_ts, t.avg_amount_30d_filled AS v, e.lo, e.hi, e.step,
+    CASE WHEN e.hi > e.lo AND t.avg_amount_30d_filled IS NOT NULL THEN
+      CASE WHEN t.avg_amount_30d_filled <= e.lo + e.step * 1 THEN 1
+           WHEN t.avg_amount_30d_filled <= e.lo + e.step * 2 THEN 2
+           WHEN t.avg_amount_30d_filled <= e.lo + e.step * 3 THEN 3
+           WHEN t.avg_amount_30d_filled <= e.lo + e.step * 4 THEN 4
+           WHEN t.avg_amount_30d_filled <= e.hi THEN 5 END END AS bucket
+  FROM strict_table t CROSS JOIN e)
+SELECT user_id, as_of_ts, bucket::INTEGER AS bucket,
+  CASE WHEN bucket IS NOT NULL THEN lo + step * (bucket - 1) END AS bin_low,
+  CASE WHEN bucket = 5 THEN hi WHEN bucket IS NOT NULL THEN lo + step * bucket END AS bin_high
+FROM x"""

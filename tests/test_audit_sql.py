@@ -13,6 +13,7 @@ CASES = [
     ("sparsity_checks", sql.SPARSITY_CHECKS, ["column_name", "reason"]),
     ("feature_table_summary", sql.FEATURE_TABLE_SUMMARY, None),
     ("future_feature_check", sql.FUTURE_FEATURE_CHECK, ["table_name"]),
+    ("amount_width_bucket", sql.AMOUNT_WIDTH_BUCKET, ["user_id", "as_of_ts"]),
 ]
 
 
