@@ -31,6 +31,7 @@ from lapse.operators.labels import sample_entities as sample_op
 from lapse.operators.quality import feature_diagnostics as diagnostics_op
 from lapse.operators.quality import future_feature_check as future_op
 from lapse.operators.quality import sparsity_checks as sparsity_op
+from lapse.operators.request_windows import request_window_features
 from lapse.operators.skew import hot_key_salts
 from lapse.operators.stats import approx_value_quantiles as approx_quantiles_op
 from lapse.operators.stats import global_value_stats as global_stats_op
@@ -305,11 +306,9 @@ def churn_label(spark: SparkSession, data_dir: str, horizon_days: float = 30) ->
 
 def features_at_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict window features at every request time (several per user allowed)."""
-    events = events_of(spark, data_dir)
     requests = requests_of(spark, data_dir).select("request_id", "user_id", "as_of_ts")
-    history = anchor_ops.history_join(events, requests, _salts(spark, data_dir), how="left")
-    agg = window_ops.window_aggregates(history, ["request_id", "user_id", "as_of_ts"], window_ops.STRICT)
-    return agg.select(
+    out = request_window_features(events_of(spark, data_dir), requests, ["request_id"])
+    return out.select(
         "request_id", "user_id", "as_of_ts", "n_events_total", "last_order_ts", "num_orders_7d", "num_orders_30d",
         "num_orders_90d", "sum_amount_30d", "avg_amount_30d", "std_amount_30d", "pct_active_60d",
     )
