@@ -12,6 +12,8 @@ The plan: de-duplicate events (one shuffle by event id), find anchors (top-n
 per user), join each user's history (salted for hot users), aggregate all
 windows at once, checkpoint that per-user table, then compute the few global
 statistics (percentiles, medians, bin edges) and inline them as literals.
+User-level medians and bin edges use the distributed exact selection of
+``lapse.operators.quantiles``, so no task holds one value per user.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from lapse.functions.binning import quantile_bin_label, recency_bucket, unique_e
 from lapse.functions.time import days_between
 from lapse.operators.anchors import history_join, last_event_anchor, nth_from_last_anchor
 from lapse.operators.skew import hot_key_salts
-from lapse.operators.stats import all_amounts_q90, purchase_amount_q90, quintile_edges, user_average_medians
+from lapse.operators.stats import all_amounts_q90, median_of, purchase_amount_q90, quintile_edges
 from lapse.operators.windows import INCLUSIVE, STRICT, trailing_windows, window_columns
 from lapse.sources.events import conform_events, scan_events
 from lapse.session import shared_dir
@@ -149,8 +151,9 @@ def build_user_features(raw_events: DataFrame, preset: Preset, rows_per_salt: in
 
     if preset.profile == STRICT:
         q90 = purchase_amount_q90(history).first()["q90_amount"]
-        med = user_average_medians(windows).first()
-        median_avg_60d, median_filled = med["median_avg_60d"], med["median_avg_30d_filled"]
+        median_avg_60d = median_of(windows, "avg_amount_60d")
+        fallback = windows.select(F.coalesce(F.col("avg_amount_30d"), F.col("avg_amount_60d")).alias("x"))
+        median_filled = median_of(fallback, "x")
         filled = F.coalesce(F.col("avg_amount_30d"), F.col("avg_amount_60d"), F.lit(median_filled).cast("double"))
         edges = unique_edges(quintile_edges(windows.select(filled.alias("x")), "x"))
         features = derive_strict(windows, q90, median_avg_60d, median_filled, edges)

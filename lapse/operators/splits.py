@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from lapse.operators.quantiles import exact_percentiles
 from lapse.session import shared_dir
 
 TRAIN, VALIDATION = "train", "validation"
@@ -28,14 +29,13 @@ def temporal_split(df: DataFrame, time_col: str = "as_of_ts", q: float = 0.8) ->
     always share a split. ``cutoff`` (microseconds, floored) repeats per row.
     """
     micros = F.unix_micros(F.col(time_col))
-    cut = df.agg(F.percentile(micros, q).alias("_cut"))
-    joined = df.crossJoin(F.broadcast(cut))
-    return joined.withColumns(
+    cut = exact_percentiles(df.select(micros.alias("_t")), "_t", [q]).get((), [None])[0]
+    return df.withColumns(
         {
-            "split": F.when(micros <= F.col("_cut"), F.lit(TRAIN)).otherwise(F.lit(VALIDATION)),
-            "cutoff": F.timestamp_micros(F.floor("_cut").cast("long")),
+            "split": F.when(micros <= F.lit(cut), F.lit(TRAIN)).otherwise(F.lit(VALIDATION)),
+            "cutoff": F.timestamp_micros(F.lit(None if cut is None else math.floor(cut)).cast("long")),
         }
-    ).drop("_cut")
+    )
 
 
 def approx_temporal_split(df: DataFrame, time_col: str = "as_of_ts", q: float = 0.8, rank_error: float = 0.001) -> DataFrame:

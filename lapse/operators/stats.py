@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapse.operators.quantiles import exact_percentiles
+
 DECILES = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.99)
 QUINTILE_EDGES = (0.0, 0.2, 0.4, 0.6, 0.8, 1.0)
 
@@ -36,8 +38,12 @@ def global_value_stats(history: DataFrame, windows: DataFrame) -> DataFrame:
 
 def quintile_edges(df: DataFrame, column: str) -> list:
     """The 0, 20, ..., 100% interpolated quantiles of ``column`` (driver list)."""
-    row = df.agg(F.percentile(column, list(QUINTILE_EDGES)).alias("edges")).first()
-    return list(row["edges"]) if row and row["edges"] is not None else []
+    return exact_percentiles(df, column, QUINTILE_EDGES).get((), [])
+
+
+def median_of(df: DataFrame, column: str) -> float | None:
+    """Interpolated median of a column (None when all null)."""
+    return exact_percentiles(df, column, [0.5]).get((), [None])[0]
 
 
 def approx_value_quantiles(events: DataFrame, rank_error: float = 0.001, probs=DECILES) -> DataFrame:

@@ -100,3 +100,18 @@ def test_global_positions_ignore_partitioning(spark):
     b = {(r["user_id"]): r["position"] for r in sp.global_positions(df.repartition(9), ["as_of_ts", "user_id"]).collect()}
     expected = {uid: pos for pos, (uid, _) in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))}
     assert a == b == expected
+
+
+def test_exact_percentiles_match_numpy(spark):
+    from lapse.operators.quantiles import exact_percentiles
+
+    rng = np.random.default_rng(21)
+    rows = [(int(g), float(np.round(v, 1))) for g, v in zip(rng.integers(0, 3, 3000), rng.normal(50, 20, 3000))]
+    rows += [(3, 7.0)] * 5 + [(4, 1.0)]
+    df = spark.createDataFrame(rows, "g int, v double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
+    got = exact_percentiles(df, "v", probs, ["g"])
+    for g in range(5):
+        values = np.array([v for k, v in rows if k == g])
+        assert got[(g,)] == pytest.approx(list(np.percentile(values, [p * 100 for p in probs])), rel=1e-12)
+    assert exact_percentiles(df.filter("g = 3"), "v", probs)[()] == [7.0] * 6
