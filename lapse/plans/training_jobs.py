@@ -155,7 +155,10 @@ def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_rows(spark, data_dir).filter(F.col("split") == sp.TRAIN)
+    key = (spark.sparkContext.applicationId, data_dir, "train_rows")
+    if key not in _BUILT:
+        _BUILT[key] = split_rows(spark, data_dir).filter(F.col("split") == sp.TRAIN).checkpoint(eager=True)
+    return _BUILT[key]
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,7 +227,15 @@ def near_constant_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def screened_features(spark: SparkSession, data_dir: str) -> dict:
-    """The baseline screen chain on training rows, as column lists per stage."""
+    """The baseline screen chain on training rows, as column lists per stage
+    (computed once per session and data folder)."""
+    key = (spark.sparkContext.applicationId, data_dir, "screens")
+    if key not in _BUILT:
+        _BUILT[key] = _screen_chain(spark, data_dir)
+    return _BUILT[key]
+
+
+def _screen_chain(spark: SparkSession, data_dir: str) -> dict:
     train = train_rows(spark, data_dir)
     cands = candidate_names(spark, data_dir)
     near = sel.near_constant_screen(train, cands).collect()
