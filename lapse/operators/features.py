@@ -27,7 +27,8 @@ from lapse.functions.binning import quantile_bin_label, recency_bucket, unique_e
 from lapse.functions.time import days_between
 from lapse.operators.anchors import history_join, last_event_anchor, nth_from_last_anchor
 from lapse.operators.skew import hot_key_salts
-from lapse.operators.stats import all_amounts_q90, median_of, purchase_amount_q90, quintile_edges
+from lapse.operators.quantiles import exact_percentiles
+from lapse.operators.stats import all_amounts_q90, purchase_amount_q90, quintile_edges
 from lapse.operators.windows import INCLUSIVE, STRICT, trailing_windows, window_columns
 from lapse.sources.events import conform_events, scan_events
 from lapse.session import shared_dir
@@ -151,9 +152,13 @@ def build_user_features(raw_events: DataFrame, preset: Preset, rows_per_salt: in
 
     if preset.profile == STRICT:
         q90 = purchase_amount_q90(history).first()["q90_amount"]
-        median_avg_60d = median_of(windows, "avg_amount_60d")
-        fallback = windows.select(F.coalesce(F.col("avg_amount_30d"), F.col("avg_amount_60d")).alias("x"))
-        median_filled = median_of(fallback, "x")
+        both = windows.select(
+            F.col("avg_amount_60d").alias("avg_60d"),
+            F.coalesce(F.col("avg_amount_30d"), F.col("avg_amount_60d")).alias("avg_30d_else_60d"),
+        ).unpivot([], ["avg_60d", "avg_30d_else_60d"], "which", "value")
+        medians = exact_percentiles(both, "value", [0.5], ["which"])
+        median_avg_60d = medians.get(("avg_60d",), [None])[0]
+        median_filled = medians.get(("avg_30d_else_60d",), [None])[0]
         filled = F.coalesce(F.col("avg_amount_30d"), F.col("avg_amount_60d"), F.lit(median_filled).cast("double"))
         edges = unique_edges(quintile_edges(windows.select(filled.alias("x")), "x"))
         features = derive_strict(windows, q90, median_avg_60d, median_filled, edges)

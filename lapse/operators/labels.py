@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapse.functions.time import days_between, utc_date
-from lapse.operators.skew import salted_join
+from lapse.operators.skew import hot_key_salts, salted_join
 
 HORIZON_DAYS = 30
 
 
 def next_purchase(
-    events: DataFrame, requests: DataFrame, keys: list[str], salts: DataFrame | None = None
+    events: DataFrame, requests: DataFrame, keys: list[str], salts: DataFrame | None = None,
+    requests_per_salt: int | None = None,
 ) -> DataFrame:
     """Per request: the first purchase strictly after ``as_of_ts`` and days to it.
 
@@ -43,12 +44,18 @@ def next_purchase(
         how="left",
     ).groupBy(*group).agg(F.min("purchase_ts").alias("_same_day"))
     first_per_day = purchases.groupBy("user_id", "p_day").agg(F.min("purchase_ts").alias("day_first"))
-    a, d = asked.alias("a"), first_per_day.alias("d")
-    later = (
-        a.join(d, (F.col("a.user_id") == F.col("d.user_id")) & (F.col("d.p_day") > F.col("a.r_day")), "left")
-        .groupBy(*[F.col(f"a.{c}").alias(c) for c in group])
-        .agg(F.min("d.day_first").alias("_later"))
-    )
+    # A user with very many requests is split over tasks by request; its
+    # per-day rows (one per calendar day) are copied to each part.
+    keyed = asked.withColumn("_rk", F.xxhash64(*[F.col(c) for c in group]))
+    request_salts = hot_key_salts(keyed, "user_id", requests_per_salt)
+    later = salted_join(
+        first_per_day,
+        keyed,
+        lambda d, r: F.col("a.p_day") > F.col("e.r_day"),
+        request_salts,
+        salt_by="_rk",
+        how="right",
+    ).groupBy(*group).agg(F.min("day_first").alias("_later"))
     out = same_day.join(later, group).withColumn("next_purchase_ts", F.least("_same_day", "_later"))
     return out.select(*group, "next_purchase_ts").withColumn(
         "days_to_next", days_between(F.col("next_purchase_ts"), F.col("as_of_ts"))

@@ -16,6 +16,10 @@ the same answer in three small passes:
 A bracket that misses its target (rare, the sketch is only approximate) is
 widened and tried again. The result, per group, equals the interpolated
 percentile: position p * (n - 1), between the values at its floor and ceil.
+
+When every group holds at most ``DIRECT_LIMIT`` values (known from the first
+pass), Spark's own ``percentile`` gives the same answer in one more job: its
+per-group value map is then bounded by that limit.
 """
 
 from __future__ import annotations
@@ -26,23 +30,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SKETCH_ACCURACY = 100_000
+DIRECT_LIMIT = 200_000
 
 
-def exact_percentiles(df: DataFrame, value: str, probs, groups: list[str] | None = None) -> dict:
+def exact_percentiles(
+    df: DataFrame, value: str, probs, groups: list[str] | None = None, direct_limit: int | None = None
+) -> dict:
     """{group tuple: [percentile per prob]} over non-null values (None when a
     group has no value). The returned dict has one entry per group."""
     groups = list(groups or [])
     probs = [float(p) for p in probs]
     rows = df.select(*groups, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
     margin = 4.0 / SKETCH_ACCURACY
+    limit = DIRECT_LIMIT if direct_limit is None else direct_limit
     while True:
-        result = _attempt(rows, groups, probs, margin)
+        result = _attempt(rows, groups, probs, margin, limit)
         if result is not None:
             return result
         margin *= 8
 
 
-def _attempt(rows: DataFrame, groups: list[str], probs: list[float], margin: float):
+def _attempt(rows: DataFrame, groups: list[str], probs: list[float], margin: float, limit: int):
     lo_p = [max(0.0, p - margin) for p in probs]
     hi_p = [min(1.0, p + margin) for p in probs]
     sketch = rows.groupBy(*groups).agg(
@@ -52,6 +60,9 @@ def _attempt(rows: DataFrame, groups: list[str], probs: list[float], margin: flo
     ).collect()
     if not sketch:
         return {}
+    if max(r["_n"] for r in sketch) <= limit:
+        direct = rows.groupBy(*groups).agg(F.percentile("_v", probs).alias("_p")).collect()
+        return {tuple(r[g] for g in groups): list(r["_p"]) for r in direct}
     brackets = []
     for r in sketch:
         key = tuple(r[g] for g in groups)

@@ -76,7 +76,7 @@ def salted_join(
     if salts is None:
         a, e = anchors.alias("a"), events.alias("e")
         joined = a.join(e, (F.col(f"a.{key}") == F.col(f"e.{key}")) & condition(a, e), how)
-        return joined.select("a.*", *[F.col(f"e.{c}") for c in event_cols])
+        return joined.select(*_anchor_columns(anchors, key), *[F.col(f"e.{c}") for c in event_cols])
     hot = F.broadcast(salts)
     salted_events = events.join(hot, key, "left").withColumn(
         "_salt",
@@ -88,4 +88,12 @@ def salted_join(
     a, e = copied_anchors.alias("a"), salted_events.alias("e")
     cond = (F.col(f"a.{key}") == F.col(f"e.{key}")) & (F.col("a._salt") == F.col("e._salt")) & condition(a, e)
     joined = a.join(e, cond, how)
-    return joined.select(*[F.col(f"a.{c}") for c in anchors.columns], *[F.col(f"e.{c}") for c in event_cols])
+    return joined.select(*_anchor_columns(anchors, key), *[F.col(f"e.{c}") for c in event_cols])
+
+
+def _anchor_columns(anchors: DataFrame, key: str) -> list:
+    """Anchor columns, with the key taken from whichever side matched (outer joins)."""
+    return [
+        F.coalesce(F.col(f"a.{c}"), F.col(f"e.{c}")).alias(c) if c == key else F.col(f"a.{c}")
+        for c in anchors.columns
+    ]

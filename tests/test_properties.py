@@ -110,8 +110,11 @@ def test_exact_percentiles_match_numpy(spark):
     rows += [(3, 7.0)] * 5 + [(4, 1.0)]
     df = spark.createDataFrame(rows, "g int, v double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
-    got = exact_percentiles(df, "v", probs, ["g"])
+    got = exact_percentiles(df, "v", probs, ["g"], direct_limit=0)
+    assert got == exact_percentiles(df, "v", probs, ["g"]) or all(
+        v == pytest.approx(w, rel=1e-12) for k in got for v, w in zip(got[k], exact_percentiles(df, "v", probs, ["g"])[k])
+    )
     for g in range(5):
         values = np.array([v for k, v in rows if k == g])
         assert got[(g,)] == pytest.approx(list(np.percentile(values, [p * 100 for p in probs])), rel=1e-12)
-    assert exact_percentiles(df.filter("g = 3"), "v", probs)[()] == [7.0] * 6
+    assert exact_percentiles(df.filter("g = 3"), "v", probs, direct_limit=0)[()] == [7.0] * 6
