@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapse.functions.time import days_before, utc_date
+from lapse.operators.skew import hot_key_salts, salted_join
 
 COUNT_WINDOWS = (7, 30, 90)
 AMOUNT_WINDOW = 30
@@ -47,30 +48,41 @@ def _deviation(n: Column, s: Column, ss: Column) -> Column:
     return F.when(n >= 2, F.sqrt(F.greatest(var, F.lit(0.0)))).otherwise(F.lit(0.0))
 
 
-def request_window_features(events: DataFrame, requests: DataFrame, keys: list[str]) -> DataFrame:
+def request_window_features(
+    events: DataFrame, requests: DataFrame, keys: list[str], rows_per_salt: int | None = None
+) -> DataFrame:
     """Per request (``keys`` identify it; needs ``user_id`` and ``as_of_ts``):
     n_events_total, last_order_ts, num_orders_7d/30d/90d, sum/avg/std of the
-    30-day amounts and pct_active_60d, all on strict windows."""
+    30-day amounts and pct_active_60d, all on strict windows.
+
+    Both joins are split for hot keys: the per-day join by request for users
+    with very many requests, the boundary-day join by event for very busy
+    (user, day) pairs. ``rows_per_salt`` overrides the split size (tests).
+    """
     group = list(dict.fromkeys(keys + ["user_id", "as_of_ts"]))
     ev = events.filter(F.col("event_ts").isNotNull()).select(
-        "user_id", "event_ts", "is_purchase", "order_value", utc_date(F.col("event_ts")).alias("day")
+        "event_id", "user_id", "event_ts", "is_purchase", "order_value", utc_date(F.col("event_ts")).alias("day")
     )
     daily = _daily(ev)
-    req = requests.select(*group).withColumn("r_day", utc_date(F.col("as_of_ts")))
+    req = requests.select(*group).withColumn("r_day", utc_date(F.col("as_of_ts"))).withColumn(
+        "_rk", F.xxhash64(*[F.col(c) for c in group])
+    )
 
     # Whole days before the request day (one row per active day of the user).
-    r, d = req.alias("r"), daily.alias("d")
-    gap = F.datediff(F.col("r.r_day"), F.col("d.day"))
-    full = r.join(d, (F.col("r.user_id") == F.col("d.user_id")) & (F.col("d.day") < F.col("r.r_day")), "left")
+    full = salted_join(
+        daily, req, lambda d, r: F.col("a.day") < F.col("e.r_day"),
+        hot_key_salts(req, "user_id", rows_per_salt), salt_by="_rk", how="right",
+    )
+    gap = F.datediff(F.col("r_day"), F.col("day"))
     inside = {w: gap < w for w in (*COUNT_WINDOWS, ACTIVE_WINDOW)}
-    full_agg = full.groupBy(*[F.col(f"r.{c}").alias(c) for c in group]).agg(
-        F.coalesce(F.sum("d.d_events"), F.lit(0)).alias("f_events"),
-        F.max("d.d_last").alias("f_last"),
-        *[F.coalesce(F.sum(F.when(inside[w], F.col("d.d_purchases"))), F.lit(0)).alias(f"f_n{w}") for w in COUNT_WINDOWS],
-        F.sum(F.when(inside[AMOUNT_WINDOW], F.col("d.d_sum"))).alias("f_sum"),
-        F.sum(F.when(inside[AMOUNT_WINDOW], F.col("d.d_sumsq"))).alias("f_sumsq"),
-        F.coalesce(F.sum(F.when(inside[AMOUNT_WINDOW], F.col("d.d_values"))), F.lit(0)).alias("f_values"),
-        F.count_if(inside[ACTIVE_WINDOW] & (F.col("d.d_purchases") > 0)).alias("f_active"),
+    full_agg = full.groupBy(*group).agg(
+        F.coalesce(F.sum("d_events"), F.lit(0)).alias("f_events"),
+        F.max("d_last").alias("f_last"),
+        *[F.coalesce(F.sum(F.when(inside[w], F.col("d_purchases"))), F.lit(0)).alias(f"f_n{w}") for w in COUNT_WINDOWS],
+        F.sum(F.when(inside[AMOUNT_WINDOW], F.col("d_sum"))).alias("f_sum"),
+        F.sum(F.when(inside[AMOUNT_WINDOW], F.col("d_sumsq"))).alias("f_sumsq"),
+        F.coalesce(F.sum(F.when(inside[AMOUNT_WINDOW], F.col("d_values"))), F.lit(0)).alias("f_values"),
+        F.count_if(inside[ACTIVE_WINDOW] & (F.col("d_purchases") > 0)).alias("f_active"),
     )
 
     # Partial days: the request day, and the first day of each window.
@@ -79,22 +91,27 @@ def request_window_features(events: DataFrame, requests: DataFrame, keys: list[s
         F.struct(F.col("r_day").alias("b_day"), F.lit(0).alias("w")),
         *[F.struct(F.date_sub(F.col("r_day"), w).alias("b_day"), F.lit(w).alias("w")) for w in edges],
     )
-    boundary = req.select(*group, F.inline(probes))
-    b, e = boundary.alias("b"), ev.alias("e")
-    on_day = b.join(e, (F.col("b.user_id") == F.col("e.user_id")) & (F.col("e.day") == F.col("b.b_day")), "left")
-    t, ts = F.col("b.as_of_ts"), F.col("e.event_ts")
-    purchase = F.col("e.is_purchase") == 1
-    today = F.col("b.w") == 0
+    user_day = F.xxhash64(F.col("user_id"), F.col("day"))
+    boundary = req.select(*group, F.inline(probes)).withColumn("_ud", F.xxhash64(F.col("user_id"), F.col("b_day")))
+    keyed_events = ev.withColumn("_ud", user_day).withColumnRenamed("user_id", "e_user")
+    on_day = salted_join(
+        boundary, keyed_events,
+        lambda b, e: (F.col("e.day") == F.col("a.b_day")) & (F.col("e.e_user") == F.col("a.user_id")),
+        hot_key_salts(keyed_events, "_ud", rows_per_salt), key="_ud", how="left",
+    )
+    t, ts = F.col("as_of_ts"), F.col("event_ts")
+    purchase = F.col("is_purchase") == 1
+    today = F.col("w") == 0
     before_t = today & (ts < t)
 
     def edge_part(w: int) -> Column:
-        return (F.col("b.w") == w) & (ts >= days_before(t, w))
+        return (F.col("w") == w) & (ts >= days_before(t, w))
 
     def in_window(w: int) -> Column:
         return purchase & (before_t | edge_part(w))
 
-    amount = F.when(in_window(AMOUNT_WINDOW), F.col("e.order_value"))
-    part_agg = on_day.groupBy(*[F.col(f"b.{c}").alias(c) for c in group]).agg(
+    amount = F.when(in_window(AMOUNT_WINDOW), F.col("order_value"))
+    part_agg = on_day.groupBy(*group).agg(
         F.count_if(today & (ts <= t)).alias("p_events"),
         F.max(F.when(today & purchase & (ts <= t), ts)).alias("p_last"),
         *[F.count_if(in_window(w)).alias(f"p_n{w}") for w in COUNT_WINDOWS],

@@ -128,3 +128,19 @@ def test_split_requests_give_the_same_next_purchase(spark, edge):
     assert got[2] == T + dt.timedelta(days=30) and got[4] is None and got[3] == T + dt.timedelta(days=30)
     assert got[10] == T + dt.timedelta(days=31) and got[20] is None
     assert got[30] == T - dt.timedelta(days=2) and got[32] is None and got[40] is None
+
+
+def test_split_request_windows_equal_plain(spark, edge):
+    from lapse.operators.request_windows import request_window_features
+
+    events, *_ = edge
+    # Made-up requests: several per user, at and around event instants.
+    times = [T - dt.timedelta(days=40), T - dt.timedelta(days=1, hours=3), T, T + dt.timedelta(hours=1), T + dt.timedelta(days=31)]
+    rows = [(i * 10 + j, u, t) for i, u in enumerate([1, 2, 3, 4, 5]) for j, t in enumerate(times)]
+    requests = spark.createDataFrame(rows, "request_id long, user_id long, as_of_ts timestamp")
+    plain = request_window_features(events, requests, ["request_id"])
+    split = request_window_features(events, requests, ["request_id"], rows_per_salt=1)
+    assert sorted(split.collect()) == sorted(plain.collect())
+    got = {r["request_id"]: r for r in plain.collect()}
+    assert (got[2]["num_orders_7d"], got[2]["sum_amount_30d"], got[2]["n_events_total"]) == (2, 70.0, 4)
+    assert got[40]["n_events_total"] == 0 and got[40]["pct_active_60d"] == 0.0
