@@ -63,49 +63,77 @@ def _attempt(rows: DataFrame, groups: list[str], probs: list[float], margin: flo
     if max(r["_n"] for r in sketch) <= limit:
         direct = rows.groupBy(*groups).agg(F.percentile("_v", probs).alias("_p")).collect()
         return {tuple(r[g] for g in groups): list(r["_p"]) for r in direct}
-    brackets = []
-    for r in sketch:
-        key = tuple(r[g] for g in groups)
-        for i, p in enumerate(probs):
-            lo = None if p - margin <= 0 else r["_lo"][i]
-            hi = None if p + margin >= 1 else r["_hi"][i]
-            brackets.append((key, i, r["_n"], lo, hi))
-    spark = rows.sparkSession
-    schema = ", ".join([f"`{g}` {rows.schema[g].dataType.simpleString()}" for g in groups]
-                       + ["_i int", "_lo double", "_hi double"])
-    bracket_df = spark.createDataFrame([(*k, i, lo, hi) for k, i, _, lo, hi in brackets], schema)
-    # One row per (group, probability): bounded by the number of groups.
-    joined = rows.join(F.broadcast(bracket_df), groups) if groups else rows.crossJoin(F.broadcast(bracket_df))
-    in_band = (F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo"))) & (F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi")))
-    counts = {
-        (tuple(r[g] for g in groups), r["_i"]): (r["below"], r["band"])
-        for r in joined.groupBy(*groups, "_i").agg(
-            F.count_if(F.col("_lo").isNotNull() & (F.col("_v") < F.col("_lo"))).alias("below"),
-            F.count_if(in_band).alias("band"),
-        ).collect()
+    k = len(probs)
+    # Per group: the bracket bounds of every probability (open at the ends).
+    brackets = {
+        tuple(r[g] for g in groups): (
+            r["_n"],
+            [None if p - margin <= 0 else r["_lo"][i] for i, p in enumerate(probs)],
+            [None if p + margin >= 1 else r["_hi"][i] for i, p in enumerate(probs)],
+        )
+        for r in sketch
     }
+    spark = rows.sparkSession
+    group_types = [f"`{g}` {rows.schema[g].dataType.simpleString()}" for g in groups]
+    if groups:
+        # One row per group: a table bounded by the number of groups.
+        bounds = spark.createDataFrame(
+            [(*key, lo, hi) for key, (_, lo, hi) in brackets.items()],
+            ", ".join(group_types + ["_lo array<double>", "_hi array<double>"]),
+        )
+        bounded = rows.join(F.broadcast(bounds), groups)
+    else:
+        _, lo, hi = brackets[()]
+        bounded = rows.withColumns({
+            "_lo": F.array(*[F.lit(v).cast("double") for v in lo]),
+            "_hi": F.array(*[F.lit(v).cast("double") for v in hi]),
+        })
+
+    def lo_at(i):
+        return F.element_at(F.col("_lo"), i + 1)
+
+    def hi_at(i):
+        return F.element_at(F.col("_hi"), i + 1)
+
+    def in_band(i):
+        return (lo_at(i).isNull() | (F.col("_v") >= lo_at(i))) & (hi_at(i).isNull() | (F.col("_v") <= hi_at(i)))
+
+    stats = bounded.groupBy(*groups).agg(
+        *[F.count_if(lo_at(i).isNotNull() & (F.col("_v") < lo_at(i))).alias(f"below{i}") for i in range(k)],
+        *[F.count_if(in_band(i)).alias(f"band{i}") for i in range(k)],
+    ).collect()
+    counts = {tuple(r[g] for g in groups): r for r in stats}
     wanted = []
-    for key, i, n, _, _ in brackets:
-        below, band = counts.get((key, i), (0, 0))
-        pos = probs[i] * (n - 1)
-        ranks = {math.floor(pos), math.ceil(pos)}
-        local = [r - below for r in ranks]
-        if any(x < 0 or x >= band for x in local):
-            return None
-        wanted += [(*key, i, x + 1) for x in local]
-    want_df = spark.createDataFrame(wanted, ", ".join(
-        [f"`{g}` {rows.schema[g].dataType.simpleString()}" for g in groups] + ["_i int", "_r int"]))
-    order = Window.partitionBy(*groups, "_i").orderBy("_v")  # the band only
-    ranked = joined.filter(in_band).withColumn("_r", F.row_number().over(order))
+    for key, (n, _, _) in brackets.items():
+        for i, p in enumerate(probs):
+            below, band = counts[key][f"below{i}"], counts[key][f"band{i}"]
+            pos = p * (n - 1)
+            local = [r - below for r in {math.floor(pos), math.ceil(pos)}]
+            if any(x < 0 or x >= band for x in local):
+                return None
+            wanted += [(*key, i, x + 1) for x in local]
+    want_df = spark.createDataFrame(wanted, ", ".join(group_types + ["_i int", "_r int"]))
+    # Only rows inside a band are emitted, once per band they fall in.
+    members = F.filter(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: in_band_col(i))
+    band_rows = bounded.select(*groups, "_v", F.explode(members).alias("_i"))
+    order = Window.partitionBy(*groups, "_i").orderBy("_v")
+    ranked = band_rows.withColumn("_r", F.row_number().over(order))
     picked = ranked.join(F.broadcast(want_df), [*groups, "_i", "_r"]).select(*groups, "_i", "_r", "_v").collect()
     values = {(tuple(r[g] for g in groups), r["_i"], r["_r"]): r["_v"] for r in picked}
     out = {}
-    for key, i, n, _, _ in brackets:
-        below, _ = counts[(key, i)]
-        pos = probs[i] * (n - 1)
-        lo_v = values[(key, i, math.floor(pos) - below + 1)]
-        hi_v = values[(key, i, math.ceil(pos) - below + 1)]
-        frac = pos - math.floor(pos)
-        v = lo_v if frac == 0 or lo_v == hi_v else (math.ceil(pos) - pos) * lo_v + frac * hi_v
-        out.setdefault(key, [None] * len(probs))[i] = v
+    for key, (n, _, _) in brackets.items():
+        for i, p in enumerate(probs):
+            below = counts[key][f"below{i}"]
+            pos = p * (n - 1)
+            lo_v = values[(key, i, math.floor(pos) - below + 1)]
+            hi_v = values[(key, i, math.ceil(pos) - below + 1)]
+            frac = pos - math.floor(pos)
+            v = lo_v if frac == 0 or lo_v == hi_v else (math.ceil(pos) - pos) * lo_v + frac * hi_v
+            out.setdefault(key, [None] * k)[i] = v
     return out
+
+
+def in_band_col(i):
+    """Band membership of ``_v`` for the probability index column ``i``."""
+    lo, hi = F.element_at(F.col("_lo"), i + 1), F.element_at(F.col("_hi"), i + 1)
+    return (lo.isNull() | (F.col("_v") >= lo)) & (hi.isNull() | (F.col("_v") <= hi))

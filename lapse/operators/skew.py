@@ -4,7 +4,7 @@ A user-keyed shuffle join sends all of a user's rows to one task. The event
 log has accounts (load tests, resellers) with a large share of all events, so
 the history joins salt such users: a hot user's events are spread over
 ``n_salts`` buckets by a hash of the event id, and that user's anchor rows are
-copied once per bucket. Aggregates after the join run a partial step before
+copied once per bucket (only hot keys are copied; the rest join as usual). Aggregates after the join run a partial step before
 their own shuffle, so each bucket contributes one partial row per anchor.
 
 Which users are hot is measured, not guessed: a user is hot when it holds
@@ -38,15 +38,17 @@ def hot_key_salts(df: DataFrame, key: str = "user_id", rows_per_salt: int | None
     partitions = shuffle_partitions(spark)
     counts = df.select(key).groupBy(key).count()
     if rows_per_salt is None:
-        # One job: the per-key counts are reused for their own total.
-        total = counts.agg(F.sum("count").alias("_total"))
-        share = F.greatest(F.ceil(F.col("_total") / F.lit(max(partitions, 1))), F.lit(MIN_ROWS_PER_SALT))
-        sized = counts.crossJoin(F.broadcast(total)).withColumn("_per_salt", share)
-    else:
-        sized = counts.withColumn("_per_salt", F.lit(rows_per_salt))
+        # One small job gives the total and the largest key; most tables
+        # have no key above a task's share, and stop here.
+        top = counts.agg(F.sum("count").alias("total"), F.max("count").alias("largest")).first()
+        if not top or top["total"] is None:
+            return None
+        rows_per_salt = max(-(-top["total"] // max(partitions, 1)), MIN_ROWS_PER_SALT)
+        if top["largest"] <= rows_per_salt:
+            return None
     hot = (
-        sized.filter(F.col("count") > F.col("_per_salt"))
-        .select(key, F.least(F.ceil(F.col("count") / F.col("_per_salt")), F.lit(partitions)).cast("int").alias("n_salts"))
+        counts.filter(F.col("count") > rows_per_salt)
+        .select(key, F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(partitions)).cast("int").alias("n_salts"))
         .collect()
     )
     if not hot:

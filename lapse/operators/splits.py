@@ -45,14 +45,13 @@ def approx_temporal_split(df: DataFrame, time_col: str = "as_of_ts", q: float =
     is within ``rank_error`` of ``q``.
     """
     micros = F.unix_micros(F.col(time_col))
-    cut = df.agg(F.percentile_approx(micros, q, int(round(1 / rank_error))).alias("_cut"))
-    joined = df.crossJoin(F.broadcast(cut))
-    return joined.withColumns(
+    cut = df.agg(F.percentile_approx(micros, q, int(round(1 / rank_error))).alias("_cut")).first()["_cut"]
+    return df.withColumns(
         {
-            "split": F.when(micros <= F.col("_cut"), F.lit(TRAIN)).otherwise(F.lit(VALIDATION)),
-            "cutoff": F.timestamp_micros(F.col("_cut")),
+            "split": F.when(micros <= F.lit(cut), F.lit(TRAIN)).otherwise(F.lit(VALIDATION)),
+            "cutoff": F.timestamp_micros(F.lit(cut).cast("long")),
         }
-    ).drop("_cut")
+    )
 
 
 def seeded_uniform(seed: int, cols: list[str]):

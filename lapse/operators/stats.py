@@ -33,7 +33,16 @@ def user_average_medians(windows: DataFrame) -> DataFrame:
 
 def global_value_stats(history: DataFrame, windows: DataFrame) -> DataFrame:
     """One row: q90 of history purchase amounts and the two user-average medians."""
-    return purchase_amount_q90(history).crossJoin(user_average_medians(windows))
+    q90 = purchase_amount_q90(history).first()["q90_amount"]
+    both = windows.select(
+        F.col("avg_amount_60d").alias("avg_60d"),
+        F.coalesce(F.col("avg_amount_30d"), F.col("avg_amount_60d")).alias("avg_30d_else_60d"),
+    ).unpivot([], ["avg_60d", "avg_30d_else_60d"], "which", "value")
+    medians = exact_percentiles(both, "value", [0.5], ["which"])
+    return windows.sparkSession.createDataFrame(
+        [(q90, medians.get(("avg_60d",), [None])[0], medians.get(("avg_30d_else_60d",), [None])[0])],
+        "q90_amount double, median_avg_60d double, median_avg_30d_filled double",
+    )
 
 
 def quintile_edges(df: DataFrame, column: str) -> list:

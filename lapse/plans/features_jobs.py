@@ -198,13 +198,14 @@ def feature_table(spark: SparkSession, data_dir: str, preset: Preset = PENULTIMA
 def feature_table_summary_of(features: DataFrame, flagged: DataFrame, anchor_rank: int | None, limits) -> DataFrame:
     """One-row metadata: size, users, numeric columns, flagged columns, settings."""
     n_numeric = len([c for c in numeric_columns(features) if c != "user_id"])
-    names = flagged.agg(F.sort_array(F.collect_set("column_name")).alias("flagged"))
+    # At most two rows per column of the table: bounded by the schema.
+    names = sorted({r["column_name"] for r in flagged.select("column_name").collect()})
     size = features.agg(F.count("*").alias("n_rows"), F.count_distinct("user_id").alias("n_users"))
-    return size.crossJoin(names).select(
+    return size.select(
         "n_rows",
         "n_users",
         F.lit(n_numeric).cast("long").alias("n_numeric"),
-        F.coalesce(F.col("flagged"), F.array().cast("array<string>")).alias("flagged"),
+        F.array(*[F.lit(n) for n in names]).cast("array<string>").alias("flagged"),
         F.array(*[F.lit(w) for w in WINDOWS]).alias("windows"),
         F.lit(float(limits[0])).alias("zero_limit"),
         F.lit(float(limits[1])).alias("null_limit"),

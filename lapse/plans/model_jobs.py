@@ -93,7 +93,15 @@ def train_baseline_model(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = mdl.score(model, validation, [*KEYS, "label"]).withColumn("predicted", m.predicted(F.col("score")))
     scored = write_table(scored, f"{fitted['dir']}/validation_scores", mode="overwrite")
     reports = fitted["dir"]
-    write_report(m.roc_auc(scored, []).crossJoin(m.accuracy(scored, []).select("accuracy")), f"{reports}/metrics")
+    auc = m.roc_auc(scored, []).first()
+    acc = m.accuracy(scored, []).first()
+    write_report(
+        spark.createDataFrame(
+            [(auc["positives"], auc["negatives"], auc["auc"], acc["accuracy"] if acc else None)],
+            "positives long, negatives long, auc double, accuracy double",
+        ),
+        f"{reports}/metrics",
+    )
     write_report(m.confusion_matrix(scored, []), f"{reports}/confusion_matrix")
     write_report(m.classification_report(scored, []), f"{reports}/classification_report")
     write_report(feature_importance_of(spark, model), f"{reports}/feature_importance")
