@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapse.functions.columns import numeric_columns
+from lapse.operators.quantiles import exact_percentiles
 from lapse.operators.quality import pearson
 
 # Columns that are keys, times or the label and its derivations, never features.
@@ -139,14 +140,16 @@ def threshold_leak_screen(train: DataFrame, features: list[str], label: str = "l
     hist = long.groupBy("column_name", "value").agg(
         F.count_if(F.col("_y") == 1).alias("n1"), F.count_if(F.col("_y") == 0).alias("n0")
     ).cache()
-    per_feature = hist.filter(F.col("value").isNotNull()).groupBy("column_name").agg(
-        F.count("*").alias("n_distinct"),
-        F.percentile("value", list(PERCENTILE_CUTS), F.col("n0") + F.col("n1")).alias("_pcts"),
+    distinct = hist.filter(F.col("value").isNotNull()).groupBy("column_name").agg(F.count("*").alias("n_distinct"))
+    few = [r["column_name"] for r in distinct.filter(F.col("n_distinct") <= 10).collect()]
+    many = [r["column_name"] for r in distinct.filter(F.col("n_distinct") > 10).collect()]
+    small = hist.filter(F.col("value").isNotNull() & F.col("column_name").isin(few)).select(
+        "column_name", F.col("value").alias("cut")
     )
-    small = hist.filter(F.col("value").isNotNull()).join(
-        per_feature.filter(F.col("n_distinct") <= 10).select("column_name"), "column_name"
-    ).select("column_name", F.col("value").alias("cut"))
-    pct = per_feature.filter(F.col("n_distinct") > 10).select("column_name", F.explode(F.array_distinct("_pcts")).alias("cut"))
+    # Percentile cuts by the exact selection: at most 99 per feature.
+    pcts = exact_percentiles(long.filter(F.col("column_name").isin(many)), "value", PERCENTILE_CUTS, ["column_name"]) if many else {}
+    pct_rows = sorted({(name, float(v)) for (name,), values in pcts.items() for v in values})
+    pct = spark.createDataFrame(pct_rows, "column_name string, cut double")
     cuts = small.unionByName(pct)
     filled = hist.withColumn("value", F.coalesce(F.col("value"), F.lit(-1.0)))
     totals = filled.groupBy("column_name").agg(F.sum("n1").alias("t1"), F.sum("n0").alias("t0"))
