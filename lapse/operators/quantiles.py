@@ -92,15 +92,9 @@ def _attempt(rows: DataFrame, groups: list[str], probs: list[float], margin: flo
     def lo_at(i):
         return F.element_at(F.col("_lo"), i + 1)
 
-    def hi_at(i):
-        return F.element_at(F.col("_hi"), i + 1)
-
-    def in_band(i):
-        return (lo_at(i).isNull() | (F.col("_v") >= lo_at(i))) & (hi_at(i).isNull() | (F.col("_v") <= hi_at(i)))
-
     stats = bounded.groupBy(*groups).agg(
         *[F.count_if(lo_at(i).isNotNull() & (F.col("_v") < lo_at(i))).alias(f"below{i}") for i in range(k)],
-        *[F.count_if(in_band(i)).alias(f"band{i}") for i in range(k)],
+        *[F.count_if(in_band_col(F.lit(i))).alias(f"band{i}") for i in range(k)],
     ).collect()
     counts = {tuple(r[g] for g in groups): r for r in stats}
     wanted = []
@@ -114,7 +108,7 @@ def _attempt(rows: DataFrame, groups: list[str], probs: list[float], margin: flo
             wanted += [(*key, i, x + 1) for x in local]
     want_df = spark.createDataFrame(wanted, ", ".join(group_types + ["_i int", "_r int"]))
     # Only rows inside a band are emitted, once per band they fall in.
-    members = F.filter(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: in_band_col(i))
+    members = F.filter(F.sequence(F.lit(0), F.lit(k - 1)), in_band_col)
     band_rows = bounded.select(*groups, "_v", F.explode(members).alias("_i"))
     order = Window.partitionBy(*groups, "_i").orderBy("_v")
     ranked = band_rows.withColumn("_r", F.row_number().over(order))
@@ -134,6 +128,6 @@ def _attempt(rows: DataFrame, groups: list[str], probs: list[float], margin: flo
 
 
 def in_band_col(i):
-    """Band membership of ``_v`` for the probability index column ``i``."""
+    """Whether ``_v`` lies in the bracket of probability index ``i`` (a column)."""
     lo, hi = F.element_at(F.col("_lo"), i + 1), F.element_at(F.col("_hi"), i + 1)
     return (lo.isNull() | (F.col("_v") >= lo)) & (hi.isNull() | (F.col("_v") <= hi))

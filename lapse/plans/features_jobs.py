@@ -64,9 +64,10 @@ def scan_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_dir(spark, "event_quality_report")
     report = event_src.event_quality_report(read_table(spark, data_dir, "user_events"))
-    stored = write_table(report, f"{run_dir(spark, 'event_quality_report')}/report", mode="overwrite")
-    write_report(stored, f"{run_dir(spark, 'event_quality_report')}/json")
+    stored = write_table(report, f"{out}/report", mode="overwrite")
+    write_report(stored, f"{out}/json")
     return stored
 
 
@@ -259,9 +260,10 @@ def future_feature_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     features, _ = feature_table(spark, data_dir, PENULTIMATE_STRICT)
+    out = run_dir(spark, "feature_table_summary")
     summary = feature_table_summary_of(features, diagnostics_op(features, *STRICT_LIMITS), 2, STRICT_LIMITS)
-    stored = write_table(summary, f"{run_dir(spark, 'feature_table_summary')}/summary", mode="overwrite")
-    write_report(stored, f"{run_dir(spark, 'feature_table_summary')}/json")
+    stored = write_table(summary, f"{out}/summary", mode="overwrite")
+    write_report(stored, f"{out}/json")
     return stored
 
 
