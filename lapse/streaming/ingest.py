@@ -5,7 +5,9 @@ normalised (null times dropped, flag and NaN rules applied), de-duplicated
 within itself, and appended without the events already stored. Stored events
 are partitioned by UTC event day, and a redelivered copy carries the same
 event time as the original, so the anti-join only reads the day partitions
-the batch touches (dynamic partition pruning), not the whole table.
+the batch touches (partition pruning on the batch's list of days), not the
+whole table. The normalised batch is checkpointed first, so the list of
+days and the rows appended come from the same data.
 
 The anti-join also makes each batch idempotent: a batch replayed after a
 failure between the append and the checkpoint commit adds nothing twice.
@@ -31,10 +33,14 @@ def stored_events(spark: SparkSession, table_dir: str) -> DataFrame | None:
 def append_new_events(batch: DataFrame, table_dir: str) -> None:
     """Append the batch's events whose id is not stored yet."""
     spark = batch.sparkSession
-    events = scan_events(batch).withColumn("event_day", utc_date(F.col("event_ts")))
+    events = scan_events(batch).withColumn("event_day", utc_date(F.col("event_ts"))).checkpoint(eager=True)
     existing = stored_events(spark, table_dir)
     if existing is not None:
-        events = events.join(existing.select("event_day", "event_id"), ["event_day", "event_id"], "left_anti")
+        # Only the day partitions this batch touches are read (at most one
+        # per calendar day, whatever the table's size).
+        days = [r["event_day"] for r in events.select("event_day").distinct().collect()]
+        touched = existing.filter(F.col("event_day").isin(days)).select("event_day", "event_id")
+        events = events.join(touched, ["event_day", "event_id"], "left_anti")
     events.select(*EVENT_COLUMNS, "event_day").write.mode("append").partitionBy("event_day").parquet(table_dir)
 
 
