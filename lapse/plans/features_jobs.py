@@ -186,14 +186,18 @@ def forget_feature_tables() -> None:
 def feature_table(spark: SparkSession, data_dir: str, preset: Preset = PENULTIMATE_STRICT):
     """The feature table of ``preset`` and its global statistics.
 
-    Built once per session and data folder and checkpointed to the shared
-    folder, since several audits and summaries read the same table.
+    Built once per session and data folder and written as a Parquet table
+    (in this column order) under the shared folder; audits, summaries,
+    training and scoring read that stored table.
     """
     key = (spark.sparkContext.applicationId, data_dir, preset.name)
     if key not in _TABLES:
         features, stats = build_user_features(read_table(spark, data_dir, "user_events"), preset)
-        _TABLES[key] = (features.checkpoint(eager=True), stats)
-    return _TABLES[key]
+        path = f"{run_dir(spark, f'user_features_{preset.name}')}/features"
+        _TABLES[key] = (write_table(features, path, mode="overwrite"), stats, path)
+    stored, stats, _ = _TABLES[key]
+    return stored, stats
+
 
 
 def feature_table_summary_of(features: DataFrame, flagged: DataFrame, anchor_rank: int | None, limits) -> DataFrame:
@@ -215,9 +219,9 @@ def feature_table_summary_of(features: DataFrame, flagged: DataFrame, anchor_ran
 
 
 def _user_features_job(spark: SparkSession, data_dir: str, preset: Preset) -> DataFrame:
-    out = run_dir(spark, f"user_features_{preset.name}")
-    features, stats = feature_table(spark, data_dir, preset)
-    stored = write_table(features, f"{out}/features", mode="overwrite")
+    """Write the feature table (once per session), its sample, checks and summary."""
+    stored, _ = feature_table(spark, data_dir, preset)
+    out = run_dir(spark, f"user_features_{preset.name}_reports")
     sample = sample_op(stored.select("user_id", "as_of_ts"))
     write_table(sample, f"{out}/sample", mode="overwrite")
     if preset.profile == window_ops.STRICT:
