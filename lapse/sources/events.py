@@ -43,9 +43,13 @@ def conform_events(raw: DataFrame) -> DataFrame:
 def scan_events(raw: DataFrame, drop_null_ts: bool = True, observation: Observation | None = None) -> DataFrame:
     """One clean row per distinct ``event_id`` of a raw event log.
 
-    Redelivered copies are identical, so de-duplication keeps any one of them;
-    it is planned as an aggregate with a map-side partial step, so even a
-    key with a huge number of copies sends one row per task across the
+    Redelivered copies are identical in every column, so de-duplicating the
+    whole normalised row keeps exactly one row per event id. Grouping on the
+    whole row (rather than on the id with ``first`` of the other columns)
+    cannot be narrowed by column pruning, so jobs that read these events in
+    several branches (anchors and history) share one de-duplication shuffle.
+    It is planned as an aggregate with a map-side partial step, so even an
+    event with a huge number of copies sends one row per task across the
     shuffle. Rows with a null ``event_ts`` are dropped (and counted in
     ``observation`` as ``null_event_ts``) unless ``drop_null_ts`` is False.
     """
@@ -56,7 +60,7 @@ def scan_events(raw: DataFrame, drop_null_ts: bool = True, observation: Observat
         )
     if drop_null_ts:
         events = events.filter(F.col("event_ts").isNotNull())
-    return events.dropDuplicates(["event_id"])
+    return events.dropDuplicates()
 
 
 def event_quality_report(raw: DataFrame) -> DataFrame:
