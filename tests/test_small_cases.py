@@ -244,3 +244,18 @@ def test_diagnostics_flags(spark):
     assert ("z", "high_zero") in got and ("n", "nan_heavy") in got and ("c", "low_unique") in got
     audit = {(r["column_name"], r["reason"]) for r in q.constant_column_audit(df).collect()}
     assert ("z", "constant") in audit and ("c", "constant") in audit and ("n", "constant") not in audit
+
+
+def test_hot_key_pass_is_bounded(spark):
+    from lapse.operators.skew import MIN_ROWS_PER_SALT, hot_key_salts
+    from lapse.session import shuffle_partitions
+
+    # Made-up keys: one key holds a third of the rows, the rest are spread.
+    n = 3 * MIN_ROWS_PER_SALT * 4
+    rows = [(0,)] * (n // 3) + [(1 + i % 997,) for i in range(n - n // 3)]
+    df = spark.createDataFrame(rows, "user_id long")
+    salts = hot_key_salts(df, "user_id").collect()
+    assert [r["user_id"] for r in salts] == [0]
+    assert 1 <= salts[0]["n_salts"] <= shuffle_partitions(spark)
+    spread = spark.createDataFrame([(i % 997,) for i in range(n)], "user_id long")
+    assert hot_key_salts(spread, "user_id") is None
