@@ -91,6 +91,24 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return span_hashes(_LOWER[data], starts, ends), first
 
 
+def line_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and length in characters of every line, and each text's first line.
+
+    Lines end at \\n; ASCII white space at both ends of a line is left out, and
+    A-Z are lower-cased.
+    """
+    breaks = np.flatnonzero(data == 10)
+    starts = np.sort(np.concatenate([offsets[:-1], breaks + 1]))
+    ends = np.sort(np.concatenate([breaks, offsets[1:]]))
+    solid = np.append(np.flatnonzero(~_SPACE[data]), len(data))
+    starts = np.minimum(solid[np.searchsorted(solid, starts)], ends)
+    last = np.searchsorted(solid, ends) - 1
+    ends = np.maximum(np.where(last >= 0, solid[last] + 1, 0), starts)
+    chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    first = np.searchsorted(breaks, offsets) + np.arange(len(offsets))
+    return span_hashes(_LOWER[data], starts, ends), chars[ends] - chars[starts], first
+
+
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     """Per text, the sorted distinct hashes of its runs of ``size`` words.
 
