@@ -22,8 +22,8 @@ SLICE_BYTES = 1 << 16
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _powers = {1: np.ones(1, dtype=np.uint64), -1: np.ones(1, dtype=np.uint64)}
 
 
@@ -88,7 +88,7 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words with A-Z lower-cased, and each text's first word."""
     starts, ends, first = word_spans(data, offsets)
-    return span_hashes(_LOWER[data], starts, ends), first
+    return span_hashes(LOWER[data], starts, ends), first
 
 
 def line_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,7 +106,7 @@ def line_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     ends = np.maximum(np.where(last >= 0, solid[last] + 1, 0), starts)
     chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
     first = np.searchsorted(breaks, offsets) + np.arange(len(offsets))
-    return span_hashes(_LOWER[data], starts, ends), chars[ends] - chars[starts], first
+    return span_hashes(LOWER[data], starts, ends), chars[ends] - chars[starts], first
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
