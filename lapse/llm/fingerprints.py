@@ -45,16 +45,16 @@ def fingerprint(text: Column) -> Column:
 
     def signatures(content: Column) -> Column:
         word = lambda k: F.get(content, k)["word"]
-        chain = lambda x, k: F.xxhash64(x["word"], word(k + 1), word(k + 2))
+        chain = lambda x, k: F.shiftrightunsigned(F.xxhash64(x["word"], word(k + 1), word(k + 2)), 33)
         spot = lambda x: common(x["before"]) | (F.pmod(F.xxhash64(x["word"]), F.lit(8)) == 0)
-        return F.transform(content, lambda x, k: F.when(spot(x), F.substring(F.lpad(F.hex(chain(x, k)), 16, "0"), 1, DIGITS)))
+        return F.transform(content, lambda x, k: F.when(spot(x), chain(x, k)))
 
-    # Binding the array once keeps it from being built again for every word.
+    # An array of one element binds a value that would otherwise be worked out for each use.
     found = F.element_at(F.transform(F.array(content), signatures), 1)
     found = F.slice(F.array_sort(F.array_distinct(F.array_compact(found))), 1, SIGNATURES)
-    whole = F.substring(F.lpad(F.hex(F.xxhash64(text)), 16, "0"), 1, DIGITS)
-    joined = F.array_join(found, "")
-    return F.when(joined == "", whole).otherwise(joined)
+    digits = lambda number: F.lpad(F.hex(number), DIGITS, "0")
+    whole = digits(F.shiftrightunsigned(F.xxhash64(text), 33))
+    return F.element_at(F.filter(F.array(F.array_join(F.transform(found, digits), ""), whole), lambda s: s != ""), 1)
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -64,11 +64,17 @@ def likeness(a: Column, b: Column) -> Column:
     texts with more signatures than a fingerprint holds, the share among the
     smallest signatures of both estimates that of all.
     """
-    parts = lambda x: F.filter(F.split(x, f"(?<=\\G.{{{DIGITS}}})"), lambda s: s != "")
-    smallest = F.slice(F.array_sort(F.array_union(parts(a), parts(b))), 1, SIGNATURES)
-    shared = F.size(F.array_intersect(F.array_intersect(parts(a), parts(b)), smallest))
+    parts = lambda x: F.transform(
+        F.sequence(F.lit(1), F.length(x), F.lit(DIGITS)), lambda at: F.substring(x, at, DIGITS)
+    )
+
+    def shared(pair: Column) -> Column:
+        smallest = F.slice(F.array_sort(F.array_union(pair["a"], pair["b"])), 1, SIGNATURES)
+        return F.size(F.array_intersect(F.array_intersect(pair["a"], pair["b"]), smallest)) / F.size(smallest)
+
+    compared = F.element_at(F.transform(F.array(F.struct(parts(a).alias("a"), parts(b).alias("b"))), shared), 1)
     far = F.greatest(F.length(a), F.length(b)) > LENGTH_FACTOR * F.least(F.length(a), F.length(b))
-    return F.when(a == b, 1.0).when(far, 0.0).otherwise(shared / F.size(smallest))
+    return F.when(a == b, 1.0).when(far, 0.0).otherwise(compared)
 
 
 def with_next(docs: DataFrame) -> DataFrame:
