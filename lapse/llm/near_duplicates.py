@@ -39,6 +39,7 @@ FILTER_SLOTS = 1 << 20
 #: Index entries per bucket, and shingles in so many sets as to need several buckets.
 BUCKET_ENTRIES = 1_000_000
 SALTS = 64
+PAIR = ("a", "b", "size_a", "size_b")
 
 
 def set_key(hashes: np.ndarray) -> int:
@@ -144,27 +145,51 @@ def _shared_lists(group: pa.Table) -> pa.Table:
     return pa.table({"list": lists, "key": keys[order], "size": sizes[order].astype(np.int64), "early": early[order]})
 
 
-def _read_sets(words: int):
+def bin_counts(hashes: np.ndarray) -> np.ndarray:
+    """How many of a set's hashes fall into each of about a sixth as many bins.
+
+    The sum of the smaller counts of two sets is at least what they share.
+    """
+    bins = 1 << max(0, (len(hashes) // 4).bit_length() - 1)
+    while (counts := np.bincount((hashes & np.uint64(bins - 1)).astype(np.int64), minlength=bins)).max(initial=0) > 255:
+        bins *= 2
+    return counts.astype(np.uint8)
+
+
+def _at_most_shared(a: np.ndarray, b: np.ndarray) -> int:
+    n = min(len(a), len(b))
+    a, b = (x.reshape(-1, n).sum(axis=0, dtype=np.int64) for x in (a, b))
+    return int(np.minimum(a, b).sum())
+
+
+def _read_sets(words: int, packed):
+    """(id, hashes) with ``packed`` applied to each document's set."""
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                sets = [s.tobytes() for s in shingle_sets(part["text"], words)]
+                sets = [packed(s).tobytes() for s in shingle_sets(part["text"], words)]
                 yield pa.record_batch([part["id"], pa.array(sets, pa.binary())], names=["id", "hashes"])
 
     return read
 
 
-def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        shared = [
-            len(np.intersect1d(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), assume_unique=True))
-            for x, y in zip(batch["hashes_a"], batch["hashes_b"])
-        ]
-        yield pa.record_batch(
-            [batch["a"], batch["b"], batch["size_a"], batch["size_b"], pa.array(shared, pa.int64())],
-            names=["a", "b", "size_a", "size_b", "shared"],
-        )
+def _overlaps(kind: type, shared):
+    """Add ``shared`` of the two sets of each pair, read as arrays of ``kind``."""
+
+    def overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = zip(batch["hashes_a"], batch["hashes_b"])
+            found = [shared(np.frombuffer(x.as_buffer(), kind), np.frombuffer(y.as_buffer(), kind)) for x, y in pairs]
+            columns = [*(batch[c] for c in PAIR), pa.array(found, pa.int64())]
+            yield pa.record_batch(columns, names=[*PAIR, "shared"])
+
+    return overlaps
+
+
+def _shared(a: np.ndarray, b: np.ndarray) -> int:
+    return len(np.intersect1d(a, b, assume_unique=True))
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, threshold: tuple[int, int] = (3, 4)) -> DataFrame:
@@ -206,8 +231,11 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     starred = lists.join(hubs, "list").where("id <> hub.id").selectExpr(
         "hub.id a", "id b", "hub.size size_a", "size size_b", "hub.early early_a", "early early_b"
     )
-    pairs = write_table(starred.where(may_be_similar).select("a", "b", "size_a", "size_b").distinct(), f"{folder}/hub_pairs")
-    tested = write_table(_compare(pairs, _sets_of(pairs, docs, words)), f"{folder}/hub_overlaps")
+    # Each set is compared with the hub that it shares most lists with.
+    pairs = starred.where(may_be_similar).groupBy(*PAIR).count()
+    pairs = pairs.groupBy("b", "size_b").agg(F.max(F.struct("count", "a", "size_a")).alias("hub")).select("hub.a", "b", "hub.size_a", "size_b")
+    pairs = write_table(pairs, f"{folder}/hub_pairs")
+    tested = _compare(pairs, docs, words, similar, f"{folder}/hub_overlaps")
     links = tested.where(similar).select("a", "b")
     groups = connected_components(links)
 
@@ -236,9 +264,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "least(id_a, id_b) a", "greatest(id_a, id_b) b",
         "if(id_a < id_b, size_a, size_b) size_a", "if(id_a < id_b, size_b, size_a) size_b",
     ).distinct()
-    rest = write_table(rest.join(tested.select("a", "b"), ["a", "b"], "left_anti"), f"{folder}/other_pairs")
+    rest = write_table(rest.join(pairs.select("a", "b"), ["a", "b"], "left_anti"), f"{folder}/other_pairs")
     if not rest.isEmpty():
-        groups = connected_components(links.unionByName(_compare(rest, _sets_of(rest, docs, words)).where(similar).select("a", "b")))
+        groups = connected_components(links.unionByName(_compare(rest, docs, words, similar, f"{folder}/other_overlaps").where(similar).select("a", "b")))
 
     roots = sets.join(groups.withColumnRenamed("node", "id"), "id", "left").select("key", "size", F.coalesce("root", "id").alias("root"))
     return profile.join(roots, ["key", "size"], "left").select(
@@ -246,7 +274,24 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
 
 
-def _sets_of(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+def _compare(pairs: DataFrame, docs: DataFrame, words: int, similar: str, folder: str) -> DataFrame:
+    """Those of ``pairs`` that may be similar, with the number of shingles they share.
+
+    Pairs are first held against each other by bin counts, which are a small
+    part of the sets and rule out most pairs that aren't similar.
+    """
+
+    def joined(pairs: DataFrame, packed, kind: type, shared) -> DataFrame:
+        sets = _sets_of(pairs, docs, words, packed)
+        one = sets.select(F.col("id").alias("a"), F.col("hashes").alias("hashes_a"))
+        two = sets.select(F.col("id").alias("b"), F.col("hashes").alias("hashes_b"))
+        return pairs.join(one, "a").join(two, "b").mapInArrow(_overlaps(kind, shared), "a long, b long, size_a long, size_b long, shared long")
+
+    close = write_table(joined(pairs, bin_counts, np.uint8, _at_most_shared).where(similar).select(*PAIR), f"{folder}/close")
+    return write_table(joined(close, np.asarray, np.uint64, _shared), f"{folder}/shared")
+
+
+def _sets_of(pairs: DataFrame, docs: DataFrame, words: int, packed) -> DataFrame:
     """(id, hashes) of at least the documents named in ``pairs``.
 
     Their ids, hashed to a fixed number of slots, are small enough to send to
@@ -255,15 +300,8 @@ def _sets_of(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
     slot = F.expr(f"pmod(xxhash64(id), {FILTER_SLOTS})").alias("slot")
     ids = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id")))
     slots = F.broadcast(ids.select(slot).distinct())
-    return docs.select("*", slot).join(slots, "slot", "left_semi").select("id", "text").mapInArrow(_read_sets(words), "id long, hashes binary")
-
-
-def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` with the number of shingles that their sets share."""
-    schema = "a long, b long, size_a long, size_b long, shared long"
-    one = sets.select(F.col("id").alias("a"), F.col("hashes").alias("hashes_a"))
-    two = sets.select(F.col("id").alias("b"), F.col("hashes").alias("hashes_b"))
-    return pairs.join(one, "a").join(two, "b").mapInArrow(_overlaps, schema)
+    wanted = docs.select("*", slot).join(slots, "slot", "left_semi").select("id", "text")
+    return wanted.mapInArrow(_read_sets(words, packed), "id long, hashes binary")
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
