@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,34 +29,16 @@ def recency_bucket(days: Column, top_edge: float) -> Column:
     return expr
 
 
-def _round_frac(x: float, precision: int) -> float:
-    """Round to ``precision`` significant fractional digits (interval text rule)."""
-    if not np.isfinite(x) or x == 0:
-        return x
-    frac, whole = np.modf(x)
-    if whole == 0:
-        digits = -int(np.floor(np.log10(abs(frac)))) - 1 + precision
-    else:
-        digits = precision
-    return float(np.around(x, digits))
+def bin_texts(edges: list[float]) -> list[str]:
+    """``(low, high]`` for each pair of neighbouring edges.
 
-
-def interval_labels(edges: list[float], base_precision: int = 3) -> list[str]:
-    """Text labels ``(low, high]`` for consecutive unique edges.
-
-    Edges are rounded to the smallest precision (from 3 digits up) that keeps
-    them distinct, and the first low edge is lowered by 10^-precision to show
-    that the first bin also holds its lower edge: 1.0 .. 2.0 gives
-    ``(0.999, 2.0]``.
+    Edges are written with six decimals, far finer than money amounts; should
+    two of them then look alike, all are written in full instead.
     """
-    precision = base_precision
-    for p in range(base_precision, 20):
-        if len({_round_frac(e, p) for e in edges}) == len(edges):
-            precision = p
-            break
-    shown = [_round_frac(e, precision) for e in edges]
-    shown[0] = shown[0] - 10 ** (-precision)
-    return [f"({np.float64(lo)!s}, {np.float64(hi)!s}]" for lo, hi in zip(shown[:-1], shown[1:])]
+    texts = [f"{edge:.6f}" for edge in edges]
+    if len(set(texts)) < len(edges):
+        texts = [repr(edge) for edge in edges]
+    return [f"({low}, {high}]" for low, high in zip(texts, texts[1:])]
 
 
 def unique_edges(values) -> list[float]:
@@ -79,7 +60,7 @@ def quantile_bin_label(x: Column, edges: list[float]) -> Column:
     """
     if len(edges) < 2:
         return F.lit(None).cast("string")
-    labels = interval_labels(edges)
+    labels = bin_texts(edges)
     expr = F.when(x.isNull() | (x < F.lit(edges[0])) | (x > F.lit(edges[-1])), F.lit(None))
     for hi, label in zip(edges[1:], labels):
         expr = expr.when(x <= F.lit(hi), F.lit(label))

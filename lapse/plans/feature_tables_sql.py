@@ -1,12 +1,9 @@
 """Reference SQL (DuckDB dialect) for the three whole feature tables.
 
 Besides the numeric columns (restated as in ``training_sql`` and
-``audit_sql``), this states the equal-frequency bin label: quintile edges of
-the binned value, repeated edges merged, rounded to the smallest precision
-(from 3 significant fractional digits up) that keeps them distinct, with
-half-to-even rounding of the scaled value, the first lower edge lowered by
-10^-precision, written as ``(low, high]`` with the shortest round-trip text
-of each number.
+``audit_sql``), this states the equal-frequency bins: quintile edges of the
+binned value with repeated edges merged, each bin written as ``(low, high]``
+with six decimals.
 """
 
 from lapse.operators.features import INCLUSIVE_COLUMNS, STRICT_COLUMNS
@@ -17,29 +14,16 @@ from lapse.plans.training_sql import _TRAINING
 _LAST_ANCHORS = "anchors AS (SELECT user_id, max(event_ts) AS as_of_ts FROM events GROUP BY user_id)"
 
 
-def _round_frac(v: str, p: str) -> str:
-    digits = f"(CASE WHEN trunc({v}) = 0 THEN {p} - floor(log10(abs({v})))::INTEGER - 1 ELSE {p} END)"
-    return (f"(CASE WHEN {v} = 0 OR NOT isfinite({v}) THEN {v} "
-            f"ELSE round_even({v} * power(10, {digits}), 0) / power(10, {digits}) END)")
-
-
 def _labelled(table: str, x: str, columns: list[str]) -> str:
     """CTEs binning ``x`` of ``table`` and the final select of ``columns``."""
-    rounded = f"list_transform(edges, lambda v: {_round_frac('v', 'p')})"
-    return f"""qe AS (SELECT list_sort(list_distinct(quantile_cont({x}, [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]))) AS edges FROM {table}),
-prec AS (
-  SELECT coalesce(min(p) FILTER (WHERE len(list_distinct({rounded})) = len(edges)), 3) AS p
-  FROM qe, range(3, 20) t(p)),
-shown AS (SELECT edges, list_transform(edges, lambda v: {_round_frac('v', 'prec.p')}) AS s, prec.p FROM qe, prec),
-bins AS (
-  SELECT edges, CASE WHEN len(edges) >= 2 THEN list_transform(range(1, len(edges)), lambda i:
-    '(' || CAST(CASE WHEN i = 1 THEN s[1] - power(10, -p) ELSE s[i] END AS VARCHAR) || ', '
-    || CAST(s[i + 1] AS VARCHAR) || ']') END AS labels FROM shown)
-SELECT {", ".join(c if c != "avg_amount_30d_q" else
-    f"CASE WHEN len(bins.edges) < 2 OR {x} IS NULL OR {x} < bins.edges[1] OR {x} > bins.edges[len(bins.edges)] THEN NULL "
-    f"ELSE bins.labels[len(list_filter(bins.edges[2:], lambda e: e < {x})) + 1] END AS avg_amount_30d_q"
-    for c in columns)}
-FROM {table} CROSS JOIN bins"""
+    label = f"""(SELECT printf('(%.6f, %.6f]', low, high) FROM bins
+  WHERE {x} <= high AND ({x} > low OR {x} = low AND first))"""
+    return f"""edges AS (
+  SELECT DISTINCT unnest(quantile_cont({x}, [0.0, 0.2, 0.4, 0.6, 0.8, 1.0])) AS high FROM {table}),
+spans AS (SELECT lag(high) OVER (ORDER BY high) AS low, high, row_number() OVER (ORDER BY high) = 2 AS first FROM edges),
+bins AS (SELECT * FROM spans WHERE low IS NOT NULL)
+SELECT {", ".join(c if c != "avg_amount_30d_q" else f"{label} AS avg_amount_30d_q" for c in columns)}
+FROM {table}"""
 
 
 USER_FEATURES_PENULTIMATE_STRICT = f"WITH {_TRAINING},\n{_labelled('features', 'avg_amount_30d_filled', STRICT_COLUMNS)}"

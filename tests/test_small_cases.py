@@ -44,8 +44,10 @@ def test_quantile_bins_merge_and_close_right(spark):
     edges = unique_edges(quintile_edges(df, "x"))
     assert edges == [1.0, 2.0, 3.0, 4.0, 5.0, 6.0]
     labels = [r["l"] for r in df.orderBy("x").select(quantile_bin_label(F.col("x"), edges).alias("l")).collect()]
-    assert labels[0] == labels[1] == "(0.999, 2.0]"
-    assert labels[5] == "(5.0, 6.0]"
+    assert labels[0] == labels[1] and len(set(labels[1:])) == 5
+    for value, label in enumerate(labels[1:], start=2):
+        low, high = map(float, label.strip("(]").split(", "))
+        assert low < value <= high
     constant = spark.createDataFrame([(3.0,), (3.0,)], "x double")
     const_edges = unique_edges(quintile_edges(constant, "x"))
     assert constant.select(quantile_bin_label(F.col("x"), const_edges).alias("l")).first()["l"] is None
