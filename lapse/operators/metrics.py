@@ -45,12 +45,12 @@ def roc_auc(df: DataFrame, groups: list[str]) -> DataFrame:
         F.sum("n_neg").alias("negatives"),
         F.sum(F.col("n_pos") * (F.col("neg_below") + F.col("n_neg") * 0.5)).alias("_wins"),
     )
-    pairs = F.col("positives") * F.col("negatives")
+    pairs = F.col("positives").cast("double") * F.col("negatives")
     return out.select(
         *groups,
         F.col("positives").cast("long"),
         F.col("negatives").cast("long"),
-        F.when(pairs > 0, F.col("_wins") / pairs.cast("double")).alias("auc"),
+        F.when(pairs > 0, F.col("_wins") / pairs).alias("auc"),
     )
 
 

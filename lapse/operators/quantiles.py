@@ -1,25 +1,8 @@
 """Exact, linearly interpolated percentiles without gathering a column in one task.
 
-Spark's ``percentile`` keeps every distinct value of a group in one task,
-which is fine for a bounded set of values (rounded money amounts) but not
-for per-user statistics over a very large user base. This selection finds
-the same answer in three small passes:
-
-1. per group: the value count and a ``percentile_approx`` sketch (bounded
-   memory per task) at each probability plus and minus a margin, which
-   brackets the wanted order statistics;
-2. per group and probability: the exact number of values below the bracket
-   and the number inside it;
-3. only the values inside the bracket (a small share of the data) are ranked,
-   and the two order statistics around the target position are read.
-
-A bracket that misses its target (rare, the sketch is only approximate) is
-widened and tried again. The result, per group, equals the interpolated
-percentile: position p * (n - 1), between the values at its floor and ceil.
-
-When every group holds at most ``DIRECT_LIMIT`` values (known from the first
-pass), Spark's own ``percentile`` gives the same answer in one more job: its
-per-group value map is then bounded by that limit.
+Equal values are counted first, so ties cost one row. The counts are then
+spread over the tasks by value range; the sums per range tell which range
+holds a wanted position, and a running sum within that range finds its value.
 """
 
 from __future__ import annotations
@@ -29,105 +12,51 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SKETCH_ACCURACY = 100_000
-DIRECT_LIMIT = 200_000
+from lapse.session import shared_dir
 
 
-def exact_percentiles(
-    df: DataFrame, value: str, probs, groups: list[str] | None = None, direct_limit: int | None = None
-) -> dict:
-    """{group tuple: [percentile per prob]} over non-null values (None when a
-    group has no value). The returned dict has one entry per group."""
-    groups = list(groups or [])
-    probs = [float(p) for p in probs]
-    rows = df.select(*groups, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    margin = 4.0 / SKETCH_ACCURACY
-    limit = DIRECT_LIMIT if direct_limit is None else direct_limit
-    while True:
-        result = _attempt(rows, groups, probs, margin, limit)
-        if result is not None:
-            return result
-        margin *= 8
+def exact_percentiles(df: DataFrame, value: str, probs, groups: list[str] | None = None) -> dict:
+    """{group tuple: [percentile per prob]} over non-null values.
 
+    A percentile is the value at position p * (n - 1), interpolated between
+    the values before and after it. Groups without a value have no entry.
+    """
+    groups, probs = list(groups or []), [float(p) for p in probs]
+    spark = df.sparkSession
+    shared_dir(spark)
+    counts = df.select(*groups, F.col(value).cast("double").alias("_v")).where("_v is not null").groupBy(*groups, "_v").agg(F.count("*").alias("_c"))
+    # Stored, as a second evaluation could draw the ranges differently.
+    ranged = counts.repartitionByRange(*groups, "_v").withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
 
-def _attempt(rows: DataFrame, groups: list[str], probs: list[float], margin: float, limit: int):
-    lo_p = [max(0.0, p - margin) for p in probs]
-    hi_p = [min(1.0, p + margin) for p in probs]
-    sketch = rows.groupBy(*groups).agg(
-        F.count("*").alias("_n"),
-        F.percentile_approx("_v", lo_p, SKETCH_ACCURACY).alias("_lo"),
-        F.percentile_approx("_v", hi_p, SKETCH_ACCURACY).alias("_hi"),
-    ).collect()
-    if not sketch:
+    parts: dict[tuple, list[tuple[int, int]]] = {}
+    for row in ranged.groupBy(*groups, "_part").agg(F.sum("_c").alias("_n")).orderBy("_part").collect():
+        parts.setdefault(tuple(row[g] for g in groups), []).append((row["_part"], row["_n"]))
+    if not parts:
         return {}
-    if max(r["_n"] for r in sketch) <= limit:
-        direct = rows.groupBy(*groups).agg(F.percentile("_v", probs).alias("_p")).collect()
-        return {tuple(r[g] for g in groups): list(r["_p"]) for r in direct}
-    k = len(probs)
-    # Per group: the bracket bounds of every probability (open at the ends).
-    brackets = {
-        tuple(r[g] for g in groups): (
-            r["_n"],
-            [None if p - margin <= 0 else r["_lo"][i] for i, p in enumerate(probs)],
-            [None if p + margin >= 1 else r["_hi"][i] for i, p in enumerate(probs)],
-        )
-        for r in sketch
-    }
-    spark = rows.sparkSession
-    group_types = [f"`{g}` {rows.schema[g].dataType.simpleString()}" for g in groups]
-    if groups:
-        # One row per group: a table bounded by the number of groups.
-        bounds = spark.createDataFrame(
-            [(*key, lo, hi) for key, (_, lo, hi) in brackets.items()],
-            ", ".join(group_types + ["_lo array<double>", "_hi array<double>"]),
-        )
-        bounded = rows.join(F.broadcast(bounds), groups)
-    else:
-        _, lo, hi = brackets[()]
-        bounded = rows.withColumns({
-            "_lo": F.array(*[F.lit(v).cast("double") for v in lo]),
-            "_hi": F.array(*[F.lit(v).cast("double") for v in hi]),
-        })
-
-    def lo_at(i):
-        return F.element_at(F.col("_lo"), i + 1)
-
-    stats = bounded.groupBy(*groups).agg(
-        *[F.count_if(lo_at(i).isNotNull() & (F.col("_v") < lo_at(i))).alias(f"below{i}") for i in range(k)],
-        *[F.count_if(in_band_col(F.lit(i))).alias(f"band{i}") for i in range(k)],
-    ).collect()
-    counts = {tuple(r[g] for g in groups): r for r in stats}
     wanted = []
-    for key, (n, _, _) in brackets.items():
-        for i, p in enumerate(probs):
-            below, band = counts[key][f"below{i}"], counts[key][f"band{i}"]
-            pos = p * (n - 1)
-            local = [r - below for r in {math.floor(pos), math.ceil(pos)}]
-            if any(x < 0 or x >= band for x in local):
-                return None
-            wanted += [(*key, i, x + 1) for x in local]
-    want_df = spark.createDataFrame(wanted, ", ".join(group_types + ["_i int", "_r int"]))
-    # Only rows inside a band are emitted, once per band they fall in.
-    members = F.filter(F.sequence(F.lit(0), F.lit(k - 1)), in_band_col)
-    band_rows = bounded.select(*groups, "_v", F.explode(members).alias("_i"))
-    order = Window.partitionBy(*groups, "_i").orderBy("_v")
-    ranked = band_rows.withColumn("_r", F.row_number().over(order))
-    picked = ranked.join(F.broadcast(want_df), [*groups, "_i", "_r"]).select(*groups, "_i", "_r", "_v").collect()
-    values = {(tuple(r[g] for g in groups), r["_i"], r["_r"]): r["_v"] for r in picked}
+    for key, held in parts.items():
+        last = sum(n for _, n in held) - 1
+        for position in {f(p * last) for p in probs for f in (math.floor, math.ceil)}:
+            before = 0
+            for part, n in held:
+                if position < before + n:
+                    wanted.append((*key, part, position, position - before))
+                    break
+                before += n
+    types = [f"`{g}` {df.schema[g].dataType.simpleString()}" for g in groups]
+    wanted = F.broadcast(spark.createDataFrame(wanted, ", ".join([*types, "_part int", "_position long", "_inside long"])).alias("w"))
+
+    upto = F.sum("_c").over(Window.partitionBy(*groups, "_part").orderBy("_v"))
+    running = ranged.withColumn("_upto", upto).alias("r")
+    here = (F.col("r._part") == F.col("w._part")) & (F.col("_inside") < F.col("_upto")) & (F.col("_inside") >= F.col("_upto") - F.col("_c"))
+    for g in groups:
+        here &= F.col(f"r.`{g}`").eqNullSafe(F.col(f"w.`{g}`"))
+    found = running.join(wanted, here).select(*(F.col(f"r.`{g}`") for g in groups), "_position", "_v").collect()
+    values = {(*(r[g] for g in groups), r["_position"]): r["_v"] for r in found}
+
     out = {}
-    for key, (n, _, _) in brackets.items():
-        for i, p in enumerate(probs):
-            below = counts[key][f"below{i}"]
-            pos = p * (n - 1)
-            lo_v = values[(key, i, math.floor(pos) - below + 1)]
-            hi_v = values[(key, i, math.ceil(pos) - below + 1)]
-            frac = pos - math.floor(pos)
-            v = lo_v if frac == 0 or lo_v == hi_v else (math.ceil(pos) - pos) * lo_v + frac * hi_v
-            out.setdefault(key, [None] * k)[i] = v
+    for key, held in parts.items():
+        last = sum(n for _, n in held) - 1
+        ends = [(p * last, values[(*key, math.floor(p * last))], values[(*key, math.ceil(p * last))]) for p in probs]
+        out[key] = [low if low == high else low + (at - math.floor(at)) * (high - low) for at, low, high in ends]
     return out
-
-
-def in_band_col(i):
-    """Whether ``_v`` lies in the bracket of probability index ``i`` (a column)."""
-    lo, hi = F.element_at(F.col("_lo"), i + 1), F.element_at(F.col("_hi"), i + 1)
-    return (lo.isNull() | (F.col("_v") >= lo)) & (hi.isNull() | (F.col("_v") <= hi))

@@ -39,7 +39,7 @@ from lapse.session import run_dir
 from lapse.sources import events as event_src
 from lapse.sources import legacy as legacy_src
 from lapse.sources import snapshots as snapshot_src
-from lapse.sources.sinks import read_table, write_report, write_table
+from lapse.sources.sinks import read_table, table_version, write_report, write_table
 
 # ---------------------------------------------------------------- sources
 
@@ -186,11 +186,11 @@ def forget_feature_tables() -> None:
 def feature_table(spark: SparkSession, data_dir: str, preset: Preset = PENULTIMATE_STRICT):
     """The feature table of ``preset`` and its global statistics.
 
-    Built once per session and data folder and written as a Parquet table
+    Built once per session and state of the events, and written as a Parquet table
     (in this column order) under the shared folder; audits, summaries,
     training and scoring read that stored table.
     """
-    key = (spark.sparkContext.applicationId, data_dir, preset.name)
+    key = (spark.sparkContext.applicationId, data_dir, preset.name, table_version(spark, data_dir, "user_events"))
     if key not in _TABLES:
         features, stats = build_user_features(read_table(spark, data_dir, "user_events"), preset)
         path = f"{run_dir(spark, f'user_features_{preset.name}')}/features"

@@ -31,7 +31,7 @@ from lapse.operators.features import LAST_STRICT
 from lapse.plans import training_jobs as tj
 from lapse.plans.features_jobs import feature_table
 from lapse.session import run_dir
-from lapse.sources.sinks import write_report, write_table
+from lapse.sources.sinks import table_version, write_report, write_table
 
 KEYS = ["user_id", "as_of_ts"]
 TS_CV_FEATURES = ("avg_amount_7d", "avg_amount_30d", "pct_active_60d", "orders_30d", "avg_order_value")
@@ -47,7 +47,7 @@ def forget_fitted_models() -> None:
 
 
 def _memo(spark: SparkSession, data_dir: str, name: str, build):
-    key = (spark.sparkContext.applicationId, data_dir, name)
+    key = (spark.sparkContext.applicationId, table_version(spark, data_dir, "user_events"), data_dir, name)
     if key not in _FITTED:
         _FITTED[key] = build()
     return _FITTED[key]
@@ -72,8 +72,7 @@ def baseline_model(spark: SparkSession, data_dir: str) -> dict:
         fills = {r["column_name"]: r["fill_value"] for r in prep.fit_impute_by_rule(train, kept).collect()}
         scaler = prep.fit_robust_scale(prep.apply_fill(train, fills), kept)
         scale = {r["column_name"]: (r["median"], r["iqr"]) for r in scaler.collect()}
-        params = mdl.relaxed_params(BASELINE, _positives(train), len(kept))
-        model, rounds = mdl.fit_with_early_stopping(train, validation, kept, fills, scale, params)
+        model, rounds = mdl.fit_with_early_stopping(train, validation, kept, fills, scale, BASELINE)
         out = run_dir(spark, "baseline_model")
         model.write().save(f"{out}/pipeline")
         write_table(spark.createDataFrame([(i + 1, c) for i, c in enumerate(kept)], "position int, column_name string"),

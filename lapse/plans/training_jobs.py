@@ -26,7 +26,7 @@ from lapse.operators.skew import hot_key_salts
 from lapse.plans.features_jobs import feature_table
 from lapse.session import run_dir, shared_dir
 from lapse.sources.events import conform_events, scan_events
-from lapse.sources.sinks import read_table, write_report, write_table
+from lapse.sources.sinks import read_table, table_version, write_report, write_table
 
 KEYS = ["user_id", "as_of_ts"]
 
@@ -61,7 +61,7 @@ def forget_training_data() -> None:
 
 def training_data(spark: SparkSession, data_dir: str):
     """The (checkpointed) training set of ``data_dir``, built once per session."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = (spark.sparkContext.applicationId, table_version(spark, data_dir, "user_events"), data_dir)
     if key not in _BUILT:
         features, _ = feature_table(spark, data_dir, PENULTIMATE_STRICT)
         _BUILT[key] = build_training_set(read_table(spark, data_dir, "user_events"), features=features)
@@ -155,7 +155,7 @@ def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    key = (spark.sparkContext.applicationId, data_dir, "train_rows")
+    key = (spark.sparkContext.applicationId, table_version(spark, data_dir, "user_events"), data_dir, "train_rows")
     if key not in _BUILT:
         _BUILT[key] = split_rows(spark, data_dir).filter(F.col("split") == sp.TRAIN).checkpoint(eager=True)
     return _BUILT[key]
@@ -229,7 +229,7 @@ def near_constant_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 def screened_features(spark: SparkSession, data_dir: str) -> dict:
     """The baseline screen chain on training rows, as column lists per stage
     (computed once per session and data folder)."""
-    key = (spark.sparkContext.applicationId, data_dir, "screens")
+    key = (spark.sparkContext.applicationId, table_version(spark, data_dir, "user_events"), data_dir, "screens")
     if key not in _BUILT:
         _BUILT[key] = _screen_chain(spark, data_dir)
     return _BUILT[key]

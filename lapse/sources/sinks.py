@@ -7,6 +7,7 @@ Jobs write into a fresh run folder (see ``lapse.session.run_dir``), so the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,6 +15,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def table_version(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    """What tells one state of a stored table from another: its files, their
+    sizes and times. Reads no data columns."""
+    files = read_table(spark, data_dir, name).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return tuple(files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first())
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None) -> DataFrame:
     """Write Parquet (Snappy) and return the table read back from storage.
 

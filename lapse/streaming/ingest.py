@@ -26,7 +26,9 @@ from lapse.sources.events import EVENT_COLUMNS, scan_events
 def stored_events(spark: SparkSession, table_dir: str) -> DataFrame | None:
     try:
         return spark.read.parquet(table_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
