@@ -25,7 +25,7 @@ from lapse.sources.sinks import read_table
 GROUP_BYTES = 16 << 20
 GROUP_SEQUENCES = 1 << 32
 #: Words whose tokens a task remembers.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
 
 
 class WordTokenizer:
