@@ -11,8 +11,9 @@ up to pairs that are already in one group:
    is skipped as a whole. In the others only sets of different groups are
    paired, and the overlaps with the hub bound the overlap of the pair, so
    that most pairs are settled without reading their sets.
-3. Index entries carry whether the shingle stands early enough in its set to
-   be the first one that a pair shares; a pair is only looked at there.
+3. Index entries carry the shingle's position in its set. If a shingle is the
+   first that two sets share, they share no more than what follows it in
+   either, so each list skips the pairs for which that is too little.
 
 Equal sets are one set from the start, so copies cost nothing.
 """
@@ -81,8 +82,8 @@ def frequency_levels(counts: np.ndarray) -> np.ndarray:
 def _index(words: int, num: int, den: int, levels: np.ndarray, hot_level: int, buckets: int):
     """Index entries of each distinct set a task meets, packed by bucket."""
 
-    def flush(shingles, keys, sizes, early):
-        shingles, early = np.concatenate(shingles), np.concatenate(early)
+    def flush(shingles, keys, sizes, positions):
+        shingles, positions = np.concatenate(shingles), np.concatenate(positions)
         lengths = sizes[:, 1]
         keys, sizes = np.repeat(keys, lengths), np.repeat(sizes[:, 0], lengths).astype(np.uint32)
         hot = levels[(shingles >> np.uint64(64 - COUNT_BITS)).astype(np.int64)] >= hot_level
@@ -96,9 +97,9 @@ def _index(words: int, num: int, den: int, levels: np.ndarray, hot_level: int, b
         home = (shingles % np.uint64(buckets)).astype(np.uint32)
         yield pa.record_batch(
             [pa.array(bucket[order[cuts]], pa.int64())]
-            + [pa.array([x[p].tobytes() for p in parts], pa.binary()) for x in (short, keys, sizes, early)]
+            + [pa.array([x[p].tobytes() for p in parts], pa.binary()) for x in (short, keys, sizes, positions)]
             + [pa.array([home[p].tobytes() if bucket[p[0]] < 0 else b"" for p in parts], pa.binary())],
-            names=["bucket", "shingles", "keys", "sizes", "early", "homes"],
+            names=["bucket", "shingles", "keys", "sizes", "positions", "homes"],
         )
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,11 +111,10 @@ def _index(words: int, num: int, den: int, levels: np.ndarray, hot_level: int, b
                 seen.add(key)
                 size = len(s)
                 probe = size - -(-num * size // den) + 1
-                first = size - -(-2 * num * size // (num + den)) + 1
                 level = levels[(s >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
                 if level.any():
                     s = s[np.argsort(level, kind="stable")]
-                for x, y in zip(held, (s[:probe], key, (size, probe), np.arange(probe) < first)):
+                for x, y in zip(held, (s[:probe], key, (size, probe), np.arange(probe, dtype=np.uint32))):
                     x.append(y)
                 n += probe
                 if n >= BUCKET_ENTRIES:
@@ -126,23 +126,30 @@ def _index(words: int, num: int, den: int, levels: np.ndarray, hot_level: int, b
     return index
 
 
-def _shared_lists(group: pa.Table) -> pa.Table:
-    """Entries of shingles that more than one set of the bucket holds."""
-    read = lambda name, kind: np.frombuffer(b"".join(group[name].to_pylist()), dtype=kind)
-    bucket = group["bucket"][0].as_py()
-    shingles, keys, sizes, early = read("shingles", np.uint32), read("keys", np.int64), read("sizes", np.uint32), read("early", bool)
-    order = np.lexsort((keys, shingles))
-    new_list = np.diff(shingles[order].astype(np.int64), prepend=-1) != 0
-    order = order[new_list | (np.diff(keys[order], prepend=0) != 0)]
-    if bucket >= 0:
-        starts = np.flatnonzero(np.diff(shingles[order].astype(np.int64), prepend=-1))
-        lengths = np.diff(np.append(starts, len(order)))
-        order = order[np.repeat((lengths > 1) & (np.add.reduceat(early[order].astype(np.int64), starts) > 0), lengths)]
-        homes = np.full(len(order), bucket, dtype=np.int64)
-    else:
-        homes = read("homes", np.uint32)[order].astype(np.int64)
-    lists = (homes << 32) | shingles[order].astype(np.int64)
-    return pa.table({"list": lists, "key": keys[order], "size": sizes[order].astype(np.int64), "early": early[order]})
+def _shared_lists(num: int, den: int):
+    """Entries of shingles that more than one set of the bucket holds, and one
+    of them early enough to be the smaller set of a similar pair."""
+
+    def shared_lists(group: pa.Table) -> pa.Table:
+        read = lambda name, kind: np.frombuffer(b"".join(group[name].to_pylist()), dtype=kind)
+        bucket = group["bucket"][0].as_py()
+        shingles, keys = read("shingles", np.uint32), read("keys", np.int64)
+        sizes, positions = (read(name, np.uint32).astype(np.int64) for name in ("sizes", "positions"))
+        order = np.lexsort((keys, shingles))
+        new_list = np.diff(shingles[order].astype(np.int64), prepend=-1) != 0
+        order = order[new_list | (np.diff(keys[order], prepend=0) != 0)]
+        if bucket >= 0:
+            early = (num + den) * (sizes - positions) >= 2 * num * sizes
+            starts = np.flatnonzero(np.diff(shingles[order].astype(np.int64), prepend=-1))
+            lengths = np.diff(np.append(starts, len(order)))
+            order = order[np.repeat((lengths > 1) & np.logical_or.reduceat(early[order], starts), lengths)]
+            homes = np.full(len(order), bucket, dtype=np.int64)
+        else:
+            homes = read("homes", np.uint32)[order].astype(np.int64)
+        lists = (homes << 32) | shingles[order].astype(np.int64)
+        return pa.table({"list": lists, "key": keys[order], "size": sizes[order], "position": positions[order]})
+
+    return shared_lists
 
 
 def bin_counts(hashes: np.ndarray) -> np.ndarray:
@@ -216,20 +223,20 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     hot_level = max(1, int(np.log2(1 + BUCKET_ENTRIES / 10)))
     entries = docs.where("id is not null").mapInArrow(
         _index(words, num, den, levels, hot_level, buckets),
-        "bucket long, shingles binary, keys binary, sizes binary, early binary, homes binary",
+        "bucket long, shingles binary, keys binary, sizes binary, positions binary, homes binary",
     )
-    lists = entries.groupBy("bucket").applyInArrow(_shared_lists, "list long, key long, size long, early boolean")
-    lists = write_table(lists.join(sets, ["key", "size"]).select("list", "id", "size", "early"), f"{folder}/lists")
+    lists = entries.groupBy("bucket").applyInArrow(_shared_lists(num, den), "list long, key long, size long, position long")
+    lists = write_table(lists.join(sets, ["key", "size"]).select("list", "id", "size", "position"), f"{folder}/lists")
 
     similar = f"{num + den} * shared >= {num} * (size_a + size_b)"
     may_be_similar = (
         f"{den} * least(size_a, size_b) >= {num} * greatest(size_a, size_b)"
-        " and ((size_a <= size_b and early_a) or (size_b <= size_a and early_b))"
+        f" and {num + den} * least(size_a - position_a, size_b - position_b) >= {num} * (size_a + size_b)"
     )
 
-    hubs = lists.groupBy("list").agg(F.min(F.struct("id", "size", "early")).alias("hub"))
+    hubs = lists.groupBy("list").agg(F.min(F.struct("id", "size", "position")).alias("hub"))
     starred = lists.join(hubs, "list").where("id <> hub.id").selectExpr(
-        "hub.id a", "id b", "hub.size size_a", "size size_b", "hub.early early_a", "early early_b"
+        "hub.id a", "id b", "hub.size size_a", "size size_b", "hub.position position_a", "position position_b"
     )
     # Each set is compared with the hub that it shares most lists with.
     pairs = starred.where(may_be_similar).groupBy(*PAIR).count()
@@ -250,7 +257,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         grouped.join(unsettled, "list").join(hubs.select("list", F.col("hub.id").alias("hub")), "list").join(known, ["hub", "id"], "left"),
         f"{folder}/unsettled",
     )
-    side = lambda s: [F.col("list"), *(F.col(c).alias(f"{c}_{s}") for c in ("id", "size", "early", "root", "shared"))]
+    side = lambda s: [F.col("list"), *(F.col(c).alias(f"{c}_{s}") for c in ("id", "size", "position", "root", "shared"))]
     crossed = (
         unsettled.where("root <> main").select(*side("a"), "main").join(unsettled.select(*side("b")), "list")
         .where("root_a <> root_b and (root_b = main or id_a < id_b)").where(may_be_similar)
