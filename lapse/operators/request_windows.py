@@ -14,7 +14,8 @@ the partial request day. So a request costs at most one row per active day
 of its user plus the events of a few single days.
 
 The sample deviation is assembled from counts, sums and sums of squares of
-the pieces.
+the pieces. Amounts are taken as differences from their user's mean there, so
+that large amounts lying close together keep their digits.
 """
 
 from __future__ import annotations
@@ -37,7 +38,8 @@ def _daily(events: DataFrame) -> DataFrame:
         F.count("*").alias("d_events"),
         F.count_if(purchase).alias("d_purchases"),
         F.sum(value).alias("d_sum"),
-        F.sum(value * value).alias("d_sumsq"),
+        F.sum(F.when(purchase, F.col("diff"))).alias("d_diff"),
+        F.sum(F.when(purchase, F.col("diff") * F.col("diff"))).alias("d_diffsq"),
         F.count(value).alias("d_values"),
         F.max(F.when(purchase, F.col("event_ts"))).alias("d_last"),
     )
@@ -63,6 +65,8 @@ def request_window_features(
     ev = events.filter(F.col("event_ts").isNotNull()).select(
         "event_id", "user_id", "event_ts", "is_purchase", "order_value", utc_date(F.col("event_ts")).alias("day")
     )
+    means = ev.filter(F.col("is_purchase") == 1).groupBy("user_id").agg(F.avg("order_value").alias("mean"))
+    ev = ev.join(means, "user_id", "left").withColumn("diff", F.col("order_value") - F.col("mean")).drop("mean")
     daily = _daily(ev)
     req = requests.select(*group).withColumn("r_day", utc_date(F.col("as_of_ts"))).withColumn(
         "_rk", F.xxhash64(*[F.col(c) for c in group])
@@ -80,7 +84,8 @@ def request_window_features(
         F.max("d_last").alias("f_last"),
         *[F.coalesce(F.sum(F.when(inside[w], F.col("d_purchases"))), F.lit(0)).alias(f"f_n{w}") for w in COUNT_WINDOWS],
         F.sum(F.when(inside[AMOUNT_WINDOW], F.col("d_sum"))).alias("f_sum"),
-        F.sum(F.when(inside[AMOUNT_WINDOW], F.col("d_sumsq"))).alias("f_sumsq"),
+        F.sum(F.when(inside[AMOUNT_WINDOW], F.col("d_diff"))).alias("f_diff"),
+        F.sum(F.when(inside[AMOUNT_WINDOW], F.col("d_diffsq"))).alias("f_diffsq"),
         F.coalesce(F.sum(F.when(inside[AMOUNT_WINDOW], F.col("d_values"))), F.lit(0)).alias("f_values"),
         F.count_if(inside[ACTIVE_WINDOW] & (F.col("d_purchases") > 0)).alias("f_active"),
     )
@@ -111,12 +116,14 @@ def request_window_features(
         return purchase & (before_t | edge_part(w))
 
     amount = F.when(in_window(AMOUNT_WINDOW), F.col("order_value"))
+    diff = F.when(in_window(AMOUNT_WINDOW), F.col("diff"))
     part_agg = on_day.groupBy(*group).agg(
         F.count_if(today & (ts <= t)).alias("p_events"),
         F.max(F.when(today & purchase & (ts <= t), ts)).alias("p_last"),
         *[F.count_if(in_window(w)).alias(f"p_n{w}") for w in COUNT_WINDOWS],
         F.sum(amount).alias("p_sum"),
-        F.sum(amount * amount).alias("p_sumsq"),
+        F.sum(diff).alias("p_diff"),
+        F.sum(diff * diff).alias("p_diffsq"),
         F.count(amount).alias("p_values"),
         F.max(F.when(purchase & before_t, 1).otherwise(0)).alias("p_active_today"),
         F.max(F.when(purchase & edge_part(ACTIVE_WINDOW), 1).otherwise(0)).alias("p_active_edge"),
@@ -124,8 +131,9 @@ def request_window_features(
 
     out = full_agg.join(part_agg, group)
     n = F.col("f_values") + F.col("p_values")
-    s = F.coalesce(F.col("f_sum"), F.lit(0.0)) + F.coalesce(F.col("p_sum"), F.lit(0.0))
-    ss = F.coalesce(F.col("f_sumsq"), F.lit(0.0)) + F.coalesce(F.col("p_sumsq"), F.lit(0.0))
+    s, diffs, squares = (
+        F.coalesce(F.col(f"f_{x}"), F.lit(0.0)) + F.coalesce(F.col(f"p_{x}"), F.lit(0.0)) for x in ("sum", "diff", "diffsq")
+    )
     return out.select(
         *group,
         (F.col("f_events") + F.col("p_events")).cast("long").alias("n_events_total"),
@@ -133,6 +141,6 @@ def request_window_features(
         *[(F.col(f"f_n{w}") + F.col(f"p_n{w}")).cast("long").alias(f"num_orders_{w}d") for w in COUNT_WINDOWS],
         F.when(n > 0, s).otherwise(F.lit(0.0)).alias(f"sum_amount_{AMOUNT_WINDOW}d"),
         F.when(n > 0, s / n).alias(f"avg_amount_{AMOUNT_WINDOW}d"),
-        _deviation(n, s, ss).alias(f"std_amount_{AMOUNT_WINDOW}d"),
+        _deviation(n, diffs, squares).alias(f"std_amount_{AMOUNT_WINDOW}d"),
         ((F.col("f_active") + F.col("p_active_today") + F.col("p_active_edge")) / F.lit(60.0)).alias("pct_active_60d"),
     )

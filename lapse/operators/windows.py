@@ -54,11 +54,13 @@ def window_aggregates(history: DataFrame, keys: list[str], profile: str = STRICT
     """
     purchase = F.col("is_purchase") == 1
     ts, value = F.col("event_ts"), F.col("order_value")
+    # A 60-day window touches at most 61 dates, so one bit each fits a long.
+    day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.datediff(utc_date(F.col("as_of_ts")), utc_date(ts)))
     aggs = [
         F.count(ts).alias("n_events_total"),
         F.min(F.when(purchase, ts)).alias("first_order_ts"),
         F.max(F.when(purchase, ts)).alias("last_order_ts"),
-        F.size(F.collect_set(F.when(in_window(60, profile), utc_date(ts)))).alias("_active_days_60d"),
+        F.coalesce(F.bit_count(F.bit_or(F.when(in_window(60, profile), day_bit))), F.lit(0)).alias("_active_days_60d"),
     ]
     for w in windows:
         m = in_window(w, profile)

@@ -144,3 +144,14 @@ def test_split_request_windows_equal_plain(spark, edge):
     got = {r["request_id"]: r for r in plain.collect()}
     assert (got[2]["num_orders_7d"], got[2]["sum_amount_30d"], got[2]["n_events_total"]) == (2, 70.0, 4)
     assert got[40]["n_events_total"] == 0 and got[40]["pct_active_60d"] == 0.0
+
+
+def test_deviation_of_large_close_amounts(spark):
+    from lapse.operators.request_windows import request_window_features
+
+    rows = [(str(i), 1, dt.datetime(2024, 3, day, 12), 1, 5_000_000 + i / 100) for i, day in enumerate((1, 5, 9), start=1)]
+    events = spark.createDataFrame(rows, "event_id string, user_id long, event_ts timestamp, is_purchase int, order_value double")
+    requests = spark.createDataFrame([(1, 1, dt.datetime(2024, 3, 9, 18))], "request_id long, user_id long, as_of_ts timestamp")
+    found = request_window_features(events, requests, ["request_id"]).first()
+    assert found["num_orders_30d"] == 3
+    assert found["std_amount_30d"] == pytest.approx(0.01, rel=1e-6)
