@@ -3,7 +3,8 @@
 The clock is the arrival time: a purchase counts only if it arrives
 (``ingest_ts``) before the end of its UTC event day plus ``close_days``;
 later arrivals are dropped and counted. The stream's watermark follows
-``ingest_ts``, and each (user, day) group keeps its running totals, plus the
+``ingest_ts`` by ``DISORDER``, so purchases that are read in another order than
+they arrived in still count, and a day is emitted that much later. Each (user, day) group keeps its running totals, plus the
 event ids it has counted (so redelivered copies count once), in Spark's
 state store with an event-time timeout at the day's closing time. When the
 watermark passes it, the group emits its final row once and its state is
@@ -23,6 +24,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from lapse.functions.time import MICROS_PER_DAY, utc_date
 
 CLOSE_DAYS = 3
+#: How far behind the latest arrival a purchase may be read.
+DISORDER = "1 day"
 OUTPUT_SCHEMA = "user_id long, event_day date, n_purchases long, amount double"
 STATE_SCHEMA = "n_purchases long, amount double, event_ids array<long>"
 _EPOCH = dt.date(1970, 1, 1)
@@ -65,9 +68,9 @@ def _update(close_days: int):
 LATE_METRIC = "late_purchases"
 
 
-def daily_purchase_stream(stream: DataFrame, close_days: int = CLOSE_DAYS) -> DataFrame:
+def daily_purchase_stream(stream: DataFrame, close_days: int = CLOSE_DAYS, disorder: str = DISORDER) -> DataFrame:
     """The stateful daily totals of a (normalised-schema) event stream."""
-    timed = stream.withWatermark("ingest_ts", "0 seconds")
+    timed = stream.withWatermark("ingest_ts", disorder)
     purchases, late = counted_purchases(timed, close_days)
     purchases = purchases.observe(LATE_METRIC, F.count_if(late).alias("late_purchases"))
     on_time = purchases.filter(~late).select(
