@@ -4,8 +4,8 @@ A spot is a content word behind a common word; it and the next content words
 form a chain, whose hash is a signature of the text. Boilerplate such as menus
 has few common words and so few spots. Every eighth content word, by hash, is
 a spot as well, so that texts without common words have signatures too. The
-fingerprint is the set of a text's smallest signatures. All of it is built
-from Spark's own functions.
+fingerprint is the set of all signatures of a text. All of it is built from
+Spark's own functions.
 """
 
 from __future__ import annotations
@@ -22,11 +22,8 @@ COMMON_WORDS = (
     "le la les de et en un une du est pour que qui dans par sur pas au avec "
     "el los las y del se por con para su al lo como más"
 )
-#: Most signatures in a fingerprint, and hex digits of each.
-SIGNATURES = 128
+#: Hex digits of a signature.
 DIGITS = 8
-#: Sets whose lengths differ by more than this factor are not compared.
-LENGTH_FACTOR = 20
 #: Most ranges of ids that documents are sorted in.
 RANGES = 4096
 
@@ -51,30 +48,30 @@ def fingerprint(text: Column) -> Column:
 
     # An array of one element binds a value that would otherwise be worked out for each use.
     found = F.element_at(F.transform(F.array(content), signatures), 1)
-    found = F.slice(F.array_sort(F.array_distinct(F.array_compact(found))), 1, SIGNATURES)
+    found = F.array_sort(F.array_distinct(F.array_compact(found)))
     digits = lambda number: F.lpad(F.hex(number), DIGITS, "0")
     whole = digits(F.shiftrightunsigned(F.xxhash64(text), 33))
     return F.element_at(F.filter(F.array(F.array_join(F.transform(found, digits), ""), whole), lambda s: s != ""), 1)
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """Jaccard similarity of the signatures behind two fingerprints.
-
-    Sets of very different length count as unlike without being compared. For
-    texts with more signatures than a fingerprint holds, the share among the
-    smallest signatures of both estimates that of all.
-    """
-    parts = lambda x: F.transform(
-        F.sequence(F.lit(1), F.length(x), F.lit(DIGITS)), lambda at: F.substring(x, at, DIGITS)
+def signatures_of(fingerprint: Column) -> Column:
+    """The signatures that a fingerprint holds, as an array."""
+    # Bytes, unlike characters, are reached without reading what is before them.
+    cut = lambda data: F.transform(
+        F.sequence(F.lit(1), F.length(data), F.lit(DIGITS)), lambda at: F.substring(data, at, DIGITS).cast("string")
     )
+    return F.element_at(F.transform(F.array(fingerprint.cast("binary")), cut), 1)
+
+
+def likeness(a: Column, b: Column) -> Column:
+    """Jaccard similarity of the signatures behind two fingerprints."""
 
-    def shared(pair: Column) -> Column:
-        smallest = F.slice(F.array_sort(F.array_union(pair["a"], pair["b"])), 1, SIGNATURES)
-        return F.size(F.array_intersect(F.array_intersect(pair["a"], pair["b"]), smallest)) / F.size(smallest)
+    def jaccard(pair: Column) -> Column:
+        shared = F.array(F.size(F.array_intersect(pair["a"], pair["b"])))
+        return F.element_at(F.transform(shared, lambda n: n / (F.size(pair["a"]) + F.size(pair["b"]) - n)), 1)
 
-    compared = F.element_at(F.transform(F.array(F.struct(parts(a).alias("a"), parts(b).alias("b"))), shared), 1)
-    far = F.greatest(F.length(a), F.length(b)) > LENGTH_FACTOR * F.least(F.length(a), F.length(b))
-    return F.when(a == b, 1.0).when(far, 0.0).otherwise(compared)
+    pair = F.struct(signatures_of(a).alias("a"), signatures_of(b).alias("b"))
+    return F.when(a == b, 1.0).otherwise(F.element_at(F.transform(F.array(pair), jaccard), 1))
 
 
 def with_next(docs: DataFrame) -> DataFrame:

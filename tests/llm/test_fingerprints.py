@@ -2,7 +2,9 @@
 
 import hashlib
 
-from lapse.llm.fingerprints import document_fingerprints
+from pyspark.sql import functions as F
+
+from lapse.llm.fingerprints import DIGITS, document_fingerprints, fingerprint, likeness
 
 
 def test_documents_table(spark, sf001):
@@ -19,3 +21,20 @@ def test_documents_table(spark, sf001):
         assert prints.setdefault(text, r["fingerprint"]) == r["fingerprint"]
         assert 0 <= r["near_edited"] <= 1 and 0 <= r["near_next"] <= 1
     assert sum(r["near_edited"] > r["near_next"] for r in rows) > 0.95 * len(rows)
+
+
+def signatures(print_: str) -> set[str]:
+    return {print_[k : k + DIGITS] for k in range(0, len(print_), DIGITS)}
+
+
+def test_long_texts_are_compared_by_all_their_signatures(spark):
+    words = [f"w{k}" for k in range(4000)]
+    texts = [words] + [words[:k] + [f"new{k + j}" for j in range(60)] + words[k + 60 :] for k in range(0, 4000, 400)] + [words[:80]]
+    df = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "id long, text string")
+    df = df.select("id", fingerprint(F.col("text")).alias("print")).localCheckpoint()
+    first = df.where("id = 0").select(F.col("print").alias("first"))
+    rows = df.where("id > 0").crossJoin(first).select("print", "first", likeness(F.col("print"), F.col("first")).alias("like")).collect()
+    assert len(rows) == len(texts) - 1
+    for r in rows:
+        a, b = signatures(r["print"]), signatures(r["first"])
+        assert len(b) > 400 and 0 < r["like"] < 1 and r["like"] == len(a & b) / len(a | b)
