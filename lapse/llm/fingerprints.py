@@ -6,14 +6,21 @@ has few common words and so few spots. Every eighth content word, by hash, is
 a spot as well, so that texts without common words have signatures too. The
 fingerprint is the set of all signatures of a text. All of it is built from
 Spark's own functions.
+
+The search for similar documents compares only sets that share one of their
+rarest signatures and lie in the same or neighbouring ranges of length, as
+others can't be similar enough.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapse.sources.sinks import read_table
+from lapse.session import run_dir
+from lapse.sources.sinks import read_table, write_table
 
 #: Frequent words of English, German, French and Spanish.
 COMMON_WORDS = (
@@ -74,6 +81,49 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(a == b, 1.0).otherwise(F.element_at(F.transform(F.array(pair), jaccard), 1))
 
 
+def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: tuple[int, int] = (3, 4)) -> DataFrame:
+    """Pairs (a, b, likeness) of documents whose likeness is at least ``threshold``, a fraction.
+
+    Of the documents with one fingerprint, the one with the smallest id is
+    paired with each of the others, and stands for them in all other pairs.
+    Rows without an id can't be named in a pair and are left out.
+    """
+    num, den = threshold
+    folder = run_dir(docs.sparkSession, "fingerprints")
+    prints = docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col)).alias("fingerprint")).where("id is not null")
+    prints = write_table(prints, f"{folder}/prints")
+    sets = prints.groupBy("fingerprint").agg(F.min("id").alias("id")).withColumn("key", F.monotonically_increasing_id())
+    sets = write_table(sets.withColumn("size", F.expr(f"length(fingerprint) div {DIGITS}")), f"{folder}/sets")
+
+    # Similar sets share one of the first signatures, by rising frequency, of this many.
+    first = f"cast(size - ({num} * size + {den - 1}) div {den} + 1 as int)"
+    held = sets.select("key", "size", F.explode(signatures_of(F.col("fingerprint"))).alias("signature"))
+    held = held.join(held.groupBy("signature").agg(F.count("*").alias("n")), "signature")
+    held = held.groupBy("key", "size").agg(F.array_sort(F.collect_list(F.struct("n", "signature"))).alias("held"))
+    # A range of lengths is a little wider than similar sets can differ.
+    width = max(0.1, 1.000001 * math.log(den / num))
+    held = held.select("key", "size", F.expr(f"cast(floor(ln(size) / {width}) as int)").alias("range"), F.posexplode(F.expr(f"slice(held, 1, {first})")))
+    held = write_table(held.where("col.n > 1").select("key", "size", "range", F.col("pos").alias("position"), "col.signature"), f"{folder}/index")
+
+    side = lambda s: [F.col(c).alias(f"{c}_{s}") for c in ("key", "size", "position")]
+    shorter = held.select("signature", F.explode(F.expr("array(range, range + 1)")).alias("range"), *side("a"))
+    pairs = (
+        shorter.join(held.select("signature", "range", *side("b")), ["signature", "range"])
+        .where("size_a < size_b or size_a = size_b and key_a < key_b")
+        .where(f"{den} * size_a >= {num} * size_b")
+        # If this is the first signature that both hold, they share no more than what follows it.
+        .where(f"{num + den} * least(size_a - position_a, size_b - position_b) >= {num} * (size_a + size_b)")
+        .select("key_a", "key_b").distinct()
+    )
+    of = lambda s: sets.select(*(F.col(c).alias(f"{c}_{s}") for c in ("key", "id", "fingerprint")))
+    near = pairs.join(of("a"), "key_a").join(of("b"), "key_b").select(
+        F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"), likeness(F.col("fingerprint_a"), F.col("fingerprint_b")).alias("likeness")
+    )
+    copies = prints.join(sets.select("fingerprint", F.col("id").alias("a")), "fingerprint").where("id <> a")
+    copies = copies.select("a", F.col("id").alias("b"), F.lit(1.0).alias("likeness")).distinct()
+    return near.where(F.col("likeness") >= num / den).unionByName(copies)
+
+
 def with_next(docs: DataFrame) -> DataFrame:
     """``docs`` (id, text, fingerprint) with the text and fingerprint of the next
     row by descending id; the row after the last is the first.

@@ -1,10 +1,11 @@
 """Edited texts against plain slicing, and what fingerprints make of them."""
 
 import hashlib
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from lapse.llm.fingerprints import DIGITS, document_fingerprints, fingerprint, likeness
+from lapse.llm.fingerprints import DIGITS, document_fingerprints, fingerprint, likeness, similar_documents
 
 
 def test_documents_table(spark, sf001):
@@ -38,3 +39,19 @@ def test_long_texts_are_compared_by_all_their_signatures(spark):
     for r in rows:
         a, b = signatures(r["print"]), signatures(r["first"])
         assert len(b) > 400 and 0 < r["like"] < 1 and r["like"] == len(a & b) / len(a | b)
+
+
+def test_search_finds_the_pairs_that_comparing_all_finds(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+    same = {}
+    for r in docs.select("doc_id", fingerprint(F.col("text")).alias("print")).collect():
+        same.setdefault(r["print"], []).append(r["doc_id"])
+    sets = sorted((min(ids), signatures(p)) for p, ids in same.items())
+    for num, den in ((3, 4), (2, 5)):
+        want = {(min(ids), k): 1.0 for ids in same.values() for k in ids if k != min(ids)}
+        for (a, x), (b, y) in combinations(sets, 2):
+            if (num + den) * (n := len(x & y)) >= num * (len(x) + len(y)):
+                want[a, b] = n / len(x | y)
+        found = similar_documents(docs, threshold=(num, den)).collect()
+        assert len(found) == len(want) and {(r["a"], r["b"]): r["likeness"] for r in found} == want
+        assert any(like < 1 for like in want.values())
