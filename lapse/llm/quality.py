@@ -17,16 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from lapse.llm.hashing import LOWER, slices, span_hashes, word_spans
+from lapse.llm.arrays import summed_array
+from lapse.llm.hashing import LOWER, slices, span_hashes, word_hashes, word_spans
 from lapse.sources.sinks import read_table
 
-#: Frequent function words of the languages expected, English, German, French and Spanish.
-FUNCTION_WORDS = (
-    "the of and to in is that it was for on are with as be at by this from or an "
-    "der die und das den zu von mit sich des auf ist im nicht ein eine als auch "
-    "le la les de et des en un une du est pour que qui dans par sur pas au avec "
-    "el los las y del se por con para una su al lo como más"
-)
+#: Length of the table of hashed word counts, as a power of two.
+COUNT_BITS = 20
+#: Function words are so many times as frequent in the corpus as the rarer words of
+#: the same text. That holds in every language, however small its part of the corpus.
+FUNCTION_WORD = 8
 #: Documents below this quality are dropped: rather a bad text too many than a good one lost.
 AT_LEAST = 0.2
 #: Buckets of hashed letter triples; one more feature counts words that follow themselves.
@@ -49,23 +48,46 @@ def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return total[bounds[1:]] - total[bounds[:-1]]
 
 
-def votes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """One row per text, one column per labeller: 2 good, 1 bad, 0 no opinion."""
+def _slots(words: np.ndarray) -> np.ndarray:
+    return (words >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+
+
+def _count_words(batch: pa.RecordBatch, total: np.ndarray) -> None:
+    for _, data, offsets in slices(batch["text"]):
+        np.add.at(total, _slots(word_hashes(data, offsets)[0]), 1)
+
+
+def function_word_shares(counts: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Share of function words in each text, from how often the corpus has each of its words.
+
+    A text whose rarer words are hardly known to the corpus can't be judged if
+    it seems to have few; its share is at least 0.2, which is neither good nor bad.
+    """
+    n_words = np.diff(first)
+    if not len(counts):
+        return np.zeros(len(n_words))
+    ordered = counts[np.lexsort((counts, np.repeat(np.arange(len(n_words)), n_words)))]
+    rarer = ordered[np.minimum(first[:-1] + n_words // 4, len(counts) - 1)]
+    shares = _sums(counts >= FUNCTION_WORD * np.repeat(rarer, n_words), first) / np.maximum(n_words, 1)
+    return np.where(rarer < FUNCTION_WORD, np.maximum(shares, 0.2), shares)
+
+
+def votes(data: np.ndarray, offsets: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
+    """One row per text, one column per labeller: 2 good, 1 bad, 0 no opinion.
+
+    ``word_counts`` are the hashed counts of the corpus's words.
+    """
     starts, ends, first = word_spans(data, offsets)
     words = span_hashes(LOWER[data], starts, ends)
-    known = np.frombuffer(FUNCTION_WORDS.encode(), np.uint8)
-    s, e, _ = word_spans(known, np.array([0, len(known)]))
-    known = np.unique(span_hashes(known, s, e))
     n_words, n_bytes = np.diff(first), np.diff(offsets)
     again = np.append(False, words[1:] == words[:-1]) if len(words) else np.zeros(0, bool)
     again[first[:-1][n_words > 0]] = False
-    common = known[np.minimum(np.searchsorted(known, words), len(known) - 1)] == words
     share = lambda part, whole: part / np.maximum(whole, 1)
     shares = [  # (share, bad from, good up to); a share that speaks for a text is taken negative
         (share(_sums(_SYMBOL[data], offsets), n_words), 0.25, 0.05),
         (share(_sums(_UPPER[data], offsets), _sums(_LETTER[data], offsets)), 0.4, 0.2),
         (share(_sums(again, first), n_words), 0.3, 0.05),
-        (-share(_sums(common, first), n_words), -0.04, -0.12),
+        (-function_word_shares(word_counts[_slots(words)], first), -0.1, -0.3),
         (share(_sums(_SYMBOL[data[ends - 1]], first), n_words), 0.2, 0.05),
         (-share(_sums(_END[data], offsets), n_words), -0.02, -0.05),
     ]
@@ -104,11 +126,14 @@ def posterior(patterns: np.ndarray, shares: np.ndarray, flagged: np.ndarray) ->
     return _class_chances(patterns, shares, flagged)[:, 0]
 
 
-def _vote_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, data, offsets in slices(batch["text"]):
-            codes, counts = np.unique(votes(data, offsets) @ 3 ** np.arange(N_LABELLERS), return_counts=True)
-            yield pa.record_batch([pa.array(codes), pa.array(counts)], names=["votes", "docs"])
+def _vote_codes(word_counts: np.ndarray):
+    def vote_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in slices(batch["text"]):
+                codes, counts = np.unique(votes(data, offsets, word_counts) @ 3 ** np.arange(N_LABELLERS), return_counts=True)
+                yield pa.record_batch([pa.array(codes), pa.array(counts)], names=["votes", "docs"])
+
+    return vote_codes
 
 
 def _triples(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,17 +148,21 @@ def _triples(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return ((code * np.uint32(2654435761)) >> np.uint32(18)).astype(np.int64), _sums(again, first) / (np.diff(first) + 3)
 
 
-def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _examples(word_counts: np.ndarray):
     """Feature numbers and shares of sampled texts, with their votes."""
-    for batch in batches:
-        for _, data, offsets in slices(batch["text"]):
-            codes, repeats = _triples(data, offsets)
-            pattern = votes(data, offsets) @ 3 ** np.arange(N_LABELLERS)
-            for k in np.flatnonzero(np.diff(offsets)):
-                numbers, counts = np.unique(codes[offsets[k] : offsets[k + 1]], return_counts=True)
-                shares = np.append(counts / (offsets[k + 1] - offsets[k] + SHORT), repeats[k])
-                row = (pattern[k], np.append(numbers, FEATURES).astype(np.int32).tobytes(), shares.astype(np.float32).tobytes())
-                yield pa.record_batch([pa.array([x]) for x in row], names=["votes", "numbers", "shares"])
+
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in slices(batch["text"]):
+                codes, repeats = _triples(data, offsets)
+                pattern = votes(data, offsets, word_counts) @ 3 ** np.arange(N_LABELLERS)
+                for k in np.flatnonzero(np.diff(offsets)):
+                    numbers, counts = np.unique(codes[offsets[k] : offsets[k + 1]], return_counts=True)
+                    shares = np.append(counts / (offsets[k + 1] - offsets[k] + SHORT), repeats[k])
+                    row = (pattern[k], np.append(numbers, FEATURES).astype(np.int32).tobytes(), shares.astype(np.float32).tobytes())
+                    yield pa.record_batch([pa.array([x]) for x in row], names=["votes", "numbers", "shares"])
+
+    return examples
 
 
 def fit_linear(examples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, steps: int = 150, decay: float = 0.01) -> tuple[np.ndarray, float]:
@@ -179,14 +208,15 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     repeated rows are scored each.
     """
     plain = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    counted = plain.select("text").mapInArrow(_vote_codes, "votes long, docs long").groupBy("votes").agg(F.sum("docs").alias("docs")).collect()
+    word_counts = summed_array(plain.select("text"), _count_words, 1 << COUNT_BITS).astype(np.float32)
+    counted = plain.select("text").mapInArrow(_vote_codes(word_counts), "votes long, docs long").groupBy("votes").agg(F.sum("docs").alias("docs")).collect()
     codes, counts = (np.array([r[c] for r in counted], dtype=np.int64) for c in ("votes", "docs"))
     decode = lambda codes: codes[:, None] // 3 ** np.arange(N_LABELLERS) % 3
     shares, flagged = labeller_accuracies(decode(codes), counts)
 
     share = min(1.0, sample / max(1, counts.sum()))
     chosen = plain.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = chosen.select("text").mapInArrow(_examples, "votes long, numbers binary, shares binary").collect()
+    rows = chosen.select("text").mapInArrow(_examples(word_counts), "votes long, numbers binary, shares binary").collect()
     weights, bias = np.zeros(FEATURES + 1), 0.0
     if rows:
         labels = posterior(decode(np.array([r["votes"] for r in rows])), shares, flagged)

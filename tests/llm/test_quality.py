@@ -1,5 +1,8 @@
 """Quality learnt without labels, held against labelled documents."""
 
+import random
+from itertools import product
+
 from lapse.llm.quality import document_quality, good_documents, score_quality
 
 
@@ -18,3 +21,16 @@ def test_odd_rows_and_columns_of_the_same_name(spark):
     assert scored.count() == 6 and good_documents(df).schema == df.schema
     assert good_documents(df).where("quality = 'q'").count() <= 6
     assert score_quality(df.limit(0)).count() == 0
+
+
+def test_clean_text_in_a_rare_language_is_kept(spark, sf001):
+    # Made up for the test: Polish function words between invented nouns and verbs.
+    draw = random.Random(5)
+    common = "w i na z się nie do to że jest o od po jak".split()
+    parts = (("kro", "pta", "szy", "mle", "dro"), ("wi", "cza", "ko", "ga"), ("ra", "lo", "dzi", "pu", "me", "ty"), ("ek", "nia", "ły", "ść", "mi"))
+    content = ["".join(p) for p in product(*parts)]
+    sentence = lambda: " ".join(draw.choice(common if draw.random() < 0.4 else content) for _ in range(12)).capitalize() + "."
+    polish = [(-k, " ".join(sentence() for _ in range(20))) for k in range(1, 31)]
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+    kept = good_documents(docs.unionByName(spark.createDataFrame(polish, docs.schema)))
+    assert kept.where("doc_id < 0").count() == len(polish)
