@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from lapse.llm.arrays import summed_array
 from lapse.llm.hashing import LOWER, slices
@@ -27,8 +27,6 @@ GRAMS = 1 << 15
 STRETCH = 48
 #: Log-likelihood that a further language must add, per doubling of the text.
 PENALTY = 6.0
-#: Most languages found in one document.
-MOST = 4
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
@@ -81,7 +79,10 @@ def mixtures(data: np.ndarray, offsets: np.ndarray, logs: np.ndarray) -> np.ndar
     rank = np.argsort(np.argsort(-best, axis=1, kind="stable"), axis=1)
     penalty = PENALTY * np.log2(1 + np.diff(offsets))
     chosen, value = None, None
-    for n in range(1, min(MOST, len(logs)) + 1):
+    for n in range(1, len(logs) + 1):
+        # No likelihood is above 1, so from here on the penalty outweighs any gain.
+        if value is not None and (value >= -penalty * (n - 1)).all():
+            break
         shares, fit = _shares(chances, first, (rank < n).astype(float))
         fit = fit - penalty * (n - 1)
         better = np.ones(len(first), bool) if value is None else fit > value
@@ -95,28 +96,39 @@ def _predict(langs: list[str], logs: np.ndarray):
         for batch in batches:
             text = batch["__text"]
             spelt = pc.fill_null(pc.match_substring_regex(text, r"\p{L}"), False).to_numpy(zero_copy_only=False) & bool(langs)
-            pred, score = np.full(batch.num_rows, "und", dtype=object), np.zeros(batch.num_rows)
+            numbers, parts, held = [np.zeros(0, np.int64)], [np.zeros(0)], np.zeros(batch.num_rows + 1, np.int32)
             places = np.flatnonzero(spelt)
             for first, data, offsets in slices(text.filter(pa.array(spelt))):
                 shares, at = mixtures(data, offsets, logs), places[first : first + len(offsets) - 1]
-                pred[at], score[at] = np.array(langs, dtype=object)[shares.argmax(axis=1)], np.clip(shares.max(axis=1), 0, 1)
-            new = {"__lang": pa.array(pred, pa.string()), "__score": pa.array(score)}
-            names = [*batch.schema.names, *new]
-            yield pa.record_batch([new[n] if n in new else batch[n] for n in names], names=names)
+                order = np.argsort(-shares, axis=1, kind="stable")
+                shares = np.take_along_axis(shares, order, axis=1)
+                held[at + 1] = (shares > 0).sum(axis=1)
+                numbers.append(order[shares > 0])
+                parts.append(np.clip(shares[shares > 0], 0, 1))
+            found = pa.array(langs, pa.string()).take(pa.array(np.concatenate(numbers)))
+            found = pa.StructArray.from_arrays([found, pa.array(np.concatenate(parts))], names=["lang", "share"])
+            found = pa.ListArray.from_arrays(pa.array(np.cumsum(held, dtype=np.int32)), found)
+            yield pa.record_batch([*batch.columns, found], names=[*batch.schema.names, "__languages"])
 
     return predict
 
 
 def predict_languages(docs: DataFrame, langs: list[str], logs: np.ndarray, text_col: str = "text") -> DataFrame:
-    """``docs`` with lang_pred, the language with the largest share, and score, that share.
+    """``docs`` with languages, all languages of the text and their shares (lang,
+    share), largest first; lang_pred, the first of them; and score, its share.
 
-    Null texts and texts without a letter have the language ``und`` and score
-    0. Columns of ``docs`` with these names are replaced.
+    Null texts and texts without a letter have no languages, the lang_pred
+    ``und`` and score 0. Columns of ``docs`` with these names are replaced.
     """
-    names = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    names = [c for c in docs.columns if c not in ("languages", "lang_pred", "score")]
     work = docs.select(*names, F.col(text_col).alias("__text"))
-    schema = StructType([*work.schema, StructField("__lang", StringType()), StructField("__score", DoubleType())])
-    return work.mapInArrow(_predict(langs, logs), schema).select(*names, F.col("__lang").alias("lang_pred"), F.col("__score").alias("score"))
+    share = StructType([StructField("lang", StringType()), StructField("share", DoubleType())])
+    schema = StructType([*work.schema, StructField("__languages", ArrayType(share))])
+    first = F.get("__languages", F.lit(0))
+    return work.mapInArrow(_predict(langs, logs), schema).select(
+        *names, F.col("__languages").alias("languages"),
+        F.coalesce(first["lang"], F.lit("und")).alias("lang_pred"), F.coalesce(first["share"], F.lit(0.0)).alias("score"),
+    )
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

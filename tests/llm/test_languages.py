@@ -23,3 +23,14 @@ def test_mixed_and_odd_texts(spark):
     assert [r["lang_pred"] for r in out][:6] == ["en", "de", "de", "und", "und", "und"]
     assert 0.6 < out[0]["score"] < 0.9 and out[1]["score"] > 0.99
     assert learn_languages(examples.limit(0))[0] == [] and predict_languages(df.limit(0), langs, logs).count() == 0
+
+
+def test_all_languages_of_a_text_are_found_with_their_shares(spark):
+    # Made up for the test: six languages, each with letters of its own.
+    letters = {"a": "abcd", "b": "efgh", "c": "ijkl", "d": "mnop", "e": "qrst", "f": "uvwx"}
+    text = {lang: " ".join(x + y + z for x in s for y in s for z in s) * 8 for lang, s in letters.items()}
+    langs, logs = learn_languages(spark.createDataFrame([(t, lang) for lang, t in text.items()], "text string, lang string"))
+    df = spark.createDataFrame([(1, "".join(text.values())), (2, text["a"] * 2 + text["b"]), (3, text["c"]), (4, "12")], "doc_id long, text string")
+    six, two, one, none = ({x["lang"]: x["share"] for x in r["languages"]} for r in predict_languages(df, langs, logs).orderBy("doc_id").collect())
+    assert set(six) == set(letters) and all(abs(share - 1 / 6) < 0.02 for share in six.values())
+    assert list(two) == ["a", "b"] and abs(two["a"] - 2 / 3) < 0.02 and list(one) == ["c"] and none == {}
