@@ -15,7 +15,7 @@ from lapse.llm.packing import pack_documents, tokenizer_file
 from lapse.llm.quality import good_documents
 from lapse.llm.repeated_lines import drop_repeated_lines
 from lapse.session import run_dir
-from lapse.sources.sinks import read_table, write_table
+from lapse.sources.sinks import ROW_KEY, read_table, with_row_keys, write_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,9 +30,16 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    kept = similar_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each group of near-duplicates, that with the smallest id.
+
+    Rows are told apart by their texts alone: those without an id, or with the
+    id of another text, are kept like any other.
+    """
+    rows = with_row_keys(docs, "near-duplicates")
+    groups = similar_groups(rows, ROW_KEY).join(rows.select(ROW_KEY, "doc_id"), ROW_KEY)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select(f"first.{ROW_KEY}")
+    return rows.join(kept, ROW_KEY, "left_semi").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

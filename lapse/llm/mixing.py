@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lapse.llm.hashing import mix, slices, word_spans
 from lapse.session import run_dir
-from lapse.sources.sinks import read_table, write_table
+from lapse.sources.sinks import ROW_KEY, read_table, with_row_keys, write_table
 
 WEIGHTS = (5.0, 2.0, 1.0)
 #: Documents per run of offsets, and slots per output shard.
@@ -71,7 +71,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts = [np.diff(word_spans(data, offsets)[2]) for _, data, offsets in slices(batch["text"])]
         sizes = pa.array(np.concatenate([np.zeros(0, np.int64), *counts]), pa.int64())
-        yield pa.record_batch([batch["id"], batch["source"], sizes], names=["id", "source", "size"])
+        yield pa.record_batch([batch["id"], batch["key"], batch["source"], sizes], names=["id", "key", "source", "size"])
 
 
 def _shard_counts(shards: int, seed: int):
@@ -105,20 +105,22 @@ def _slot_blocks(seed: int):
 def mix_sources(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
     share: float = 1.5, weights: tuple[float, ...] = WEIGHTS, most: float = 2.0, block_words: int = 64, seed: int = 1,
+    key_col: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The documents with their sources' targets, and the spans that the mix takes.
 
-    Documents: id, source, size (words between ASCII white space), source_no,
+    Documents: id, key, source, size (words between ASCII white space), source_no,
     source_size, target, offset. Spans: source_no, offset (which name the
-    document), id, start and n_words (in the document), epoch (0 for the first
+    document), id, key, start and n_words (in the document), epoch (0 for the first
     use), shard and slot (its place in the mix). A source takes its target to
     within half a block. Null and empty texts have size 0 and no spans.
-    Repeated rows count each. Equal input and seed give equal results.
+    Repeated rows count each; key is the value of ``key_col``, a whole number
+    that tells them apart, or else the id. Equal input and seed give equal results.
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "mixing")
-    sized = docs.select(F.col(id_col).cast("long").alias("id"), F.col(source_col).cast("string").alias("source"), F.col(text_col).alias("text"))
-    sized = write_table(sized.mapInArrow(_word_counts, "id long, source string, size long"), f"{folder}/sizes")
+    sized = docs.select(F.col(id_col).cast("long").alias("id"), F.col(key_col or id_col).cast("long").alias("key"), F.col(source_col).cast("string").alias("source"), F.col(text_col).alias("text"))
+    sized = write_table(sized.mapInArrow(_word_counts, "id long, key long, source string, size long"), f"{folder}/sizes")
 
     totals = {r["source"]: (r["size"], r["docs"]) for r in sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("docs")).collect()}
     targets = source_targets({s: size for s, (size, _) in totals.items()}, share, weights, most)
@@ -132,11 +134,11 @@ def mix_sources(
 
     # Offsets of the documents in their source: running sums in runs of bounded size, and over the runs.
     runs = sum(n for _, n in totals.values()) // RUN_DOCS + 1
-    sized = sized.withColumn("run", F.expr(f"pmod(xxhash64(id), {runs})"))
+    sized = sized.withColumn("run", F.expr(f"pmod(xxhash64(coalesce(id, key)), {runs})"))
     before = sized.groupBy("source", "run").agg(F.sum("size").alias("n")).select(
         "source", "run", (F.sum("n").over(Window.partitionBy("source").orderBy("run")) - F.col("n")).alias("before")
     )
-    inside = F.sum("size").over(Window.partitionBy("source", "run").orderBy("id", "size").rowsBetween(Window.unboundedPreceding, -1))
+    inside = F.sum("size").over(Window.partitionBy("source", "run").orderBy("id", "size", "key").rowsBetween(Window.unboundedPreceding, -1))
     same = lambda a, b: a["source"].eqNullSafe(b["source"])
     sized = sized.withColumn("inside", F.coalesce(inside, F.lit(0)))
     sized = sized.join(F.broadcast(sources.drop("blocks", "slots")), same(sized, sources)).drop(sources["source"])
@@ -152,11 +154,11 @@ def mix_sources(
         .mapInArrow(_slot_blocks(seed), "source_no long, block long, epoch long, shard long, slot long")
     )
     covered = placed.where("size > 0").select(
-        "source_no", "offset", "id", "size", F.explode(F.expr(f"sequence(offset div {block_words}, (offset + size - 1) div {block_words})")).alias("block")
+        "source_no", "offset", "id", "key", "size", F.explode(F.expr(f"sequence(offset div {block_words}, (offset + size - 1) div {block_words})")).alias("block")
     )
     start, end = f"greatest(block * {block_words}, offset)", f"least((block + 1) * {block_words}, offset + size)"
     spans = covered.join(slots, ["source_no", "block"]).selectExpr(
-        "source_no", "offset", "id", f"{start} - offset start", f"{end} - {start} n_words", "epoch", "shard", "slot"
+        "source_no", "offset", "id", "key", f"{start} - offset start", f"{end} - {start} n_words", "epoch", "shard", "slot"
     )
     return placed, spans
 
@@ -186,15 +188,16 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     A document has a row for each use of its source, with the words taken
     then: the whole text as it is, or the runs taken from it, a line each.
-    Documents of which nothing is taken have none. Of rows with one id, one is
-    taken to stand for all.
+    Documents of which nothing is taken have none. Each row is a document of its
+    own, also without an id or with the id of another.
     """
-    docs = docs.dropDuplicates([id_col])
-    _, spans = mix_sources(docs, id_col, text_col, **options)
-    taken = spans.groupBy("id", "epoch").agg(F.collect_list(F.struct("start", "n_words")).alias("__spans")).drop("epoch")
-    joined = docs.withColumnRenamed(text_col, "__text").join(taken.withColumnRenamed("id", "__id"), F.col(id_col).cast("long") == F.col("__id"))
+    names = docs.columns
+    docs = with_row_keys(docs, "mixing")
+    _, spans = mix_sources(docs, id_col, text_col, key_col=ROW_KEY, **options)
+    taken = spans.groupBy("key", "epoch").agg(F.collect_list(F.struct("start", "n_words")).alias("__spans")).drop("epoch")
+    joined = docs.withColumnRenamed(text_col, "__text").join(taken.withColumnRenamed("key", ROW_KEY), ROW_KEY)
     cut = joined.mapInArrow(_cut, joined.schema)
-    return cut.select(*(F.col("__text").alias(c) if c == text_col else F.col(c) for c in docs.columns))
+    return cut.select(*(F.col("__text").alias(c) if c == text_col else F.col(c) for c in names))
 
 
 def documents_in_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,6 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapse.session import run_dir
+
+#: Column that tells the rows of a table apart, whatever they hold.
+ROW_KEY = "__row"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A Parquet table ``name`` from a folder of ``<name>.parquet`` tables."""
@@ -35,6 +40,11 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
     return df.sparkSession.read.parquet(path)
 
 
+def with_row_keys(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with a unique number per row, stored so that each read finds the same."""
+    return write_table(df.withColumn(ROW_KEY, F.monotonically_increasing_id()), f"{run_dir(df.sparkSession, name)}/rows")
+
+
 def write_report(df: DataFrame, path: str) -> None:
     """Write a small report table as JSON lines (one file)."""
     df.coalesce(1).write.mode("errorifexists").json(path)
