@@ -13,4 +13,7 @@ its end, a job that applies it to the tables of a folder:
   packing           pack token sequences with little padding
   web_archive       write and read WARC archives
   fingerprints      signatures of content words behind common words
+  hard_negatives    rows of other labels that score close to a positive
+  toxicity          toxic texts by a lexicon learnt from labels, misspellings included
+  vector_codes      short codes for vectors by codebooks of their parts
 """
