@@ -5,16 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapse.functions.time import days_between, utc_date
-from lapse.operators.skew import hot_key_salts, salted_join
+from lapse.functions.time import days_between
+from lapse.operators.ordered import last_known
 
 HORIZON_DAYS = 30
 
 
-def next_purchase(
-    events: DataFrame, requests: DataFrame, keys: list[str], salts: DataFrame | None = None,
-    requests_per_salt: int | None = None,
-) -> DataFrame:
+def next_purchase(events: DataFrame, requests: DataFrame, keys: list[str]) -> DataFrame:
     """Per request: the first purchase strictly after ``as_of_ts`` and days to it.
 
     ``requests`` has ``user_id``, ``as_of_ts`` and its own ``keys``; each row
@@ -22,44 +19,21 @@ def next_purchase(
     the exact request time does not count. Both outputs are null with no
     later purchase.
 
-    The answer is the earlier of two candidates, so that a request never
-    meets all of its user's purchases:
-
-    * same day: purchases on the request's UTC day after the request time
-      (an equi-join on user and day, salted for hot users);
-    * later days: the first purchase of each later purchase day, from a
-      per-(user, day) minimum table that has at most one row per calendar
-      day and user, whatever the purchase volume.
+    Purchases and requests are sorted together from late to early, and each
+    request takes the purchase passed last. The cost is that of a sort, also
+    for users with many purchases and requests on one day.
     """
-    group = list(dict.fromkeys(keys + ["user_id", "as_of_ts"]))
-    purchases = events.filter((F.col("is_purchase") == 1) & F.col("event_ts").isNotNull()).select(
-        "event_id", "user_id", F.col("event_ts").alias("purchase_ts"), utc_date(F.col("event_ts")).alias("p_day")
-    )
-    asked = requests.select(*group).withColumn("r_day", utc_date(F.col("as_of_ts")))
-    same_day = salted_join(
-        asked,
-        purchases,
-        lambda a, e: (F.col("e.p_day") == F.col("a.r_day")) & (F.col("e.purchase_ts") > F.col("a.as_of_ts")),
-        salts,
-        how="left",
-    ).groupBy(*group).agg(F.min("purchase_ts").alias("_same_day"))
-    first_per_day = purchases.groupBy("user_id", "p_day").agg(F.min("purchase_ts").alias("day_first"))
-    # A user with very many requests is split over tasks by request; its
-    # per-day rows (one per calendar day) are copied to each part.
-    keyed = asked.withColumn("_rk", F.xxhash64(*[F.col(c) for c in group]))
-    request_salts = hot_key_salts(keyed, "user_id", requests_per_salt)
-    later = salted_join(
-        first_per_day,
-        keyed,
-        lambda d, r: F.col("a.p_day") > F.col("e.r_day"),
-        request_salts,
-        salt_by="_rk",
-        how="right",
-    ).groupBy(*group).agg(F.min("day_first").alias("_later"))
-    out = same_day.join(later, group).withColumn("next_purchase_ts", F.least("_same_day", "_later"))
-    return out.select(*group, "next_purchase_ts").withColumn(
-        "days_to_next", days_between(F.col("next_purchase_ts"), F.col("as_of_ts"))
+    group = list(dict.fromkeys([*keys, "user_id", "as_of_ts"]))
+    own = [c for c in group if c != "user_id"]
+    # Time runs backwards; at one instant, requests come before purchases.
+    back = lambda c: (-F.unix_micros(c)).alias("_back")
+    purchases = events.where("is_purchase = 1 and event_ts is not null and user_id is not null").select(
+        "user_id", back("event_ts"), F.lit(1).alias("_bought"), F.col("event_ts").alias("next_purchase_ts"), *(F.lit(None).cast(requests.schema[c].dataType).alias(c) for c in own)
     )
+    asked = requests.select("user_id", back("as_of_ts"), F.lit(0).alias("_bought"), F.lit(None).cast("timestamp").alias("next_purchase_ts"), *own)
+    # A request without a time sorts before every purchase and finds none.
+    found = last_known(purchases.unionByName(asked), ["user_id"], ["_back", "_bought"], "next_purchase_ts").where("_bought = 0")
+    return found.select(*group, "next_purchase_ts").withColumn("days_to_next", days_between(F.col("next_purchase_ts"), F.col("as_of_ts")))
 
 
 def churn_label(df: DataFrame, horizon_days: float = HORIZON_DAYS) -> DataFrame:

@@ -1,11 +1,9 @@
 """Feature-view retrieval: point-in-time lookups and the newest row per user.
 
 The view source holds per-user snapshot rows timed by ``event_ts`` with a
-90-day time-to-live. Point-in-time retrieval is a backward as-of join within
-the TTL, planned as an equi-join on (user, TTL-wide time bucket): a request
-at time t can only match snapshots in its own bucket or the one before, so a
-request meets at most the snapshots of 180 days of its user, never the
-user's whole history.
+90-day time-to-live. Point-in-time retrieval sorts requests and snapshots
+together by user and time and carries the newest snapshot along, so its cost
+is that of a sort, however many requests and snapshots a user has.
 """
 
 from __future__ import annotations
@@ -14,14 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapse.functions.time import MICROS_PER_DAY
+from lapse.operators.ordered import last_known
 from lapse.sources.snapshots import VIEW_COLUMNS, VIEW_TTL_DAYS
 
 VALUE_COLUMNS = ["orders_30d", "avg_order_value", "last_order_ts"]
 
 
-def _newest(prefix: str = "") -> F.Column:
+def _newest() -> F.Column:
     """Greatest (event_ts, created_ts), then the row's values, as one struct."""
-    return F.max(F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in ["event_ts", "created_ts", *VALUE_COLUMNS]]))
+    return F.max(F.struct("event_ts", "created_ts", *VALUE_COLUMNS))
 
 
 def point_in_time_features(requests: DataFrame, snapshots: DataFrame, ttl_days: int = VIEW_TTL_DAYS) -> DataFrame:
@@ -31,28 +30,21 @@ def point_in_time_features(requests: DataFrame, snapshots: DataFrame, ttl_days:
     candidate, or with a null time, get null features; ``feature_ts`` is the
     chosen snapshot's event_ts.
     """
-    ttl_us = ttl_days * MICROS_PER_DAY
-    bucket = F.floor(F.unix_micros(F.col("as_of_ts")) / F.lit(ttl_us))
-    probes = requests.select(
-        "request_id", "user_id", "as_of_ts", F.explode(F.array(bucket, bucket - 1)).alias("_bucket")
-    )
-    snaps = snapshots.select(
-        F.col("user_id").alias("s_user"),
-        F.floor(F.unix_micros(F.col("event_ts")) / F.lit(ttl_us)).alias("s_bucket"),
-        *[F.col(c).alias(f"s_{c}") for c in ["event_ts", "created_ts", *VALUE_COLUMNS]],
-    )
-    t = F.unix_micros(F.col("as_of_ts"))
-    e = F.unix_micros(F.col("s_event_ts"))
-    cond = (
-        (F.col("user_id") == F.col("s_user"))
-        & (F.col("_bucket") == F.col("s_bucket"))
-        & (e <= t)
-        & (e >= t - F.lit(ttl_us))
-    )
-    best = probes.join(snaps, cond, "left").groupBy("request_id", "user_id", "as_of_ts").agg(_newest("s_").alias("b"))
-    return best.select(
-        "request_id", "user_id", "as_of_ts", F.col("b.event_ts").alias("feature_ts"),
-        *[F.col(f"b.{c}").alias(c) for c in VALUE_COLUMNS],
+    columns = ["event_ts", "created_ts", *VALUE_COLUMNS]
+    none = F.lit(None)
+    # At one instant, snapshots come before requests, which may use them.
+    timeline = snapshots.where("user_id is not null and event_ts is not null").select(
+        "user_id", F.col("event_ts").alias("_at"), F.lit(0).alias("_asks"), F.col("created_ts").alias("_written"),
+        F.struct(*columns).alias("_newest"), none.cast(requests.schema["request_id"].dataType).alias("request_id"),
+    ).unionByName(requests.select(
+        "user_id", F.col("as_of_ts").alias("_at"), F.lit(1).alias("_asks"), none.cast("timestamp").alias("_written"),
+        none.cast(snapshots.select(F.struct(*columns).alias("s")).schema["s"].dataType).alias("_newest"), "request_id",
+    ))
+    found = last_known(timeline, ["user_id"], ["_at", "_asks", "_written"], "_newest").where("_asks = 1")
+    alive = F.unix_micros("_newest.event_ts") >= F.unix_micros("_at") - F.lit(ttl_days * MICROS_PER_DAY)
+    kept = lambda c: F.when(alive, F.col(f"_newest.{c}"))
+    return found.select(
+        "request_id", "user_id", F.col("_at").alias("as_of_ts"), kept("event_ts").alias("feature_ts"), *(kept(c).alias(c) for c in VALUE_COLUMNS)
     )
 
 

@@ -301,7 +301,7 @@ def requests_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = next_purchase_op(events_of(spark, data_dir), requests_of(spark, data_dir), ["request_id"], _salts(spark, data_dir))
+    out = next_purchase_op(events_of(spark, data_dir), requests_of(spark, data_dir), ["request_id"])
     return out.select("request_id", "user_id", "as_of_ts", "next_purchase_ts", "days_to_next")
 
 

@@ -22,10 +22,9 @@ from lapse.operators import splits as sp
 from lapse.operators.features import PENULTIMATE_STRICT, build_user_features
 from lapse.operators.labels import HORIZON_DAYS, churn_label
 from lapse.operators.labels import next_purchase as next_purchase_op
-from lapse.operators.skew import hot_key_salts
 from lapse.plans.features_jobs import feature_table
 from lapse.session import run_dir, shared_dir
-from lapse.sources.events import conform_events, scan_events
+from lapse.sources.events import scan_events
 from lapse.sources.sinks import read_table, table_version, write_report, write_table
 
 KEYS = ["user_id", "as_of_ts"]
@@ -41,8 +40,7 @@ def build_training_set(raw_events: DataFrame, horizon_days: float = HORIZON_DAYS
         features, _ = build_user_features(raw_events, PENULTIMATE_STRICT)
     features = features.filter(F.col("as_of_ts").isNotNull())
     events = scan_events(raw_events)
-    salts = hot_key_salts(conform_events(raw_events).filter(F.col("event_ts").isNotNull()))
-    following = next_purchase_op(events, features.select(*KEYS), KEYS, salts)
+    following = next_purchase_op(events, features.select(*KEYS), KEYS)
     labelled = churn_label(features.join(following, KEYS, "left"), horizon_days).checkpoint(eager=True)
     chosen = sel.choose_features(labelled)
     if not chosen:

@@ -16,19 +16,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from lapse.operators.views import latest_feature_snapshot
 from lapse.sources.snapshots import VIEW_COLUMNS
+from lapse.sources.versions import log_entries
 
 LOG_SCHEMA = "batch_id long, version string"
 
 
 def applied_batches(spark: SparkSession, table_dir: str) -> DataFrame:
-    try:
-        return spark.read.schema(LOG_SCHEMA).json(f"{table_dir}/_log")
-    except AnalysisException:
-        return spark.createDataFrame([], LOG_SCHEMA)
+    return log_entries(spark, f"{table_dir}/_log", LOG_SCHEMA)
 
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:

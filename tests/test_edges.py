@@ -114,17 +114,15 @@ def test_later_events_leave_strict_windows_unchanged(spark, edge):
     assert again == strict
 
 
-def test_split_requests_give_the_same_next_purchase(spark, edge):
+def test_requests_find_purchases_in_other_ranges(spark, edge, many_ranges):
     events, *_ = edge
     # Made-up requests: several per user, some on purchase days and at purchase instants.
     times = [T - dt.timedelta(days=40), T - dt.timedelta(days=1), T, T + dt.timedelta(hours=1), T + dt.timedelta(days=30)]
     rows = [(i * 10 + j, u, t) for i, u in enumerate([1, 2, 3, 4, 5]) for j, t in enumerate(times)]
     requests = spark.createDataFrame(rows, "request_id long, user_id long, as_of_ts timestamp")
-    salts = hot_key_salts(events, "user_id", rows_per_salt=1)
-    plain = next_purchase(events, requests, ["request_id"])
-    split = next_purchase(events, requests, ["request_id"], salts, requests_per_salt=1)
-    assert sorted(split.collect()) == sorted(plain.collect())
-    got = {r["request_id"]: r["next_purchase_ts"] for r in plain.collect()}
+    rows = next_purchase(events, requests, ["request_id"]).collect()
+    got = {r["request_id"]: r["next_purchase_ts"] for r in rows}
+    assert len(rows) == len(got) == 25
     assert got[2] == T + dt.timedelta(days=30) and got[4] is None and got[3] == T + dt.timedelta(days=30)
     assert got[10] == T + dt.timedelta(days=31) and got[20] is None
     assert got[30] == T - dt.timedelta(days=2) and got[32] is None and got[40] is None
