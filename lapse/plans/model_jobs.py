@@ -27,11 +27,13 @@ from lapse.operators import models as mdl
 from lapse.operators import preprocess as prep
 from lapse.operators import selection as sel
 from lapse.operators import splits as sp
+from lapse.operators.calibrated import CalibratedModel, with_isotonic_map
 from lapse.operators.features import LAST_STRICT
 from lapse.plans import training_jobs as tj
 from lapse.plans.features_jobs import feature_table
-from lapse.session import run_dir
+from lapse.session import run_dir, shared_dir
 from lapse.sources.sinks import table_version, write_report, write_table
+from lapse.sources.versions import current_version, publish, replace_table, stored_table
 
 KEYS = ["user_id", "as_of_ts"]
 TS_CV_FEATURES = ("avg_amount_7d", "avg_amount_30d", "pct_active_60d", "orders_30d", "avg_order_value")
@@ -145,115 +147,153 @@ def persist_and_score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- calibrated model
 
 
-def calibration_inputs(spark: SparkSession, data_dir: str) -> dict:
+def calibration_parts(training: DataFrame, chosen: list[str]) -> dict:
     """Features, fit/calib parts and the zero-fill + scaling fit of the calibrated recipe."""
+    shared_dir(training.sparkSession)
+    projected = [c for c, _ in sel.project_feature_list(training, chosen)]
+    split = sp.temporal_split(training).checkpoint(eager=True)
+    train = split.filter(F.col("split") == sp.TRAIN)
+    screen = sel.low_variance_screen(prep.impute_zero(train, projected), projected).collect()
+    dropped = [r["column_name"] for r in screen if r["dropped"]]
+    used = [c for c in projected if c not in dropped]
+    parts = sp.stratified_split(train).checkpoint(eager=True)
+    fit_rows = parts.filter(F.col("part") == sp.FIT)
+    zeros = {c: 0.0 for c in used}
+    scaler = prep.fit_robust_scale(prep.apply_fill(fit_rows, zeros), used).collect()
+    scale = {r["column_name"]: (r["median"], r["iqr"]) for r in scaler}
+    return {"used": used, "dropped": dropped, "train": train, "fit": fit_rows, "calib": parts.filter(F.col("part") == sp.CALIB),
+            "zeros": zeros, "scale": scale, "validation": split.filter(F.col("split") == sp.VALIDATION)}
+
+
+def fit_classifier(inp: dict, rows: DataFrame) -> PipelineModel:
+    """The classifier of the calibrated recipe, fitted on ``rows``."""
+    params = mdl.relaxed_params(BASELINE, _positives(rows), len(inp["used"]))
+    return mdl.fit_churn_model(rows, inp["used"], inp["zeros"], inp["scale"], params)
+
+
+def fit_cross_validated(inp: dict) -> CalibratedModel:
+    """Five stratified folds of the training rows: per fold a classifier on the
+    other four and a sigmoid on its own scores; outputs are averaged."""
+    folded = sp.global_positions(inp["train"].withColumn("_u", sp.seeded_uniform(42, KEYS)), ["label", "_u", *KEYS])
+    offsets = folded.groupBy("label").agg(F.min("position").alias("_first"))
+    folded = folded.join(F.broadcast(offsets), "label").withColumn(
+        "fold", F.pmod(F.col("position") - F.col("_first"), F.lit(5))
+    ).drop("_first", "_u", "position").checkpoint(eager=True)
+
+    def fit_fold(k: int):
+        def run():
+            model = fit_classifier(inp, folded.filter(F.col("fold") != k))
+            ab = cal.sigmoid_calibration(mdl.score(model, folded.filter(F.col("fold") == k), ["label"]), []).first()
+            return model, (ab["a"], ab["b"])
+        return run
+
+    return CalibratedModel("cv_sigmoid", mdl.fit_in_parallel([fit_fold(k) for k in range(5)]))
+
+
+def fit_calibrated(inp: dict, classifier: PipelineModel) -> tuple[CalibratedModel, int]:
+    """Calibrate ``classifier`` by the rule for the size of the calibration set.
+
+    Returns the calibrated model and the positives in the calibration set.
+    """
+    scores = mdl.score(classifier, inp["calib"], ["label"]).checkpoint(eager=True)
+    # Without any calibration row, there is nothing to choose by.
+    strategy = cal.calibration_strategy(scores, []).first()
+    method, positives = strategy["method"], int(strategy["positives"] or 0)
+    if method == "isotonic":
+        fitted = cal.fit_isotonic(cal.score_histogram(scores, []))
+        return CalibratedModel(method, [(with_isotonic_map(classifier, fitted), None)]), positives
+    if method == "sigmoid":
+        ab = cal.sigmoid_calibration(scores, []).first()
+        return CalibratedModel(method, [(classifier, (ab["a"], ab["b"]))]), positives
+    return fit_cross_validated(inp), positives
+
+
+def require_both_classes(rows: DataFrame) -> None:
+    if rows.select("label").distinct().count() < 2:
+        raise ValueError("the rows to fit on hold a single label class")
+
+
+def calibration_inputs(spark: SparkSession, data_dir: str) -> dict:
+    """The parts of the stored training set, which is built first if need be."""
     def build():
-        training, chosen, _ = tj.training_data(spark, data_dir)
-        projected = [c for c, _ in sel.project_feature_list(training, chosen)]
-        split = tj.split_rows(spark, data_dir).checkpoint(eager=True)
-        train = split.filter(F.col("split") == sp.TRAIN)
-        screen = sel.low_variance_screen(prep.impute_zero(train, projected), projected).collect()
-        dropped = [r["column_name"] for r in screen if r["dropped"]]
-        used = [c for c in projected if c not in dropped]
-        parts = sp.stratified_split(train).checkpoint(eager=True)
-        fit_rows = parts.filter(F.col("part") == sp.FIT)
-        zeros = {c: 0.0 for c in used}
-        scaler = prep.fit_robust_scale(prep.apply_fill(fit_rows, zeros), used).collect()
-        scale = {r["column_name"]: (r["median"], r["iqr"]) for r in scaler}
-        return {"used": used, "dropped": dropped, "train": train, "parts": parts, "zeros": zeros, "scale": scale,
-                "validation": split.filter(F.col("split") == sp.VALIDATION)}
+        path = run_dir(spark, "stored_training_set")
+        tj.training_set(spark, data_dir, path)
+        return calibration_parts(*tj.read_training_set(spark, path))
 
     return _memo(spark, data_dir, "calibration_inputs", build)
 
 
 def classifier_model(spark: SparkSession, data_dir: str) -> dict:
+    """Fit (once) and save the uncalibrated classifier."""
     def build():
         inp = calibration_inputs(spark, data_dir)
-        fit_rows = inp["parts"].filter(F.col("part") == sp.FIT)
-        params = mdl.relaxed_params(BASELINE, _positives(fit_rows), len(inp["used"]))
-        model = mdl.fit_churn_model(fit_rows, inp["used"], inp["zeros"], inp["scale"], params)
+        require_both_classes(inp["fit"])
         out = run_dir(spark, "classifier")
-        model.write().save(f"{out}/pipeline")
-        return {"path": f"{out}/pipeline", "dir": out, "params": params}
+        fit_classifier(inp, inp["fit"]).write().save(f"{out}/pipeline")
+        return {"path": f"{out}/pipeline"}
 
     return _memo(spark, data_dir, "classifier", build)
 
 
+def calibrated_model(spark: SparkSession, data_dir: str, path: str | None = None) -> dict:
+    """Fit the calibrated model of the stored training set (once) and save it.
+
+    With a ``path``, the model there is replaced.
+    """
+    def build():
+        model, positives = fit_calibrated(calibration_inputs(spark, data_dir), PipelineModel.load(classifier_model(spark, data_dir)["path"]))
+        saved = publish(spark, run_dir(spark, "calibrated_model"), model.save)
+        return {"path": saved, "method": model.method, "positives": positives}
+
+    fitted = _memo(spark, data_dir, "calibrated", build)
+    if path:
+        return fitted | {"path": publish(spark, path, CalibratedModel.load(fitted["path"]).save)}
+    return fitted
+
+
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of the held-out calibration rows by the classifier fitted on the rest."""
-    inp = calibration_inputs(spark, data_dir)
     model = PipelineModel.load(classifier_model(spark, data_dir)["path"])
-    calib = inp["parts"].filter(F.col("part") == sp.CALIB)
-    return mdl.score(model, calib, [*KEYS, "label"])
+    return mdl.score(model, calibration_inputs(spark, data_dir)["calib"], [*KEYS, "label"])
 
 
-def cv_calibrated_scores(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
-    """Five stratified folds of the training rows: per fold a classifier on the
-    other four and a sigmoid on its own scores; ``rows`` get the mean output."""
+def cross_validated_calibration(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Scores of the validation rows by five calibrated models, saved as one."""
     inp = calibration_inputs(spark, data_dir)
-    train = inp["train"]
-    folded = sp.global_positions(train.withColumn("_u", sp.seeded_uniform(42, KEYS)), ["label", "_u", *KEYS])
-    offsets = folded.groupBy("label").agg(F.min("position").alias("_first"))
-    folded = folded.join(F.broadcast(offsets), "label").withColumn(
-        "fold", F.pmod(F.col("position") - F.col("_first"), F.lit(5))
-    ).drop("_first", "_u", "position").checkpoint(eager=True)
+    saved = publish(spark, path or run_dir(spark, "cross_validated_calibration"), fit_cross_validated(inp).save)
+    return CalibratedModel.load(saved).transform(inp["validation"]).select(*KEYS, "label", "score")
 
-    def fit_fold(k: int):
-        def run():
-            rest = folded.filter(F.col("fold") != k)
-            held = folded.filter(F.col("fold") == k)
-            params = mdl.relaxed_params(BASELINE, _positives(rest), len(inp["used"]))
-            model = mdl.fit_churn_model(rest, inp["used"], inp["zeros"], inp["scale"], params)
-            ab = cal.sigmoid_calibration(mdl.score(model, held, ["label"]), []).first()
-            return model, ab["a"], ab["b"]
-        return run
 
-    fitted = mdl.fit_in_parallel([fit_fold(k) for k in range(5)])
-    out = run_dir(spark, "cross_validated_calibration")
-    for k, (model, a, b) in enumerate(fitted):
-        model.write().save(f"{out}/fold{k}/pipeline")
-        write_table(spark.createDataFrame([(float(a), float(b))], "a double, b double"), f"{out}/fold{k}/sigmoid")
-    calibrated = None
-    for k, (model, a, b) in enumerate(fitted):
-        s = mdl.score(model, rows, [*KEYS, "label"]).withColumn(
-            f"_c{k}", 1.0 / (1.0 + F.exp(F.lit(a) * F.col("score") + F.lit(b)))
-        ).drop("score")
-        calibrated = s if calibrated is None else calibrated.join(s.select(*KEYS, f"_c{k}"), KEYS)
-    mean = sum(F.col(f"_c{k}") for k in range(5)) / 5.0
-    return calibrated.select(*KEYS, "label", mean.alias("score"))
-
-
-def cross_validated_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = calibration_inputs(spark, data_dir)
-    return cv_calibrated_scores(spark, data_dir, inp["validation"])
+def score_stored_features(spark: SparkSession, model_path: str, features_path: str, path: str) -> DataFrame:
+    """Score a stored feature table with a saved calibrated model, and store the scores at ``path``."""
+    model = CalibratedModel.load(current_version(spark, model_path))
+    scored = model.transform(tj.timed_rows(stored_table(spark, features_path), "as_of_ts"))
+    return replace_table(scored.select(*KEYS, "score", m.predicted(F.col("score")).cast("int").alias("predicted")), path)
+
+
+def score_with_calibrated_model(spark: SparkSession, data_dir: str, model_path: str | None = None, path: str | None = None) -> DataFrame:
+    """Train and calibrate from the stored training set, save the result as one
+    model, then load it and score the stored table of latest features."""
+    out = run_dir(spark, "score_with_calibrated_model")
+    saved = calibrated_model(spark, data_dir, model_path or f"{out}/model")["path"]
+    features = f"{out}/features"
+    replace_table(latest_features(spark, data_dir), features)
+    return score_stored_features(spark, saved, features, path or f"{out}/scores")
 
 
 def calibrate_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classifier, calibration by the rule for the calibration set, one-row report."""
     inp = calibration_inputs(spark, data_dir)
-    model = PipelineModel.load(classifier_model(spark, data_dir)["path"])
-    calib_scores = train_classifier(spark, data_dir).checkpoint(eager=True)
-    strategy = cal.calibration_strategy(calib_scores, []).first()
-    method = strategy["method"]
-    before = mdl.score(model, inp["validation"], [*KEYS, "label"]).checkpoint(eager=True)
     out = run_dir(spark, "calibrate_and_report")
-    if method == "isotonic":
-        fitted = write_table(cal.isotonic_calibration(calib_scores, []), f"{out}/isotonic", mode="overwrite")
-        after = cal.apply_isotonic(before, fitted, []).withColumn("score", F.col("calibrated")).drop("calibrated")
-    elif method == "sigmoid":
-        params = write_table(cal.sigmoid_calibration(calib_scores, []), f"{out}/sigmoid", mode="overwrite")
-        after = cal.apply_sigmoid(before, params, [], out="calibrated").withColumn("score", F.col("calibrated")).drop(
-            "calibrated"
-        )
-    else:
-        after = cv_calibrated_scores(spark, data_dir, inp["validation"])
-    model.write().overwrite().save(f"{out}/classifier")
+    fitted = calibrated_model(spark, data_dir, f"{out}/model")
+    before = mdl.score(PipelineModel.load(classifier_model(spark, data_dir)["path"]), inp["validation"], [*KEYS, "label"]).checkpoint(eager=True)
+    after = CalibratedModel.load(fitted["path"]).transform(inp["validation"]).select(*KEYS, "label", "score").checkpoint(eager=True)
     auc_b, auc_a = m.roc_auc(before, []).first()["auc"], m.roc_auc(after, []).first()["auc"]
     brier_b, brier_a = m.brier_score(before, []).first()["brier"], m.brier_score(after, []).first()["brier"]
     curve = m.calibration_curve(after, []).orderBy("bin").collect()
     report = spark.createDataFrame(
         [(
-            method, int(strategy["positives"]), auc_b, auc_a, brier_b, brier_a, inp["dropped"],
+            fitted["method"], fitted["positives"], auc_b, auc_a, brier_b, brier_a, inp["dropped"],
             ([float(r["prob_true"]) for r in curve], [float(r["prob_pred"]) for r in curve]), inp["used"],
         )],
         "method string, positives_in_calib bigint, auc_before double, auc_after double, brier_before double, "

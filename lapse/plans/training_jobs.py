@@ -8,11 +8,13 @@ once per session and data folder and checkpointed to the shared folder.
 
 from __future__ import annotations
 
+import uuid
 import warnings
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lapse.functions.columns import require_columns
 from lapse.functions.columns import unique_column_names as dedupe_names
 from lapse.functions.columns import with_unique_names
 from lapse.operators import preprocess as prep
@@ -24,8 +26,10 @@ from lapse.operators.labels import HORIZON_DAYS, churn_label
 from lapse.operators.labels import next_purchase as next_purchase_op
 from lapse.plans.features_jobs import feature_table
 from lapse.session import run_dir, shared_dir
-from lapse.sources.events import scan_events
+from lapse.sources.events import conform_events, scan_events
 from lapse.sources.sinks import read_table, table_version, write_report, write_table
+from lapse.sources.snapshots import repair_feature_snapshots
+from lapse.sources.versions import current_version, publish
 
 KEYS = ["user_id", "as_of_ts"]
 
@@ -84,21 +88,60 @@ def training_summary_of(training: DataFrame, n_features: int, horizon_days: floa
     )
 
 
-def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and write the training set, its feature list and one-row summary."""
-    out = run_dir(spark, "training_set")
+def write_training_set(spark: SparkSession, training: DataFrame, chosen: list[str], path: str) -> DataFrame:
+    """Replace the training set at ``path``, with its feature list and summary, in one step."""
+    def write(folder: str) -> None:
+        stored = write_table(training, f"{folder}/training_set")
+        names = [(i + 1, c) for i, c in enumerate(chosen)]
+        write_table(spark.createDataFrame(names, "position int, column_name string"), f"{folder}/features")
+        summary = training_summary_of(stored, len(chosen))
+        write_report(summary, f"{folder}/summary")
+        if summary.first()["single_class"]:
+            warnings.warn("the training set holds a single label class", stacklevel=2)
+
+    return spark.read.parquet(f"{publish(spark, path, write)}/training_set")
+
+
+def read_training_set(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
+    """The training set stored at ``path`` and its feature list."""
+    folder = current_version(spark, path)
+    training = timed_rows(spark.read.parquet(f"{folder}/training_set"), "as_of_ts")
+    require_columns(training, ["label"], "training set")
+    features = spark.read.parquet(f"{folder}/features").orderBy("position").collect()
+    return training, [r["column_name"] for r in features]
+
+
+def timed_rows(stored: DataFrame, time_col: str, dropped: Observation | None = None) -> DataFrame:
+    """The rows of a stored table that have a time; ``dropped`` counts the others."""
+    require_columns(stored, ["user_id", time_col], "stored table")
+    if dropped is not None:
+        stored = stored.observe(dropped, F.count_if(F.col(time_col).isNull()).alias("without_time"))
+    return stored.where(F.col(time_col).isNotNull())
+
+
+def training_set(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Build the training set and store it at ``path``, replacing what is there."""
     training, chosen, _ = training_data(spark, data_dir)
-    stored = write_table(training, f"{out}/training_set", mode="overwrite")
-    write_table(
-        spark.createDataFrame([(i + 1, c) for i, c in enumerate(chosen)], "position int, column_name string"),
-        f"{out}/features",
-        mode="overwrite",
-    )
-    summary = training_summary_of(stored, len(chosen))
-    write_report(summary, f"{out}/summary")
-    if summary.first()["single_class"]:
-        warnings.warn("the training set holds a single label class", stacklevel=2)
-    return stored
+    return write_training_set(spark, training, chosen, path or run_dir(spark, "training_set"))
+
+
+def label_stored_features(spark: SparkSession, data_dir: str, path: str | None = None, horizon_days: float = HORIZON_DAYS) -> DataFrame:
+    """A training set from stored feature snapshots, each labelled by what followed it.
+
+    Features aren't rebuilt. A user has a row per snapshot time, from the
+    snapshot written last; ``path`` is where the training set is stored.
+    """
+    path, dropped = path or run_dir(spark, "label_stored_features"), Observation("label_stored_features")
+    stored = timed_rows(repair_feature_snapshots(read_table(spark, data_dir, "feature_snapshots")), "event_ts", dropped)
+    values = ["avg_order_value", "orders_30d"]
+    newest = stored.groupBy("user_id", F.col("event_ts").alias("as_of_ts")).agg(F.max(F.struct("created_ts", *values)).alias("newest"))
+    rows = newest.select(*KEYS, *(f"newest.{c}" for c in values))
+    # Repeated events can't change which purchase comes next.
+    purchases = conform_events(read_table(spark, data_dir, "user_events"))
+    labelled = churn_label(next_purchase_op(purchases, rows, rows.columns), horizon_days)
+    written = write_training_set(spark, labelled.select(*KEYS, *values, "next_purchase_ts", "days_to_next", "label"), values, path)
+    write_report(spark.createDataFrame([(int(dropped.get["without_time"]),)], "rows_without_time long"), f"{path}/dropped-{uuid.uuid4().hex[:8]}")
+    return written
 
 
 def training_set_summary(spark: SparkSession, data_dir: str) -> DataFrame:

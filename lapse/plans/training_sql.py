@@ -214,3 +214,17 @@ IMPUTE_BY_RULE = f"WITH {_SCREENS} SELECT * FROM fill"
 
 ROBUST_SCALE = f"""WITH {_SCREENS}
 SELECT column_name, median, q25, q75, CASE WHEN q75 - q25 = 0 THEN 1.0 ELSE q75 - q25 END AS iqr FROM scale"""
+
+LABEL_STORED_FEATURES = """
+WITH newest AS (
+  SELECT user_id, event_ts AS as_of_ts, avg_order_value::DOUBLE AS avg_order_value, orders_30d::DOUBLE AS orders_30d
+  FROM feature_snapshots WHERE event_ts IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY user_id, event_ts ORDER BY created_ts DESC) = 1),
+following AS (
+  SELECT n.*, (SELECT min(e.event_ts) FROM user_events e
+               WHERE e.user_id = n.user_id AND e.is_purchase = 1 AND e.event_ts > n.as_of_ts) AS next_purchase_ts
+  FROM newest n),
+timed AS (SELECT *, (epoch_us(next_purchase_ts) - epoch_us(as_of_ts)) / 86400000000.0 AS days_to_next FROM following)
+SELECT user_id, as_of_ts, avg_order_value, orders_30d, next_purchase_ts, days_to_next,
+  (days_to_next IS NULL OR days_to_next > 30)::INT AS label
+FROM timed"""

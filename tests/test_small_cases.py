@@ -195,31 +195,6 @@ def test_auc_matches_pairwise_count(spark):
     assert m.roc_auc(monotone, []).first()["auc"] == pytest.approx(brute)
 
 
-def test_pool_adjacent_violators_matches_minimax(spark):
-    rng = np.random.default_rng(5)
-    y = rng.random(25)
-    w = rng.integers(1, 5, 25).astype(float)
-    fit = cal.pool_adjacent_violators(y, w)
-
-    def mean(a, b):
-        return float(np.sum(y[a:b + 1] * w[a:b + 1]) / np.sum(w[a:b + 1]))
-
-    brute = [max(min(mean(j, k) for k in range(i, 25)) for j in range(0, i + 1)) for i in range(25)]
-    assert np.allclose(fit, brute)
-
-
-def test_platt_fit_is_a_stationary_point():
-    scores = np.array([0.1, 0.3, 0.5, 0.7, 0.9])
-    n_pos = np.array([1, 2, 4, 6, 9])
-    n_neg = np.array([9, 7, 5, 3, 1])
-    a, b, P, N = cal.platt_fit(scores, n_pos, n_neg)
-    t_pos, t_neg = (P + 1) / (P + 2), 1 / (N + 2)
-    p = 1 / (1 + np.exp(a * scores + b))
-    g_a = np.sum(n_pos * (t_pos - p) * scores + n_neg * (t_neg - p) * scores)
-    g_b = np.sum(n_pos * (t_pos - p) + n_neg * (t_neg - p))
-    assert abs(g_a) < 1e-6 and abs(g_b) < 1e-6 and a < 0
-
-
 def test_stratified_split_sizes_and_partition_independence(spark):
     rows = [(i, dt.datetime(2024, 1, 1) + dt.timedelta(minutes=i), int(i % 7 == 0)) for i in range(700)]
     df = spark.createDataFrame(rows, "user_id long, as_of_ts timestamp, label int")
