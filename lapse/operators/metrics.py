@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapse.operators.ordered import running_totals
+
 CUTOFF = 0.5
 # Inner edges of the ten uniform calibration bins on [0, 1].
 CALIBRATION_EDGES = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
@@ -30,20 +32,19 @@ def roc_auc(df: DataFrame, groups: list[str]) -> DataFrame:
     """AUC per group by the rank-sum rule, ties counting one half.
 
     Rows are first reduced to one row per (group, distinct score) with its
-    positive and negative counts; a running sum of negatives below each score
-    then gives each positive's number of beaten negatives. Only the distinct
-    scores of a group pass through one window partition, not its rows. Null
-    when a group lacks one class.
+    positive and negative counts; the number of negatives below each score then
+    gives each positive's number of beaten negatives. That number is summed up
+    range by range, so no task holds all scores of a group. Null when a group
+    lacks one class.
     """
     per_score = scored_rows(df).groupBy(*groups, "score").agg(
         F.count_if(F.col("label") == 1).alias("n_pos"), F.count_if(F.col("label") == 0).alias("n_neg")
     )
-    below = Window.partitionBy(*groups).orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    with_rank = per_score.withColumn("neg_below", F.coalesce(F.sum("n_neg").over(below), F.lit(0)))
+    with_rank = running_totals(per_score, groups, ["score"], ["n_neg"])
     out = with_rank.groupBy(*groups).agg(
         F.sum("n_pos").alias("positives"),
         F.sum("n_neg").alias("negatives"),
-        F.sum(F.col("n_pos") * (F.col("neg_below") + F.col("n_neg") * 0.5)).alias("_wins"),
+        F.sum(F.col("n_pos") * (F.col("n_neg_before") + F.col("n_neg") * 0.5)).alias("_wins"),
     )
     pairs = F.col("positives").cast("double") * F.col("negatives")
     return out.select(
@@ -152,3 +153,31 @@ def score_distribution(df: DataFrame, groups: list[str]) -> DataFrame:
     )
     names = ["min", "q25", "median", "q75", "max"]
     return agg.select(*groups, "n_rows", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+
+
+def campaign_lift(df: DataFrame, groups: list[str], tie_col: str = "score_id") -> DataFrame:
+    """Churn found by contacting the highest scores first, per tenth of the rows.
+
+    Equal scores are contacted in the order of ``tie_col``. ``lift`` is the
+    tenth's churn rate over that of all rows, ``captured`` the share of churned
+    rows in this tenth and those before it; both null without churned rows.
+    """
+    rows = scored_rows(df).where(~F.isnan("score")).select(*groups, (-F.col("score")).alias("_from_top"), tie_col, "label", F.lit(1).alias("_one"))
+    # Stored by the ranking, so that the sizes below count the same rows.
+    ranked = running_totals(rows, groups, ["_from_top", tie_col], ["_one"])
+    total = Window.partitionBy(*groups)
+    sizes = rows.groupBy(*groups).agg(F.count("*").alias("_n"))
+    same = F.lit(True)
+    for g in groups:
+        same &= F.col(f"r.{g}").eqNullSafe(F.col(f"s.{g}"))
+    joined = ranked.alias("r").join(sizes.alias("s"), same).select("r.*", "_n")
+    # Whole numbers: 10 * place / n, rounded up.
+    decile = F.expr("(10 * (_one_before + 1) + _n - 1) div _n").cast("int")
+    tenths = joined.groupBy(*groups, decile.alias("decile")).agg(F.count("*").alias("n_rows"), F.count_if(F.col("label") == 1).alias("churned"))
+    so_far = total.orderBy("decile").rowsBetween(Window.unboundedPreceding, 0)  # ten rows a group
+    all_churned, rate = F.sum("churned").over(total), F.col("churned") / F.col("n_rows")
+    return tenths.select(
+        *groups, "decile", "n_rows", "churned", rate.alias("churn_rate"),
+        F.when(all_churned > 0, rate / (all_churned / F.sum("n_rows").over(total))).alias("lift"),
+        F.when(all_churned > 0, F.sum("churned").over(so_far) / all_churned).alias("captured"),
+    )

@@ -59,15 +59,35 @@ def last_known(rows: DataFrame, groups: list[str], order: list[str], value: str,
     return joined.withColumn("_known", known).withColumn(value, F.col("_known")).drop("_known", "_brought", RANGE)
 
 
-def running_sums(rows: DataFrame, groups: list[str], order: list[str], values: list[str]) -> DataFrame:
-    """``rows`` with ``<value>_before``, the sum of each value over the rows before it in its group.
+def running_totals(rows: DataFrame, groups: list[str], order: list[str], sums: list[str] = (), maxima: list[str] = ()) -> DataFrame:
+    """``rows`` with ``<column>_before``, the total of each column over the rows before it in its group.
 
-    Rows that are equal in ``order`` count in any order, so add them up first
-    where that matters.
+    The total is a sum, 0 at first, or a maximum, null at first. Rows that are
+    equal in ``order`` count in any order, so add them up first where that
+    matters.
     """
     ranged = in_ranges(rows, [*groups, *order])
     inside = Window.partitionBy(RANGE, *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    joined = _with_earlier(ranged, groups, {f"_of_{v}": F.sum(v) for v in values}, {f"_up_to_{v}": F.sum(f"_of_{v}") for v in values})
+    how = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
+    joined = _with_earlier(ranged, groups, {f"_of_{v}": f(v) for v, f in how.items()}, {f"_up_to_{v}": f(f"_of_{v}") for v, f in how.items()})
     zero = lambda c: F.coalesce(c, F.lit(0))
-    sums = {f"{v}_before": zero(F.sum(v).over(inside)) + zero(F.col(f"_up_to_{v}")) for v in values}
-    return joined.withColumns(sums).drop(RANGE, *(f"_up_to_{v}" for v in values))
+    totals = {f"{v}_before": zero(F.sum(v).over(inside)) + zero(F.col(f"_up_to_{v}")) for v in sums}
+    totals |= {f"{v}_before": F.greatest(F.max(v).over(inside), f"_up_to_{v}") for v in maxima}
+    return joined.withColumns(totals).drop(RANGE, *(f"_up_to_{v}" for v in how))
+
+
+def totals_as_of(requests: DataFrame, changes: DataFrame, sums: list[str], maxima: list[str] = ()) -> DataFrame:
+    """``requests`` with the totals of all ``changes`` of their user up to their ``as_of_ts``.
+
+    ``changes`` have ``user_id``, ``at`` (microseconds, counted from that
+    instant on) and the columns to total. What counts for a limited time is
+    added by one change and taken back by another. The cost is that of a sort.
+    """
+    own = [c for c in requests.columns if c != "user_id"]
+    nulls = lambda df, columns: [F.lit(None).cast(df.schema[c].dataType).alias(c) for c in columns]
+    totalled = [*sums, *maxima]
+    timeline = changes.select("user_id", "at", F.lit(0).alias("_asks"), *totalled, *nulls(requests, own)).unionByName(
+        requests.select("user_id", F.unix_micros("as_of_ts").alias("at"), F.lit(1).alias("_asks"), *nulls(changes, totalled), *own)
+    )
+    found = running_totals(timeline, ["user_id"], ["at", "_asks"], sums, maxima).where("_asks = 1")
+    return found.select(*requests.columns, *(F.col(f"{c}_before").alias(c) for c in totalled))

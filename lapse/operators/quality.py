@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapse.functions.columns import numeric_columns
+from lapse.operators.ordered import running_totals
+from lapse.session import shared_dir
 
 HIGH_ZERO = "high_zero"
 NAN_HEAVY = "nan_heavy"
@@ -185,3 +187,33 @@ def feature_profile(train_rows: DataFrame, features: list[str]) -> DataFrame:
     return out.select(
         "column_name", "n_distinct", (F.col("_nulls") / F.lit(float(n)) if n else F.lit(None)).cast("double").alias("null_frac")
     )
+
+
+def feature_drift(train: DataFrame, scored: DataFrame, features: list[str]) -> DataFrame:
+    """Per feature: null shares of both tables, and the distance of its distributions.
+
+    The distance is the largest difference, over all values x, between the two
+    tables' shares of values at or below x (values rounded to 6 decimals, nulls
+    left out). Tables are merged into counts per value, and the shares are
+    summed up along sorted ranges. Null if either table has no value.
+    """
+    def counts(df: DataFrame, side: int) -> DataFrame:
+        long = df.select(*(F.col(c).cast("double").alias(c) for c in features)).unpivot([], features, "feature", "value")
+        return long.groupBy("feature", F.round("value", 6).alias("value")).agg(
+            *(F.count(F.lit(1)).alias(n) if k == side else F.lit(0).cast("long").alias(n) for k, n in enumerate(("in_train", "in_scored")))
+        )
+
+    shared_dir(train.sparkSession)
+    merged = counts(train, 0).unionByName(counts(scored, 1)).groupBy("feature", "value").agg(F.sum("in_train").alias("in_train"), F.sum("in_scored").alias("in_scored"))
+    merged = merged.checkpoint(eager=True)
+    sides, known = ("in_train", "in_scored"), F.col("value").isNotNull()
+    sizes = merged.groupBy("feature").agg(
+        *(F.sum(c).alias(f"{c}_all") for c in sides), *(F.sum(F.when(known, F.col(c))).alias(f"{c}_known") for c in sides)
+    )
+    along = running_totals(merged.where(known), ["feature"], ["value"], list(sides)).join(sizes.select("feature", *(f"{c}_known" for c in sides)), "feature")
+    share = lambda c: F.try_divide(F.col(f"{c}_before") + F.col(c), F.col(f"{c}_known"))
+    distance = along.groupBy("feature").agg(F.max(F.abs(share("in_train") - share("in_scored"))).alias("distance"))
+    nulls = lambda c: 1 - F.try_divide(F.coalesce(F.col(f"{c}_known"), F.lit(0)), F.col(f"{c}_all"))
+    return sizes.join(distance, "feature", "left").select(
+        "feature", nulls("in_train").alias("train_null_share"), nulls("in_scored").alias("scored_null_share"), "distance"
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lapse.functions.columns import numeric_columns
 from lapse.operators.quantiles import exact_percentiles
 from lapse.operators.quality import pearson
+from lapse.session import shared_dir
 
 # Columns that are keys, times or the label and its derivations, never features.
 NON_FEATURES = ("user_id", "as_of_ts", "last_order_ts", "first_order_ts", "next_purchase_ts", "days_to_next", "label")
@@ -124,46 +125,46 @@ def threshold_leak_screen(train: DataFrame, features: list[str], label: str = "l
 
     Cuts are the distinct non-null values (at most 10) or the interpolated
     1st..99th percentiles; nulls score as -1. For each cut, ``gt`` predicts 1
-    above the cut and ``le`` at or below it. Rather than scoring every row
-    against every cut, rows are reduced to a per-(feature, value) histogram
-    of labels; the cuts (at most 99 per feature, a bounded table) are
-    broadcast and joined to the histogram, so each cut's accuracy is a sum
-    over histogram rows.
+    above the cut and ``le`` at or below it. Each distinct value finds the
+    first cut that isn't below it once, the labels are summed up per cut, and
+    running sums over a feature's cuts give what lies at or below each.
     """
     spark = train.sparkSession
+    shared_dir(spark)
     if not features:
         return spark.createDataFrame([], "column_name string, best_accuracy double, cut double, direction string, leak int")
-    n = train.count()
     long = train.select(F.col(label).alias("_y"), *[F.col(c).cast("double").alias(c) for c in features]).unpivot(
         ["_y"], features, "column_name", "value"
     )
     hist = long.groupBy("column_name", "value").agg(
-        F.count_if(F.col("_y") == 1).alias("n1"), F.count_if(F.col("_y") == 0).alias("n0")
-    ).cache()
-    distinct = hist.filter(F.col("value").isNotNull()).groupBy("column_name").agg(F.count("*").alias("n_distinct"))
-    few = [r["column_name"] for r in distinct.filter(F.col("n_distinct") <= 10).collect()]
-    many = [r["column_name"] for r in distinct.filter(F.col("n_distinct") > 10).collect()]
-    small = hist.filter(F.col("value").isNotNull() & F.col("column_name").isin(few)).select(
-        "column_name", F.col("value").alias("cut")
-    )
-    # Percentile cuts by the exact selection: at most 99 per feature.
-    pcts = exact_percentiles(long.filter(F.col("column_name").isin(many)), "value", PERCENTILE_CUTS, ["column_name"]) if many else {}
-    pct_rows = sorted({(name, float(v)) for (name,), values in pcts.items() for v in values})
-    pct = spark.createDataFrame(pct_rows, "column_name string, cut double")
-    cuts = small.unionByName(pct)
-    filled = hist.withColumn("value", F.coalesce(F.col("value"), F.lit(-1.0)))
-    totals = filled.groupBy("column_name").agg(F.sum("n1").alias("t1"), F.sum("n0").alias("t0"))
-    # The cut table holds at most 99 rows per feature, so it is broadcast.
-    cond = (F.col("c.column_name") == F.col("h.column_name")) & (F.col("h.value") <= F.col("c.cut"))
-    le = filled.alias("h").join(F.broadcast(cuts).alias("c"), cond, "inner").groupBy(
-        F.col("c.column_name").alias("column_name"), F.col("c.cut").alias("cut")
-    ).agg(F.sum("h.n1").alias("le1"), F.sum("h.n0").alias("le0"))
-    at_or_below = cuts.join(le, ["column_name", "cut"], "left").fillna(0, ["le1", "le0"])
-    scored = at_or_below.join(totals, "column_name").select(
+        F.count_if(F.col("_y") == 1).alias("n1"), F.count_if(F.col("_y") == 0).alias("n0"), F.count("*").alias("n")
+    ).checkpoint(eager=True)
+    known = hist.where("value is not null")
+    n_distinct = {r["column_name"]: r["count"] for r in known.groupBy("column_name").count().collect()}
+    few, many = ([c for c, n in n_distinct.items() if (n > 10) == large] for large in (False, True))
+    cuts: dict[str, set[float]] = {c: set() for c in n_distinct}
+    for r in known.where(F.col("column_name").isin(few)).select("column_name", "value").collect():  # at most 10 a feature
+        cuts[r["column_name"]].add(r["value"])
+    if many:
+        for (name,), values in exact_percentiles(long.where(F.col("column_name").isin(many)), "value", PERCENTILE_CUTS, ["column_name"]).items():
+            cuts[name].update(map(float, values))
+    table = spark.createDataFrame([(c, sorted(v)) for c, v in cuts.items()], "column_name string, cuts array<double>")
+
+    # At most 99 cuts a feature, so the table is safe to broadcast.
+    filled = hist.withColumn("value", F.coalesce("value", F.lit(-1.0))).join(F.broadcast(table), "column_name")
+    below = F.size(F.filter("cuts", lambda c: c < F.col("value")))
+    per_cut = filled.groupBy("column_name", below.alias("_at")).agg(*(F.sum(c).alias(c) for c in ("n1", "n0", "n")))
+    # Cuts between which no value lies count nothing of their own.
+    every = table.select("column_name", F.posexplode("cuts").alias("_at", "cut"))
+    joined = per_cut.join(every, ["column_name", "_at"], "full").fillna(0, ["n1", "n0", "n"])
+    upto = Window.partitionBy("column_name").orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("column_name")
+    le1, le0 = F.sum("n1").over(upto), F.sum("n0").over(upto)
+    scored = joined.select(
         "column_name", "cut",
-        ((F.col("t1") - F.col("le1") + F.col("le0")) / F.lit(float(n))).alias("acc_gt"),
-        ((F.col("le1") + F.col("t0") - F.col("le0")) / F.lit(float(n))).alias("acc_le"),
-    )
+        ((F.sum("n1").over(whole) - le1 + le0) / F.sum("n").over(whole)).alias("acc_gt"),
+        ((le1 + F.sum("n0").over(whole) - le0) / F.sum("n").over(whole)).alias("acc_le"),
+    ).where("cut is not null")
     rules = scored.select(
         "column_name", "cut",
         F.inline(F.array(

@@ -55,6 +55,11 @@ def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.score_distribution(prediction_log(spark, data_dir), GROUP)
 
 
+def campaign_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many churners a retention campaign reaches by contacting the highest scores first."""
+    return m.campaign_lift(prediction_log(spark, data_dir), GROUP)
+
+
 def calibration_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
     return cal.calibration_strategy(prediction_log(spark, data_dir), GROUP)
 

@@ -83,3 +83,16 @@ c AS (SELECT model_version, count(*) FILTER (WHERE label = 1) AS positives,
   FROM scored GROUP BY model_version)
 SELECT *, CASE WHEN both_classes = 1 AND positives >= 200 THEN 'isotonic'
                WHEN both_classes = 1 AND positives >= 50 THEN 'sigmoid' ELSE 'cv_sigmoid' END AS method FROM c"""
+
+CAMPAIGN_LIFT = """
+WITH placed AS (
+  SELECT model_version, label, count(*) OVER (PARTITION BY model_version) AS n,
+    row_number() OVER (PARTITION BY model_version ORDER BY score DESC, score_id) AS place
+  FROM prediction_log WHERE score IS NOT NULL AND NOT isnan(score) AND label IS NOT NULL),
+tenths AS (
+  SELECT model_version, ((10 * place + n - 1) // n)::INT AS decile, count(*) AS n_rows, count(*) FILTER (label = 1) AS churned
+  FROM placed GROUP BY ALL)
+SELECT model_version, decile, n_rows, churned, churned / n_rows AS churn_rate,
+  churned / n_rows / nullif(sum(churned) OVER v / sum(n_rows) OVER v, 0) AS lift,
+  sum(churned) OVER (PARTITION BY model_version ORDER BY decile) / nullif(sum(churned) OVER v, 0) AS captured
+FROM tenths WINDOW v AS (PARTITION BY model_version)"""

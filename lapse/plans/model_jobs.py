@@ -29,6 +29,7 @@ from lapse.operators import selection as sel
 from lapse.operators import splits as sp
 from lapse.operators.calibrated import CalibratedModel, with_isotonic_map
 from lapse.operators.features import LAST_STRICT
+from lapse.operators.quality import feature_drift
 from lapse.plans import training_jobs as tj
 from lapse.plans.features_jobs import feature_table
 from lapse.session import run_dir, shared_dir
@@ -133,6 +134,12 @@ def score_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", m.predicted(F.col("score")))
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each model feature between the training rows and the table being scored."""
+    _, chosen, _ = tj.training_data(spark, data_dir)
+    return feature_drift(tj.train_rows(spark, data_dir), latest_features(spark, data_dir), chosen)
+
+
 def persist_and_score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fitted pipeline, read it back and score the latest features in batch."""
     out = run_dir(spark, "persist_and_score_batch")

@@ -17,6 +17,7 @@ CASES = [
     ("brier_score", sql.BRIER_SCORE, ["model_version"]),
     ("calibration_curve", sql.CALIBRATION_CURVE, ["model_version", "bin"]),
     ("score_distribution", sql.SCORE_DISTRIBUTION, ["model_version"]),
+    ("campaign_lift", sql.CAMPAIGN_LIFT, ["model_version", "decile"]),
     ("calibration_strategy", sql.CALIBRATION_STRATEGY, ["model_version"]),
 ]
 

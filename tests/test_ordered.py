@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from lapse.operators.ordered import last_known, running_sums
+from lapse.operators.ordered import last_known, running_totals
 
 
 def rows_of_uneven_groups():
@@ -28,13 +28,23 @@ def test_last_known_value_crosses_ranges(spark, many_ranges, before):
     assert {tuple(r) for r in got} == want and len(got) == len(rows)
 
 
-def test_running_sums_cross_ranges(spark, many_ranges):
+def test_running_totals_cross_ranges(spark, many_ranges):
     rows = [(g, t, t % 7) for g, t, _ in rows_of_uneven_groups()]
-    got = running_sums(spark.createDataFrame(rows, "g string, t long, n long"), ["g"], ["t"], ["n"]).collect()
+    got = running_totals(spark.createDataFrame(rows, "g string, t long, n long"), ["g"], ["t"], ["n"]).collect()
     total, want = {}, set()
     for g, t, n in sorted(rows, key=lambda r: r[1]):
         want.add((g, t, n, total.get(g, 0)))
         total[g] = total.get(g, 0) + n
     assert {tuple(r) for r in got} == want and len(got) == len(rows)
-    whole = running_sums(spark.createDataFrame(rows, "g string, t long, n long"), [], ["t"], ["n"])
+    whole = running_totals(spark.createDataFrame(rows, "g string, t long, n long"), [], ["t"], ["n"])
     assert whole.agg({"n_before": "max"}).first()[0] == sum(n for _, _, n in rows) - max(rows, key=lambda r: r[1])[2]
+
+
+def test_maxima_cross_ranges(spark, many_ranges):
+    rows = rows_of_uneven_groups()
+    got = running_totals(spark.createDataFrame(rows, "g string, t long, v long"), ["g"], ["t"], maxima=["v"]).collect()
+    top, want = {}, set()
+    for g, t, v in sorted(rows, key=lambda r: r[1]):
+        want.add((g, t, v, top.get(g)))
+        top[g] = max((x for x in (top.get(g), v) if x is not None), default=None)
+    assert {tuple(r) for r in got} == want

@@ -11,6 +11,9 @@ from tests.frames import assert_frames_match
 CASES = [
     ("point_in_time_features", sql.POINT_IN_TIME_FEATURES, ["request_id"]),
     ("latest_feature_snapshot", sql.LATEST_FEATURE_SNAPSHOT, ["user_id"]),
+    ("backfill_feature_view", sql.BACKFILL_FEATURE_VIEW, ["user_id", "event_ts"]),
+    ("audit_feature_view", sql.AUDIT_FEATURE_VIEW, ["user_id", "event_ts"]),
+    ("late_arrival_skew", sql.LATE_ARRIVAL_SKEW, ["request_id"]),
     ("materialize_incremental", sql.MATERIALIZE_INCREMENTAL, ["user_id"]),
 ]
 
