@@ -63,6 +63,19 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         first = last
 
 
+def byte_runs(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each byte and the two before it in its own text, as one number."""
+    code = data.astype(np.uint32)
+    for back in (1, 2):
+        before = np.zeros(len(data), dtype=np.uint32)
+        before[back:] = data[:-back]
+        for k in range(back):  # what is before the first bytes belongs to another text
+            starts = offsets[:-1] + k
+            before[starts[starts < offsets[1:]]] = 0
+        code += before << np.uint32(8 * back)
+    return code
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of the byte spans [start, end) of ``data``."""
     sums = np.zeros(len(data) + 1, dtype=np.uint64)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from lapse.llm.arrays import summed_array
-from lapse.llm.hashing import LOWER, slices
+from lapse.llm.hashing import LOWER, byte_runs, slices
 from lapse.sources.sinks import read_table
 
 #: Hashed byte runs, and bytes in a stretch.
@@ -29,10 +29,8 @@ STRETCH = 48
 PENALTY = 6.0
 
 
-def _grams(data: np.ndarray) -> np.ndarray:
-    code = LOWER[data].astype(np.uint32)
-    code[2:] += (code[1:-1] << 8) + (code[:-2] << 16) if len(code) > 2 else 0
-    return ((code * np.uint32(2654435761)) >> np.uint32(17)).astype(np.int64)
+def _grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    return ((byte_runs(LOWER[data], offsets) * np.uint32(2654435761)) >> np.uint32(17)).astype(np.int64)
 
 
 def learn_languages(examples: DataFrame, text_col: str = "text", lang_col: str = "lang") -> tuple[list[str], np.ndarray]:
@@ -47,7 +45,7 @@ def learn_languages(examples: DataFrame, text_col: str = "text", lang_col: str =
         number = pc.index_in(batch["lang"], pa.array(langs, pa.string())).to_numpy(zero_copy_only=False).astype(np.int64)
         for first, data, offsets in slices(batch["text"]):
             of_byte = np.repeat(number[first : first + len(offsets) - 1], np.diff(offsets))
-            np.add.at(total, of_byte * GRAMS + _grams(data), 1)
+            np.add.at(total, of_byte * GRAMS + _grams(data, offsets), 1)
 
     counts = summed_array(examples, count, max(1, len(langs)) * GRAMS).reshape(-1, GRAMS) + 0.5
     return langs, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
@@ -72,7 +70,7 @@ def mixtures(data: np.ndarray, offsets: np.ndarray, logs: np.ndarray) -> np.ndar
     """Share of each language in each text; every text has at least one byte."""
     starts = [np.arange(a, b, STRETCH) for a, b in zip(offsets[:-1], offsets[1:])]
     first = np.concatenate([[0], np.cumsum([len(x) for x in starts])[:-1]])
-    scores = np.add.reduceat(logs.T[_grams(data)], np.concatenate(starts), axis=0, dtype=np.float64)
+    scores = np.add.reduceat(logs.T[_grams(data, offsets)], np.concatenate(starts), axis=0, dtype=np.float64)
     chances = np.exp(np.maximum(scores - scores.max(axis=1, keepdims=True), -50))
     every = np.ones((len(first), len(logs)))
     best, _ = _shares(chances, first, every)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from lapse.llm.arrays import summed_array
-from lapse.llm.hashing import LOWER, slices, span_hashes, word_hashes, word_spans
+from lapse.llm.hashing import LOWER, byte_runs, slices, span_hashes, word_hashes, word_spans
 from lapse.sources.sinks import read_table
 
 #: Length of the table of hashed word counts, as a power of two.
@@ -139,12 +139,11 @@ def _vote_codes(word_counts: np.ndarray):
 def _triples(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashed letter triple at each byte, and the share of each text's words that
     follow themselves."""
-    code = data.astype(np.uint32)
-    code[1:] += data[:-1].astype(np.uint32) << 8
-    code[2:] += data[:-2].astype(np.uint32) << 16
+    code = byte_runs(data, offsets)
     starts, ends, first = word_spans(data, offsets)
     words = span_hashes(LOWER[data], starts, ends)
     again = np.append(False, words[1:] == words[:-1]) if len(words) else np.zeros(0, bool)
+    again[first[:-1][np.diff(first) > 0]] = False
     return ((code * np.uint32(2654435761)) >> np.uint32(18)).astype(np.int64), _sums(again, first) / (np.diff(first) + 3)
 
 
@@ -203,7 +202,7 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """``docs`` with the column ``name``, the probability of being a good text.
 
     The heuristics vote on all documents; the linear model is trained on about
-    ``sample`` of them at most, chosen by a hash of the id. Null and empty
+    ``sample`` of them at most, chosen by a hash of the id and the text. Null and empty
     texts have quality 0. A column of ``docs`` of that name is replaced;
     repeated rows are scored each.
     """
@@ -214,8 +213,9 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     decode = lambda codes: codes[:, None] // 3 ** np.arange(N_LABELLERS) % 3
     shares, flagged = labeller_accuracies(decode(codes), counts)
 
-    share = min(1.0, sample / max(1, counts.sum()))
-    chosen = plain.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    # Hashes are spread evenly over 64 bits, so their lowest share is a sample of any size.
+    share = min(1.0, sample / max(1, int(counts.sum())))
+    chosen = plain.where(F.xxhash64("id", "text") <= F.lit(int(share * (2**64 - 1)) - 2**63 if share < 1 else 2**63 - 1))
     rows = chosen.select("text").mapInArrow(_examples(word_counts), "votes long, numbers binary, shares binary").collect()
     weights, bias = np.zeros(FEATURES + 1), 0.0
     if rows:
