@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,16 @@ GROUP_BYTES = 16 << 20
 GROUP_SEQUENCES = 1 << 32
 #: Words whose tokens a task remembers.
 KNOWN_WORDS = 1_000_000
+#: Punctuation that can end a word; special tokens end with a sign that isn't among it.
+MARKS = b"!\"#$%&'()*+,-./:;<=?@[\\]^_`{|}~"
+
+
+def _byte_letters() -> dict[int, int]:
+    """The letter that stands for each byte in byte-level vocabularies: itself if
+    it is printable, else the next one from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: 256 + k for k, b in enumerate(others)}
 
 
 class WordTokenizer:
@@ -34,36 +46,30 @@ class WordTokenizer:
 
     def __init__(self, description: str):
         self.tokenizer = Tokenizer.from_str(description)
-        vocab = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocab.values()) + 1, dtype=bool)
-        self.ends_word[[i for token, i in vocab.items() if token.endswith("</w>")]] = True
+        self.model, self.letters = self.tokenizer.model, _byte_letters()
         self.known: dict[bytes, bytes] = {}
 
-    def _one(self, word: str) -> bytes:
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
-
     def _learn(self, words: set[bytes]) -> None:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = {w for w in words if w not in self.known}
-        # A full stop or comma behind a letter is a token of its own.
-        tailed = {w for w in new if len(w) > 1 and w[-1] in b".," and 97 <= w[-2] <= 122}
-        stems = [w for w in {*(new - tailed), *(w[:-1] for w in tailed), b".", b","} if w not in self.known]
-        texts = [w.decode() for w in stems]
-        plain = [k for k, text in enumerate(texts) if text.isalpha()]
-        ids = np.array(self.tokenizer.encode(" ".join(texts[k] for k in plain), add_special_tokens=False).ids, dtype="<u4")
-        cuts = np.flatnonzero(self.ends_word[ids]) + 1 if len(ids) else []
-        if len(cuts) != len(plain):
-            plain, cuts = [], []
-        start = 0
-        for k, end in zip(plain, cuts):
-            self.known[stems[k]] = ids[start:end].tobytes()
-            start = end
-        for word, text in zip(stems, texts):
-            if word not in self.known:
-                self.known[word] = self._one(text)
-        for word in tailed:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
+        new = [w for w in words if w not in self.known]
+        # Marks behind a letter are tokens of their own.
+        tails = {w: len(stem) for w in new if w[-1] in MARKS and (stem := w.rstrip(MARKS)) and (97 <= stem[-1] <= 122 or stem[-1] > 127 and stem.decode()[-1].isalpha())}
+        parts = {part for w, n in tails.items() for part in (w[:n], w[n:])}
+        stems = [w for w in {*parts, *(w for w in new if w not in tails)} if w not in self.known]
+        ids, ends = [], []
+        for word in stems:
+            text = word.decode()
+            # A word of letters that normalising leaves alone needs only the last step of the tokenizer.
+            if text.isalpha() and (word.isascii() or (text == text.lower() and is_normalized("NFC", text))):
+                ids += [t.id for t in self.model.tokenize(word.decode("latin-1").translate(self.letters))]
+            else:
+                ids += self.tokenizer.encode(text, add_special_tokens=False).ids
+            ends.append(4 * len(ids))
+        whole = np.array(ids, dtype="<u4").tobytes()
+        self.known.update(zip(stems, (whole[a:b] for a, b in zip([0, *ends], ends))))
+        for word, n in tails.items():
+            self.known[word] = self.known[word[:n]] + self.known[word[n:]]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -72,9 +78,15 @@ class WordTokenizer:
         return [b"".join([self.known[w] for w in text]) for text in words]
 
 
+@lru_cache(maxsize=1)
+def _word_tokenizer(description: str) -> WordTokenizer:
+    """A tokenizer that keeps the words it knows from task to task."""
+    return WordTokenizer(description)
+
+
 def _tokenise(description: str, end_id: int, length: int):
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, end = WordTokenizer(description), np.uint32(end_id).tobytes()
+        tokenizer, end = _word_tokenizer(description), np.uint32(end_id).tobytes()
         for batch in batches:
             for first in range(0, batch.num_rows, 100):
                 part = batch.slice(first, 100)
