@@ -157,7 +157,8 @@ def mix_sources(
         "source_no", "offset", "id", "key", "size", F.explode(F.expr(f"sequence(offset div {block_words}, (offset + size - 1) div {block_words})")).alias("block")
     )
     start, end = f"greatest(block * {block_words}, offset)", f"least((block + 1) * {block_words}, offset + size)"
-    spans = covered.join(slots, ["source_no", "block"]).selectExpr(
+    # The slots come from a few rows but grow with the corpus, so they are never broadcast.
+    spans = covered.join(slots.hint("merge"), ["source_no", "block"]).selectExpr(
         "source_no", "offset", "id", "key", f"{start} - offset start", f"{end} - {start} n_words", "epoch", "shard", "slot"
     )
     return placed, spans
