@@ -63,6 +63,7 @@ def _write(folder: str, file_bytes: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = pyarrow.fs.FileSystem.from_uri(folder)
         done, shard, number, held, size, n = [], None, 0, [], 0, 0
+        linked, links = None, {}  # an id, and what its pages refer to by their digest
 
         def close():
             if held:
@@ -73,13 +74,20 @@ def _write(folder: str, file_bytes: int):
                 done.append((final, n, size))
 
         for batch in batches:
-            for row in zip(*(batch[c] for c in ("shard", "id", "url", "html", "refers_to"))):
-                at, page_id, url, html, refers_to = (x.as_py() for x in row)
+            for row in zip(*(batch[c] for c in ("shard", "id", "url", "html", "digest", "refers_to"))):
+                at, page_id, url, html, digest, refers_to = (x.as_py() for x in row)
+                if page_id != linked:
+                    linked, links = page_id, {}
+                if digest:  # comes before the page
+                    links[digest] = refers_to
+                    continue
+                payload = (html or "").encode()
+                refers_to = links.get(hashlib.sha1(payload).hexdigest()) if links else None
                 if at != shard or size >= file_bytes:
                     close()
                     number, held, size, n = number + 1 if at == shard else 0, [], 0, 0
                     shard = at
-                held.append(gzip.compress(record(page_id, url, (html or "").encode(), refers_to), 6, mtime=0))
+                held.append(gzip.compress(record(page_id, url, payload, refers_to), 6, mtime=0))
                 size, n = size + len(held[-1]), n + 1
         close()
         columns = list(zip(*done)) or [(), (), ()]
@@ -95,8 +103,8 @@ def write_archives(
     """Write a WARC record for every row of ``pages`` into ``folder``, a new one.
 
     Of pages with the same payload of at least ``revisit_bytes``, the one with
-    the largest id is written whole and the others refer to it. Null pages are
-    empty; null ids and addresses are left out of the record. Returns the
+    the largest id is written whole and the others refer to it. Pages that share
+    an id are written each, by their own payload. Null pages are empty; null ids and addresses are left out of the record. Returns the
     manifest (file, records, bytes), which is also stored in the folder.
     """
     spark = pages.sparkSession
@@ -104,7 +112,7 @@ def write_archives(
     known = pages.select("id", F.octet_length("html").alias("size"), F.sha1(F.col("html").cast("binary")).alias("digest"))
     known = known.where(f"size >= {revisit_bytes} and id is not null")
     last = known.groupBy("digest").agg(F.max("id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    revisits = known.join(last, "digest").where("id <> refers_to").select("id", "refers_to").distinct()
+    revisits = known.join(last, "digest").where("id <> refers_to").select("id", "digest", "refers_to").distinct()
 
     low, high = pages.agg(F.min("id"), F.max("id")).first()
     low, width = low or 0, ((high or 0) - (low or 0)) // RANGES + 1
@@ -117,8 +125,9 @@ def write_archives(
 
     pyarrow_store, root = pyarrow.fs.FileSystem.from_uri(folder)
     pyarrow_store.create_dir(f"{root}/_temporary", recursive=True)
-    sorted_pages = pages.join(revisits, "id", "left").withColumn("shard", shard.cast("long")).repartition(shards[-1] + 1, "shard").sortWithinPartitions("shard", "id", "url", "html")
-    files = sorted_pages.select("shard", "id", "url", "html", "refers_to").mapInArrow(_write(folder, file_bytes), "file string, records long, bytes long")
+    # The links travel with the pages and sort before them, so page bodies move once.
+    rows = pages.unionByName(revisits, allowMissingColumns=True).withColumn("shard", shard.cast("int")).repartitionById(shards[-1] + 1, F.col("shard"))
+    files = rows.sortWithinPartitions("shard", "id", F.col("digest").asc_nulls_last(), "url", "html").mapInArrow(_write(folder, file_bytes), "file string, records long, bytes long")
     files.write.json(f"{folder}/manifest")
     return spark.read.schema("file string, records long, bytes long").json(f"{folder}/manifest")
 

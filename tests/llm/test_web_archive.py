@@ -35,3 +35,12 @@ def test_odd_pages_in_many_files(spark):
     empty = run_dir(spark, "archive-test")
     write_archives(df.limit(0), empty)
     assert read_archives(spark, empty).count() == 0
+
+
+def test_pages_that_share_an_id_are_linked_by_their_own_payload(spark):
+    same, other = "s" * 2000, "o" * 2000
+    df = spark.createDataFrame([(1, None, same), (1, None, other), (9, None, same), (None, None, same)], "page_id long, url string, html string")
+    folder = run_dir(spark, "archive-test")
+    write_archives(df, folder)
+    rows = sorted((r["page_id"] or 0, r["record_type"], r["refers_to"], r["html"]) for r in read_archives(spark, folder).collect())
+    assert rows == [(0, "response", None, same), (1, "response", None, other), (1, "revisit", 9, None), (9, "response", None, same)]
