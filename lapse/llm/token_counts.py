@@ -4,7 +4,7 @@ A text is cut into leaves at spaces between two word characters, where the
 tokenizer starts anew whatever stands before. A segment tree over the leaves
 holds their token counts and sums. After an edit only the leaves it touches,
 and those whose border it may have moved, are encoded again, and the sums
-above them are brought up to date.
+above them are brought up to date. What is encoded again is cut into leaves anew.
 """
 
 from __future__ import annotations
@@ -42,6 +42,25 @@ def load_encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
 
 
+def _leaves(text: str) -> list[int]:
+    """Where the leaves of a text start; each has at least LEAF characters, if the text has."""
+    starts = [0]
+    while (found := _BORDER.search(text, starts[-1] + LEAF)) and found.start() + LEAF <= len(text):
+        starts.append(found.start())
+    return starts
+
+
+def _sums_over(counts: np.ndarray) -> np.ndarray:
+    """A segment tree: node 1 is the root, and node k the sum of nodes 2k and 2k + 1."""
+    size = 1 << (len(counts) - 1).bit_length()
+    sums = np.zeros(2 * size, dtype=np.int64)
+    sums[size : size + len(counts)] = counts
+    while size > 1:
+        sums[size // 2 : size] = sums[size : 2 * size].reshape(-1, 2).sum(axis=1)
+        size //= 2
+    return sums
+
+
 class TokenTree:
     """Leaf borders of a text, and a segment tree of their token counts."""
 
@@ -50,49 +69,89 @@ class TokenTree:
 
     @classmethod
     def build(cls, text: str, count) -> TokenTree:
-        starts = [0]
-        while found := _BORDER.search(text, starts[-1] + LEAF):
-            starts.append(found.start())
-        size = 1 << (len(starts) - 1).bit_length()
-        sums = np.zeros(2 * size, dtype=np.int64)
-        sums[size : size + len(starts)] = [count(text[a:b]) for a, b in zip(starts, [*starts[1:], len(text)])]
-        for node in range(size - 1, 0, -1):
-            sums[node] = sums[2 * node] + sums[2 * node + 1]
-        return cls(np.array(starts, dtype=np.int64), sums)
+        starts = _leaves(text)
+        counts = [count(text[a:b]) for a, b in zip(starts, [*starts[1:], len(text)])]
+        return cls(np.array(starts, dtype=np.int64), _sums_over(np.array(counts)))
 
     @property
     def total(self) -> int:
         return int(self.sums[1])
 
-    def edit(self, text: str, edits: list[Edit], count) -> tuple[str, int]:
-        """Apply (start, length, replacement), given in order and apart, to the
-        text that the tree stands for. Returns the new text and the number of
-        characters encoded again."""
-        encoded = 0
-        for start, length, new in reversed(edits):
+    def _stretches(self, n_chars: int, edits: list[Edit]) -> list[tuple[int, int, list[Edit]]]:
+        """Runs of leaves [first, last) to encode again, with the edits in each."""
+        runs: list[tuple[int, int, list[Edit]]] = []
+        ends = [*self.starts[1:].tolist(), n_chars]
+        for edit in edits:
+            start, length, _ = edit
             # A border depends on the characters on both sides of it.
             first = max(0, int(np.searchsorted(self.starts, start - 2, side="right")) - 1)
             last = int(np.searchsorted(self.starts, start + length + 1, side="right"))
-            end = len(text) if last == len(self.starts) else int(self.starts[last])
-            text = text[:start] + new + text[start + length :]
-            end += len(new) - length
-            self.starts[last:] += len(new) - length
-            self.starts[first + 1 : last] = end
-            leaf = text[self.starts[first] : end]
-            encoded += len(leaf)
-            self._set(first, last, count(leaf))
-        return text, encoded
-
-    def _set(self, first: int, last: int, tokens: int) -> None:
-        """Give leaf ``first`` the tokens of all leaves up to ``last``."""
+            held = [edit]
+            if runs and first < runs[-1][1]:
+                first, before, earlier = runs.pop()
+                last, held = max(before, last), [*earlier, edit]
+            # What becomes shorter than a leaf joins the next one.
+            change = sum(len(new) - length for _, length, new in held)
+            while last < len(ends) and ends[last - 1] - self.starts[first] + change < LEAF:
+                last += 1
+            runs.append((first, last, held))
+        return runs
+
+    def edit(self, text: str, edits: list[Edit], count) -> tuple[str, int]:
+        """Apply (start, length, replacement), given in order and apart, to the
+        text that the tree stands for. Returns the new text and the number of
+        characters encoded again.
+
+        What is encoded again is cut into leaves anew, so leaves stay short
+        however much a text grows.
+        """
+        old_starts, counts = self.starts, self.sums[len(self.sums) // 2 :][: len(self.starts)]
+        parts, starts, sizes, changed = [], [], [], []
+        done = at = encoded = n_leaves = 0  # leaves and characters of the old text, then of the new one
+        moved = 0
+
+        def keep(upto: int) -> None:
+            nonlocal n_leaves
+            starts.append(old_starts[done:upto] + moved)
+            sizes.append(counts[done:upto])
+            n_leaves += upto - done
+
+        for first, last, held in self._stretches(len(text), edits):
+            begin = int(old_starts[first])
+            end = len(text) if last == len(old_starts) else int(old_starts[last])
+            keep(first)
+            parts.append(text[at:begin])
+            pieces, at = [], begin
+            for start, length, new in held:
+                pieces += [text[at:start], new]
+                at = start + length
+            stretch = "".join([*pieces, text[at:end]])
+            cuts = _leaves(stretch)
+            starts.append(np.array(cuts, dtype=np.int64) + begin + moved)
+            sizes.append(np.array([count(stretch[a:b]) for a, b in zip(cuts, [*cuts[1:], len(stretch)])], dtype=np.int64))
+            changed += range(n_leaves, n_leaves + len(cuts))
+            n_leaves += len(cuts)
+            parts.append(stretch)
+            encoded += len(stretch)
+            moved += len(stretch) - (end - begin)
+            done, at = last, end
+        keep(len(old_starts))
+        self.starts, sizes = np.concatenate(starts), np.concatenate(sizes)
+        self._set(sizes, changed, len(old_starts))
+        return "".join([*parts, text[at:]]), encoded
+
+    def _set(self, counts: np.ndarray, changed: list[int], n_before: int) -> None:
+        """Bring the sums up to date: above changed leaves only, unless leaves have moved."""
+        if len(counts) != n_before:
+            self.sums = _sums_over(counts)
+            return
         size = len(self.sums) // 2
-        self.sums[size + first + 1 : size + last] = 0
-        self.sums[size + first] = tokens
-        low, high = (size + first) // 2, (size + last - 1) // 2
-        while low:
-            for node in range(low, high + 1):
+        self.sums[size : size + len(counts)] = counts
+        nodes = {(size + leaf) // 2 for leaf in changed}
+        while nodes - {0}:
+            for node in nodes:
                 self.sums[node] = self.sums[2 * node] + self.sums[2 * node + 1]
-            low, high = low // 2, high // 2
+            nodes = {node // 2 for node in nodes}
 
     def pack(self) -> bytes:
         return np.concatenate([[len(self.starts)], self.starts, self.sums]).astype("<i8").tobytes()

@@ -4,7 +4,7 @@ import os
 import random
 from pathlib import Path
 
-from lapse.llm.token_counts import TokenTree, apply_edits, count_tokens, load_encoding
+from lapse.llm.token_counts import LEAF, PERSONAL, REPLACEMENT, TokenTree, apply_edits, count_tokens, load_encoding, token_counts_after_redaction
 
 RANKS = lambda: Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
 
@@ -24,6 +24,32 @@ def test_random_edits_give_the_count_of_the_new_text():
             assert tree.total == count(text)
 
 
+def test_a_growing_text_is_cut_into_new_leaves():
+    encoding = load_encoding(RANKS())
+    count = lambda text: len(encoding.encode_ordinary(text)) if text else 0
+    text, encoded, tree = "Start.", 0, TokenTree.build("Start.", count)
+    for k in range(400):
+        text, n = tree.edit(text, [(len(text), 0, f" Sentence number {k} was put at the end.")], count)
+        encoded = max(encoded, n)
+    assert tree.total == count(text) and len(text) > 15_000
+    assert encoded < 4 * LEAF and len(tree.starts) > len(text) / (4 * LEAF)
+    # Taking most of it out again joins what is left.
+    cuts = [(start, 400, "") for start in range(0, len(text) - 450, 450)]
+    text, _ = tree.edit(text, cuts, count)
+    assert tree.total == count(text) and len(tree.starts) <= 1 + len(text) // LEAF
+
+
+def test_counts_of_the_documents_table(spark, sf001):
+    encoding = load_encoding(RANKS())
+    count = lambda text: len(encoding.encode_ordinary(text or ""))
+    texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
+    rows = token_counts_after_redaction(spark, sf001).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        text = texts[r["doc_id"]]
+        assert (r["n_tokens_before"], r["n_tokens"]) == (count(text), count(PERSONAL.sub(REPLACEMENT, text or "")))
+
+
 def test_redacted_documents(spark):
     # Invented addresses and numbers.
     rows = [(1, "Write to ann@example.org or +1 (555) 555-0100 now. " * 40, 7), (2, None, 7), (3, "", 7), (3, "", 7), (4, "plain text", 7)]
