@@ -114,7 +114,8 @@ def _index(words: int, num: int, den: int, levels: np.ndarray, hot_level: int, b
                 level = levels[(s >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
                 if level.any():
                     s = s[np.argsort(level, kind="stable")]
-                for x, y in zip(held, (s[:probe], key, (size, probe), np.arange(probe, dtype=np.uint32))):
+                # A copy, as a slice would keep the whole set in memory.
+                for x, y in zip(held, (s[:probe].copy(), key, (size, probe), np.arange(probe, dtype=np.uint32))):
                     x.append(y)
                 n += probe
                 if n >= BUCKET_ENTRIES:

@@ -24,10 +24,10 @@ from tokenizers import Tokenizer
 from lapse.sources.sinks import read_table
 
 #: Bytes of text per group, and the most sequences that a group can open.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
 GROUP_SEQUENCES = 1 << 32
 #: Words whose tokens a task remembers.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 150_000
 #: Punctuation that can end a word; special tokens end with a sign that isn't among it.
 MARKS = b"!\"#$%&'()*+,-./:;<=?@[\\]^_`{|}~"
 
