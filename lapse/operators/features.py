@@ -151,7 +151,7 @@ def build_user_features(raw_events: DataFrame, preset: Preset, rows_per_salt: in
     windows = trailing_windows(history, preset.profile).checkpoint(eager=True)
 
     if preset.profile == STRICT:
-        q90 = purchase_amount_q90(history).first()["q90_amount"]
+        q90 = purchase_amount_q90(history)
         both = windows.select(
             F.col("avg_amount_60d").alias("avg_60d"),
             F.coalesce(F.col("avg_amount_30d"), F.col("avg_amount_60d")).alias("avg_30d_else_60d"),
@@ -164,7 +164,7 @@ def build_user_features(raw_events: DataFrame, preset: Preset, rows_per_salt: in
         features = derive_strict(windows, q90, median_avg_60d, median_filled, edges)
         stats = {"q90_amount": q90, "median_avg_60d": median_avg_60d, "median_avg_30d_filled": median_filled}
     else:
-        q90 = all_amounts_q90(scan_events(raw_events, drop_null_ts=False)).first()["q90_amount"]
+        q90 = all_amounts_q90(scan_events(raw_events, drop_null_ts=False))
         edges = unique_edges(quintile_edges(windows, "avg_amount_30d"))
         features = derive_inclusive(windows, q90, edges)
         stats = {"q90_amount": q90}

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapse.operators.ordered import running_totals
+from lapse.operators.quantiles import exact_percentiles
 
 CUTOFF = 0.5
 # Inner edges of the ten uniform calibration bins on [0, 1].
@@ -148,11 +149,15 @@ def calibration_curve(df: DataFrame, groups: list[str]) -> DataFrame:
 def score_distribution(df: DataFrame, groups: list[str]) -> DataFrame:
     """Minimum, interpolated quartiles and maximum of non-null scores."""
     rows = df.filter(F.col("score").isNotNull())
-    agg = rows.groupBy(*groups).agg(
-        F.count("*").alias("n_rows"), F.percentile("score", list(QUARTILES)).alias("_q")
-    )
     names = ["min", "q25", "median", "q75", "max"]
-    return agg.select(*groups, "n_rows", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+    types = [f"`{g}` {df.schema[g].dataType.simpleString()}" for g in groups]
+    found = [(*key, *values) for key, values in exact_percentiles(rows, "score", QUARTILES, groups).items()]
+    quartiles = df.sparkSession.createDataFrame(found, ", ".join([*types, *(f"{n} double" for n in names)])).alias("q")
+    same = F.lit(True)
+    for g in groups:
+        same &= F.col(f"n.`{g}`").eqNullSafe(F.col(f"q.`{g}`"))
+    sizes = rows.groupBy(*groups).agg(F.count("*").alias("n_rows")).alias("n")
+    return sizes.join(quartiles, same).select("n.*", *names)
 
 
 def campaign_lift(df: DataFrame, groups: list[str], tie_col: str = "score_id") -> DataFrame:

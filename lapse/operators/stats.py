@@ -11,29 +11,19 @@ DECILES = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.99)
 QUINTILE_EDGES = (0.0, 0.2, 0.4, 0.6, 0.8, 1.0)
 
 
-def purchase_amount_q90(history: DataFrame) -> DataFrame:
-    """Interpolated 90th percentile of non-null purchase amounts (one row)."""
-    purchases = history.filter((F.col("is_purchase") == 1) & F.col("order_value").isNotNull())
-    return purchases.agg(F.percentile("order_value", 0.9).alias("q90_amount"))
+def purchase_amount_q90(history: DataFrame) -> float | None:
+    """Interpolated 90th percentile of non-null purchase amounts."""
+    return all_amounts_q90(history.filter(F.col("is_purchase") == 1))
 
 
-def all_amounts_q90(events: DataFrame) -> DataFrame:
+def all_amounts_q90(events: DataFrame) -> float | None:
     """Interpolated 90th percentile of every non-null amount, any event kind."""
-    return events.agg(F.percentile("order_value", 0.9).alias("q90_amount"))
-
-
-def user_average_medians(windows: DataFrame) -> DataFrame:
-    """Medians over users of the 60-day average and of the 30-day-else-60-day average."""
-    filled = F.coalesce(F.col("avg_amount_30d"), F.col("avg_amount_60d"))
-    return windows.agg(
-        F.percentile("avg_amount_60d", 0.5).alias("median_avg_60d"),
-        F.percentile(filled, 0.5).alias("median_avg_30d_filled"),
-    )
+    return exact_percentiles(events, "order_value", [0.9]).get((), [None])[0]
 
 
 def global_value_stats(history: DataFrame, windows: DataFrame) -> DataFrame:
     """One row: q90 of history purchase amounts and the two user-average medians."""
-    q90 = purchase_amount_q90(history).first()["q90_amount"]
+    q90 = purchase_amount_q90(history)
     both = windows.select(
         F.col("avg_amount_60d").alias("avg_60d"),
         F.coalesce(F.col("avg_amount_30d"), F.col("avg_amount_60d")).alias("avg_30d_else_60d"),

@@ -23,27 +23,31 @@ from lapse.functions.time import utc_date
 from lapse.sources.events import EVENT_COLUMNS, scan_events
 
 
-def stored_events(spark: SparkSession, table_dir: str) -> DataFrame | None:
+def append_unseen(events: DataFrame, table_dir: str) -> list:
+    """Append the events whose id is not stored yet, and return the days of all.
+
+    ``events`` must have event_id and event_day and give the same rows when
+    read again.
+    """
+    # Only the day partitions these events touch are read (at most one per
+    # calendar day, whatever the table's size).
+    days = [r["event_day"] for r in events.select("event_day").distinct().collect()]
+    new = events
     try:
-        return spark.read.parquet(table_dir)
+        stored = events.sparkSession.read.schema(events.schema).parquet(table_dir)
+        new = events.join(stored.filter(F.col("event_day").isin(days)).select("event_day", "event_id"), ["event_day", "event_id"], "left_anti")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
+    # Few files a day; Spark splits a busy day over several tasks.
+    new.select(*events.columns).hint("rebalance", "event_day").write.mode("append").partitionBy("event_day").parquet(table_dir)
+    return days
 
 
 def append_new_events(batch: DataFrame, table_dir: str) -> None:
     """Append the batch's events whose id is not stored yet."""
-    spark = batch.sparkSession
-    events = scan_events(batch).withColumn("event_day", utc_date(F.col("event_ts"))).checkpoint(eager=True)
-    existing = stored_events(spark, table_dir)
-    if existing is not None:
-        # Only the day partitions this batch touches are read (at most one
-        # per calendar day, whatever the table's size).
-        days = [r["event_day"] for r in events.select("event_day").distinct().collect()]
-        touched = existing.filter(F.col("event_day").isin(days)).select("event_day", "event_id")
-        events = events.join(touched, ["event_day", "event_id"], "left_anti")
-    events.select(*EVENT_COLUMNS, "event_day").write.mode("append").partitionBy("event_day").parquet(table_dir)
+    events = scan_events(batch).select(*EVENT_COLUMNS).withColumn("event_day", utc_date(F.col("event_ts")))
+    append_unseen(events.checkpoint(eager=True), table_dir)
 
 
 def start_event_ingest(
