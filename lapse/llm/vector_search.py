@@ -118,16 +118,14 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20, scal
     def blocks(df: DataFrame, number: int) -> DataFrame:
         return df.withColumn("block", F.expr(f"pmod(xxhash64(id), {number})")).groupBy("block").applyInArrow(_as_blocks(width), block_schema)
 
-    # Every candidate block meets every query block, each pair under a key of its own.
-    every = lambda number: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(number - 1).cast("long")))
-    candidates = write_table(blocks(vectors.withColumn("cutoff", F.lit(0.0)), n_blocks), f"{folder}/blocks")
-    candidates = candidates.select("block", "ids", "vectors", every(n_query_blocks).alias("query_block"))
+    candidates = write_table(blocks(vectors.withColumn("cutoff", F.lit(0.0)), n_blocks), f"{folder}/blocks").select("block", "ids", "vectors")
+    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long")))
 
     def search(queries: DataFrame, final: bool) -> DataFrame:
-        asked = blocks(queries, n_query_blocks).select(
-            F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"), "cutoffs", every(n_blocks).alias("block")
-        )
-        pairs = asked.join(candidates, ["block", "query_block"])
+        # Every query block goes to every candidate block, which stays in one place.
+        asked = blocks(queries, n_query_blocks).select(F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"), "cutoffs", every_block.alias("block"))
+        # Spark judges the copies by the size of what they are made from, and would broadcast them.
+        pairs = asked.join(candidates.hint("merge"), "block")
         return pairs.mapInArrow(_search(width, k, final), "query_id long, id long, score long")
 
     lowest = F.lit(float("-inf"))

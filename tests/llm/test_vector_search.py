@@ -19,3 +19,9 @@ def test_matches_all_pairs_with_ties_and_odd_vectors(spark):
         best = sorted((-int(whole[q] @ v), k) for k, v in whole.items() if k != q)[:5]
         assert got.pop(q) == [(k, -s) for s, k in best]
     assert not got
+
+
+def test_blocks_are_never_broadcast(spark):
+    df = spark.range(200).selectExpr("id as vec_id", "array(id % 7 / 7, id % 5 / 5) as embedding")
+    found = top_inner_products(df, df.where("vec_id % 20 = 0"), k=5)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
