@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapse.functions.time import MICROS_PER_DAY, utc_date
 from lapse.operators.ordered import totals_as_of
 from lapse.operators.quantiles import exact_percentiles
+from lapse.session import run_dir
+from lapse.sources.sinks import write_table
 
 ORDER_DAYS, AMOUNT_DAYS = 30, 60
 #: Amounts are added up as decimals, so that taking one back leaves nothing over.
@@ -24,33 +26,36 @@ def midnight(day: Column) -> Column:
 def monthly_view_history(events: DataFrame, last: dt.datetime | None) -> DataFrame:
     """Each user's view features at every month start up to ``last``.
 
-    A purchase counts in every snapshot whose window it lies in: it is copied
-    to the next one to three month starts, summed up by user and month before
-    rows move. Users appear from the first month start at or after their first
-    event. A user without amounts gets the median of the others' averages.
+    Purchases are summed up by user and month before rows move: one counts
+    in the snapshots of the next one to three month starts whose window it lies
+    in. Each user's months then give all of the user's snapshots. Users appear
+    from the first month start at or after their first event. A user without
+    amounts gets the median of the others' averages.
     """
-    day = utc_date(F.col("event_ts"))
-    month = F.trunc(day, "month")
-    # The first month start that isn't before the event.
-    first_seen = F.when(midnight(month) == F.col("event_ts"), month).otherwise(F.add_months(month, 1))
+    month = F.trunc(utc_date(F.col("event_ts")), "month")
+    at_start = midnight(month) == F.col("event_ts")
     end = F.trunc(utc_date(F.lit(last).cast("timestamp")), "month")
-    none = lambda kind: F.lit(None).cast(kind)
-
-    users = events.groupBy("user_id").agg(F.min(first_seen).alias("first")).where(F.col("first") <= end)
-    present = users.select("user_id", F.explode(F.sequence("first", end, F.expr("interval 1 month"))).alias("day"), F.lit(0).alias("orders"), none("double").alias("amount"), none("timestamp").alias("bought"))
-    purchases = events.where("is_purchase = 1")
-    latest = purchases.select("user_id", first_seen.alias("day"), F.lit(0).alias("orders"), none("double").alias("amount"), F.col("event_ts").alias("bought"))
-    copies = purchases.select("user_id", "event_ts", "order_value", F.explode(F.array(*(F.add_months(month, k) for k in (1, 2, 3)))).alias("day"))
-    age = F.unix_micros(midnight(F.col("day"))) - F.unix_micros("event_ts")
-    counted = copies.where(age <= AMOUNT_DAYS * MICROS_PER_DAY).select(
-        "user_id", "day", (age <= ORDER_DAYS * MICROS_PER_DAY).cast("int").alias("orders"), F.col("order_value").alias("amount"), none("timestamp").alias("bought")
-    )
-    rows = present.unionByName(latest).unionByName(counted).where(F.col("day") <= end).groupBy("user_id", "day").agg(
-        F.sum("orders").cast("double").alias("orders_30d"), F.avg("amount").alias("mean"), F.max("bought").alias("bought")
+    later = (1, 2, 3)
+    sums = [F.max(F.when(at_start, F.col("event_ts"))).alias("at_start"), F.max(F.when(~at_start, F.col("event_ts"))).alias("after_start")]
+    for k in later:
+        age = F.unix_micros(midnight(F.add_months(month, k))) - F.unix_micros("event_ts")
+        amount = F.when(age <= AMOUNT_DAYS * MICROS_PER_DAY, F.col("order_value"))
+        sums += [F.count_if(age <= ORDER_DAYS * MICROS_PER_DAY).alias(f"orders{k}"), F.sum(amount).alias(f"amount{k}"), F.count(amount).alias(f"amounts{k}")]
+    by_month = events.where("is_purchase = 1").groupBy("user_id", month.alias("month")).agg(*sums)
+    months = by_month.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("month", F.struct(*by_month.columns[2:])))).alias("months"))
+
+    # The first month start that isn't before the event.
+    first = F.min(F.when(at_start, month).otherwise(F.add_months(month, 1))).alias("first")
+    users = events.groupBy("user_id").agg(first).where(F.col("first") <= end).join(months, "user_id", "left")
+    rows = users.select("user_id", "months", F.explode(F.sequence("first", end, F.expr("interval 1 month"))).alias("day"))
+    latest = lambda m: F.greatest(F.when(m["key"] <= F.col("day"), m["value"]["at_start"]), F.when(m["key"] < F.col("day"), m["value"]["after_start"]))
+    rows = rows.select(
+        "user_id", "day", *(F.col("months")[F.add_months("day", -k)].alias(f"_{k}") for k in later),
+        F.array_max(F.transform(F.map_entries("months"), latest)).alias("last_order_ts"),
     )
-    # One row per user and month by now.
-    so_far = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("last_order_ts", F.max("bought").over(so_far))
+    total = lambda name: sum(F.coalesce(F.col(f"_{k}.{name}{k}"), F.lit(0)) for k in later)
+    rows = rows.select("user_id", "day", total("orders").cast("double").alias("orders_30d"), F.when(total("amounts") > 0, total("amount") / total("amounts")).alias("mean"), "last_order_ts")
+    rows = write_table(rows, f"{run_dir(events.sparkSession, 'view-history')}/rows")
     medians = [(day, values[0]) for (day,), values in exact_percentiles(rows, "mean", [0.5], ["day"]).items()]
     medians = events.sparkSession.createDataFrame(medians, "day date, median double")
     return rows.join(F.broadcast(medians), "day", "left").select(  # one row per month
