@@ -1,9 +1,10 @@
-"""How often jobs read their events."""
+"""How often jobs read their events, and over how many tasks models are fitted."""
 
 from __future__ import annotations
 
 import datetime as dt
 
+from lapse.operators.models import sized_for_training
 from lapse.operators.view_history import monthly_view_history
 
 SCHEMA = "event_id long, user_id long, event_ts timestamp, event_type string, is_purchase int, order_value double"
@@ -27,3 +28,10 @@ def test_view_history_reads_events_for_users_and_purchases_only(spark):
     events, reads = counted(spark)
     assert monthly_view_history(events, START + dt.timedelta(days=120)).count() == 16
     assert reads.value <= 2 * len(EVENTS)
+
+
+def test_boosting_takes_no_more_tasks_than_cores(spark):
+    cores, parts = spark.sparkContext.defaultParallelism, lambda rows: sized_for_training(spark.range(9), rows).rdd.getNumPartitions()
+    assert parts(20) == 1
+    assert parts(50_000 * (cores + 3)) == cores
+    assert parts(500_000 * (cores + 3)) == cores + 3
