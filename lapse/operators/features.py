@@ -9,8 +9,8 @@ Three presets are built from one set of operators:
   (35 columns, different recency and fallback rules).
 
 The plan: de-duplicate events (one shuffle by event id), find anchors (top-n
-per user), join each user's history (salted for hot users), aggregate all
-windows at once, checkpoint that per-user table, then compute the few global
+per user), join each user's history (salted for hot users), store it where it is
+read twice, aggregate all windows at once, checkpoint that per-user table, then compute the few global
 statistics (percentiles, medians, bin edges) and inline them as literals.
 User-level medians and bin edges use the distributed exact selection of
 ``lapse.operators.quantiles``, so no task holds one value per user.
@@ -31,7 +31,8 @@ from lapse.operators.quantiles import exact_percentiles
 from lapse.operators.stats import all_amounts_q90, purchase_amount_q90, quintile_edges
 from lapse.operators.windows import INCLUSIVE, STRICT, trailing_windows, window_columns
 from lapse.sources.events import conform_events, scan_events
-from lapse.session import shared_dir
+from lapse.sources.sinks import write_table
+from lapse.session import run_dir, shared_dir
 
 STRICT_COLUMNS = (
     ["user_id", "as_of_ts", "last_order_ts", "first_order_ts", "recency_days", "recency_bucket",
@@ -148,6 +149,9 @@ def build_user_features(raw_events: DataFrame, preset: Preset, rows_per_salt: in
     events = scan_events(raw_events)
     anchors = anchors_for(events, preset.anchor_rank)
     history = history_join(events, anchors, salts)
+    if preset.profile == STRICT:
+        # Stored, as both the windows and the 90th percentile read it.
+        history = write_table(history.drop("event_id", "delta_days", "event_day"), f"{run_dir(spark, 'history')}/history")
     windows = trailing_windows(history, preset.profile).checkpoint(eager=True)
 
     if preset.profile == STRICT:

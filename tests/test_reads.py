@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from lapse.operators.features import PENULTIMATE_STRICT, build_user_features
 from lapse.operators.models import sized_for_training
 from lapse.operators.view_history import monthly_view_history
 
@@ -30,6 +31,13 @@ def test_view_history_reads_events_for_users_and_purchases_only(spark):
     assert reads.value <= 2 * len(EVENTS)
 
 
+def test_feature_windows_and_percentile_share_one_history(spark):
+    events, reads = counted(spark)
+    _, stats = build_user_features(events, PENULTIMATE_STRICT)
+    assert stats["q90_amount"] is not None
+    assert reads.value <= 3 * len(EVENTS)
+
+
 def test_boosting_takes_no_more_tasks_than_cores(spark):
     cores, parts = spark.sparkContext.defaultParallelism, lambda rows: sized_for_training(spark.range(9), rows).rdd.getNumPartitions()
     assert parts(20) == 1
