@@ -9,6 +9,7 @@ from lapse.operators import views
 from lapse.operators.view_history import monthly_view_history, orders_at, orders_known_at
 from lapse.plans.features_jobs import events_of
 from lapse.session import run_dir, shared_dir
+from lapse.sources.events import arrived_purchases
 from lapse.sources.online_table import read_online_table, upsert_latest
 from lapse.sources.sinks import read_table, write_report, write_table
 from lapse.sources.snapshots import repair_feature_snapshots
@@ -82,8 +83,7 @@ def late_arrival_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The share of requests whose order count differs is written as a report.
     """
-    arrived = read_table(spark, data_dir, "user_events").groupBy("event_id").agg(F.min("ingest_ts").alias("ingest_ts"))
-    purchases = events_of(spark, data_dir).where("is_purchase = 1").join(arrived, "event_id")
+    purchases = arrived_purchases(read_table(spark, data_dir, "user_events"))
     requests = read_table(spark, data_dir, "entity_rows").where("as_of_ts is not null").select("request_id", "user_id", "as_of_ts")
     found = orders_known_at(requests, purchases)
     pairs = [("orders", "orders_30d", "long"), ("amount", "amount_30d", "double"), ("last", "last_order_ts", "timestamp")]

@@ -10,14 +10,15 @@ from lapse.functions.columns import require_columns
 EVENT_COLUMNS = ["event_id", "user_id", "event_ts", "event_type", "is_purchase", "order_value"]
 
 
-def conform_events(raw: DataFrame) -> DataFrame:
+def conform_events(raw: DataFrame, others: tuple[str, ...] = ()) -> DataFrame:
     """Bring an event log to the standard column set and types.
 
     ``ts`` is taken as ``event_ts`` when ``event_ts`` is absent; ``user_id``
     and ``event_ts`` are required. Without an ``is_purchase`` column a
     non-null, non-NaN ``order_value`` marks a purchase; a present flag counts
     only when it is 1 (null and other values are not purchases, whatever
-    ``event_type`` says). NaN amounts become null.
+    ``event_type`` says). NaN amounts become null. Columns named in ``others``
+    are kept as they are.
     """
     if "event_ts" not in raw.columns and "ts" in raw.columns:
         raw = raw.withColumnRenamed("ts", "event_ts")
@@ -37,9 +38,16 @@ def conform_events(raw: DataFrame) -> DataFrame:
         ),
         flag.cast("int").alias("is_purchase"),
         value.alias("order_value"),
+        *others,
     )
 
 
+def arrived_purchases(raw: DataFrame) -> DataFrame:
+    """One row per purchase with a time, and when its first copy arrived (``ingest_ts``)."""
+    purchases = conform_events(raw, ("ingest_ts",)).where("is_purchase = 1 and event_ts is not null")
+    return purchases.groupBy(*EVENT_COLUMNS).agg(F.min("ingest_ts").alias("ingest_ts"))
+
+
 def scan_events(raw: DataFrame, drop_null_ts: bool = True, observation: Observation | None = None) -> DataFrame:
     """One clean row per distinct ``event_id`` of a raw event log.
 

@@ -7,6 +7,7 @@ import datetime as dt
 from lapse.operators.features import PENULTIMATE_STRICT, build_user_features
 from lapse.operators.models import sized_for_training
 from lapse.operators.view_history import monthly_view_history
+from lapse.sources.events import arrived_purchases
 
 SCHEMA = "event_id long, user_id long, event_ts timestamp, event_type string, is_purchase int, order_value double"
 START = dt.datetime(2024, 1, 1)
@@ -38,6 +39,13 @@ def test_feature_windows_and_percentile_share_one_history(spark):
     assert reads.value <= 3 * len(EVENTS)
 
 
+def test_purchases_keep_their_first_arrival(spark):
+    late, early = START + dt.timedelta(days=300), START + dt.timedelta(days=299)
+    rows = [(*EVENTS[3], late), (*EVENTS[3], early), (*EVENTS[4], None), (9, 9, START, "view", 0, None, early)]
+    found = arrived_purchases(spark.createDataFrame(rows, f"{SCHEMA}, ingest_ts timestamp")).collect()
+    assert {(r["event_id"], r["ingest_ts"]) for r in found} == {(3, early), (4, None)} and len(found) == 2
+
+
 def test_boosting_takes_no_more_tasks_than_cores(spark):
     cores, parts = spark.sparkContext.defaultParallelism, lambda rows: sized_for_training(spark.range(9), rows).rdd.getNumPartitions()
     assert parts(20) == 1
