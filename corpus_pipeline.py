@@ -14,17 +14,19 @@ from lapse.llm.near_duplicates import similar_groups
 from lapse.llm.packing import pack_documents, tokenizer_file
 from lapse.llm.quality import good_documents
 from lapse.llm.repeated_lines import drop_repeated_lines
-from lapse.session import run_dir
+from lapse.session import hand_over_small_batches, run_dir
 from lapse.sources.sinks import ROW_KEY, read_table, with_row_keys, write_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of poor quality."""
+    hand_over_small_batches(spark)
     return good_documents(docs)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines repeated across documents, and documents of which nothing is left."""
+    hand_over_small_batches(spark)
     kept = drop_repeated_lines(docs).where("n_dropped = 0 or trim(text) <> ''").drop("n_lines", "n_dropped")
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
@@ -35,6 +37,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Rows are told apart by their texts alone: those without an id, or with the
     id of another text, are kept like any other.
     """
+    hand_over_small_batches(spark)
     rows = with_row_keys(docs, "near-duplicates")
     groups = similar_groups(rows, ROW_KEY).join(rows.select(ROW_KEY, "doc_id"), ROW_KEY)
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY))
@@ -44,12 +47,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take from each source the words that its weight gives it."""
+    hand_over_small_batches(spark)
     mixed = mixed_documents(docs, block_words=256)
     return mixed.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise, and pack into sequences of 4096 tokens."""
+    hand_over_small_batches(spark)
     return pack_documents(docs, tokenizer_file())
 
 

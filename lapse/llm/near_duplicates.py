@@ -38,8 +38,10 @@ COUNT_BITS = 18
 #: Slots of the filter for documents whose sets are read again.
 FILTER_SLOTS = 1 << 20
 #: Index entries per bucket, and shingles in so many sets as to need several buckets.
-BUCKET_ENTRIES = 1_000_000
+BUCKET_ENTRIES = 500_000
 SALTS = 64
+#: Index entries that a task holds before it packs them; packing takes several copies.
+HELD_ENTRIES = 250_000
 PAIR = ("a", "b", "size_a", "size_b")
 
 
@@ -118,7 +120,7 @@ def _index(words: int, num: int, den: int, levels: np.ndarray, hot_level: int, b
                 for x, y in zip(held, (s[:probe].copy(), key, (size, probe), np.arange(probe, dtype=np.uint32))):
                     x.append(y)
                 n += probe
-                if n >= BUCKET_ENTRIES:
+                if n >= HELD_ENTRIES:
                     yield from flush(held[0], np.array(held[1]), np.array(held[2]), held[3])
                     held, n = ([], [], [], []), 0
         if n:

@@ -1,6 +1,8 @@
 """The whole corpus pipeline on a small table folder."""
 
-from corpus_pipeline import STAGES, keep_one_of_each_group, mix_to_weights, run
+import pyarrow as pa
+
+from corpus_pipeline import STAGES, keep_good_documents, keep_one_of_each_group, mix_to_weights, run
 
 
 def test_stages_keep_the_columns_and_pack_what_is_left(spark, sf001):
@@ -21,3 +23,14 @@ def test_texts_without_an_id_of_their_own_are_kept_once(spark):
     assert kept.count() == len(once) and {(r["doc_id"], r["text"]) for r in kept.collect()} == once
     words = {(r["doc_id"], w) for r in mix_to_weights(spark, kept, "").collect() for w in r["text"].split()}
     assert words == {(k, w) for k, t in once for w in t.split()}
+
+
+def test_workers_get_long_texts_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.nbytes])], names=["size"])
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    docs = spark.range(0, 60, 1, 1).selectExpr("id doc_id", "repeat('word ', 50000) text", "'a' source", "'en' lang", "250000L n_chars")
+    keep_good_documents(spark, docs, "")
+    assert max(r["size"] for r in docs.mapInArrow(sizes, "size long").collect()) < 6_000_000
