@@ -26,7 +26,7 @@ from lapse.operators.labels import HORIZON_DAYS, churn_label
 from lapse.operators.labels import next_purchase as next_purchase_op
 from lapse.plans.features_jobs import feature_table
 from lapse.session import run_dir, shared_dir
-from lapse.sources.events import conform_events, scan_events
+from lapse.sources.events import conform_events
 from lapse.sources.sinks import read_table, table_version, write_report, write_table
 from lapse.sources.snapshots import repair_feature_snapshots
 from lapse.sources.versions import current_version, publish
@@ -43,8 +43,8 @@ def build_training_set(raw_events: DataFrame, horizon_days: float = HORIZON_DAYS
     if features is None:
         features, _ = build_user_features(raw_events, PENULTIMATE_STRICT)
     features = features.filter(F.col("as_of_ts").isNotNull())
-    events = scan_events(raw_events)
-    following = next_purchase_op(events, features.select(*KEYS), KEYS)
+    # Repeated events can't change which purchase comes next.
+    following = next_purchase_op(conform_events(raw_events), features.select(*KEYS), KEYS)
     labelled = churn_label(features.join(following, KEYS, "left"), horizon_days).checkpoint(eager=True)
     chosen = sel.choose_features(labelled)
     if not chosen:
