@@ -194,23 +194,24 @@ def feature_drift(train: DataFrame, scored: DataFrame, features: list[str]) -> D
 
     The distance is the largest difference, over all values x, between the two
     tables' shares of values at or below x (values rounded to 6 decimals, nulls
-    left out). Tables are merged into counts per value, and the shares are
-    summed up along sorted ranges. Null if either table has no value.
+    left out). The values of both tables are counted together, and the shares
+    are summed up along sorted ranges. Null if either table has no value.
     """
-    def counts(df: DataFrame, side: int) -> DataFrame:
+    sides = ("in_train", "in_scored")
+    spark = train.sparkSession
+
+    def values(df: DataFrame, side: str) -> DataFrame:
         long = df.select(*(F.col(c).cast("double").alias(c) for c in features)).unpivot([], features, "feature", "value")
-        return long.groupBy("feature", F.round("value", 6).alias("value")).agg(
-            *(F.count(F.lit(1)).alias(n) if k == side else F.lit(0).cast("long").alias(n) for k, n in enumerate(("in_train", "in_scored")))
-        )
+        return long.where("value is not null").select("feature", F.round("value", 6).alias("value"), *(F.lit(int(s == side)).alias(s) for s in sides))
 
-    shared_dir(train.sparkSession)
-    merged = counts(train, 0).unionByName(counts(scored, 1)).groupBy("feature", "value").agg(F.sum("in_train").alias("in_train"), F.sum("in_scored").alias("in_scored"))
-    merged = merged.checkpoint(eager=True)
-    sides, known = ("in_train", "in_scored"), F.col("value").isNotNull()
-    sizes = merged.groupBy("feature").agg(
-        *(F.sum(c).alias(f"{c}_all") for c in sides), *(F.sum(F.when(known, F.col(c))).alias(f"{c}_known") for c in sides)
+    shared_dir(spark)
+    found = [df.agg(F.count(F.lit(1)), *(F.count(F.col(c).cast("double")) for c in features)).first() for df in (train, scored)]
+    sizes = spark.createDataFrame(
+        [(c, *(r[0] for r in found), *(r[k + 1] for r in found)) for k, c in enumerate(features)],
+        "feature string, in_train_all long, in_scored_all long, in_train_known long, in_scored_known long",
     )
-    along = running_totals(merged.where(known), ["feature"], ["value"], list(sides)).join(sizes.select("feature", *(f"{c}_known" for c in sides)), "feature")
+    merged = values(train, "in_train").unionByName(values(scored, "in_scored")).groupBy("feature", "value").agg(*(F.sum(s).alias(s) for s in sides))
+    along = running_totals(merged, ["feature"], ["value"], list(sides)).join(F.broadcast(sizes.select("feature", *(f"{c}_known" for c in sides))), "feature")
     share = lambda c: F.try_divide(F.col(f"{c}_before") + F.col(c), F.col(f"{c}_known"))
     distance = along.groupBy("feature").agg(F.max(F.abs(share("in_train") - share("in_scored"))).alias("distance"))
     nulls = lambda c: 1 - F.try_divide(F.coalesce(F.col(f"{c}_known"), F.lit(0)), F.col(f"{c}_all"))

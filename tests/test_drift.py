@@ -22,3 +22,11 @@ def test_distance_and_null_shares(spark, many_ranges):
     assert got["apart"]["distance"] == 1 and got["none"]["distance"] is None and got["none"]["train_null_share"] == 1
     same = feature_drift(train, train.unionByName(train), ["x", "y"]).collect()
     assert [r["distance"] for r in same] == pytest.approx([0, 0])
+
+
+def test_values_are_counted_together_and_stored_once(spark, monkeypatch):
+    rows = spark.range(9).selectExpr("cast(id as double) x")
+    stored, plain = [], type(rows).checkpoint
+    monkeypatch.setattr(type(rows), "checkpoint", lambda df, *a, **b: stored.append(df.columns) or plain(df, *a, **b))
+    assert feature_drift(rows, rows.where("x < 3"), ["x"]).first()["distance"] == pytest.approx(6 / 9)
+    assert len(stored) == 1
